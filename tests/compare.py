@@ -29,6 +29,8 @@ def spark_frame(df: DataFrame) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)) and getattr(v, "ndim", 0) > 0:
+        return [_norm(x) for x in v.tolist()]
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
     if hasattr(v, "to_pydatetime"):
