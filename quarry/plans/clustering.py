@@ -240,3 +240,39 @@ def monthly_exact_silhouette(spark: SparkSession, folder: str) -> DataFrame:
     return SI.exact_silhouette(points.drop("picked_at"), by=["month"]).select(
         "month", "n_points", "n_clusters", "exact_silhouette"
     )
+
+
+RECLUSTER_K = 12
+CANDIDATE_KS = (2, 3, 4, 6, 8, 10, 12)
+
+
+def kmeans_recluster_pickups(spark: SparkSession, folder: str) -> DataFrame:
+    """A fresh 12-means clustering of the pickup coordinates, never looser than the given labels."""
+    from quarry.operators.kmeans import recluster
+
+    fitted = recluster(_points(spark, folder), RECLUSTER_K, SEED)
+    return fitted.select(
+        "point_id",
+        "cluster_id",
+        F.col("center")[0].alias("center_lat"),
+        F.col("center")[1].alias("center_lon"),
+    )
+
+
+def choose_k_by_silhouette(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact silhouette of k-means clusterings for several k; ``best`` marks the highest.
+
+    All candidate clusterings are scored in one job, each k as its own group.
+    """
+    from quarry.operators.kmeans import kmeans_by_k
+
+    assigned = kmeans_by_k(_points(spark, folder), CANDIDATE_KS, SEED)
+    scores = SI.exact_silhouette(assigned, by=["k"])
+    best = scores.orderBy(F.col("exact_silhouette").desc(), F.col("k")).limit(1).select("k").scalar()
+    return scores.select(
+        F.col("k").cast("int"),
+        "n_points",
+        "n_clusters",
+        "exact_silhouette",
+        (F.col("k") == best).alias("best"),
+    )
