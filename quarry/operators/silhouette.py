@@ -88,19 +88,37 @@ def _attach(points: DataFrame, packed: DataFrame, by: Sequence[str]) -> DataFram
     return points.withColumn("clusters", packed.select("clusters").scalar())
 
 
-def _parts(dists: Column, own: Column) -> dict[str, Column]:
-    """a, b, nearest other cluster and s from an array of struct(cid, d)."""
-    a = F.get(F.filter(dists, lambda x: x["cid"] == own), 0)["d"]
-    others = F.filter(dists, lambda x: x["cid"] != own)
-    nearest = F.array_min(F.transform(others, lambda x: F.struct(x["d"].alias("d"), x["cid"].alias("cid"))))
-    b = nearest["d"]
-    top = F.greatest(a, b)
-    s = (
-        F.when(b.isNull(), F.lit(1.0))
+def _score(df: DataFrame, dists: Column, prefix: str = "", keep_nearest: bool = False) -> DataFrame:
+    """Add a, b (and the nearest other cluster) and the silhouette from struct(cid, d) distances.
+
+    Each step is its own projection of a column the previous step produced, so the distance
+    array is built once per point rather than once per use.
+    """
+    own = F.col("cluster_id")
+    tmp = f"_{prefix}dists"
+    near = f"_{prefix}nearest"
+    a, b, s = f"{prefix}a", f"{prefix}b", f"{prefix}silhouette"
+    step = df.withColumn(tmp, dists)
+    step = step.withColumn(a, F.get(F.filter(F.col(tmp), lambda x: x["cid"] == own), 0)["d"]).withColumn(
+        near,
+        F.array_min(
+            F.transform(
+                F.filter(F.col(tmp), lambda x: x["cid"] != own),
+                lambda x: F.struct(x["d"].alias("d"), x["cid"].alias("cid")),
+            )
+        ),
+    )
+    step = step.withColumn(b, F.col(near)["d"])
+    top = F.greatest(F.col(a), F.col(b))
+    step = step.withColumn(
+        s,
+        F.when(F.col(b).isNull(), F.lit(1.0))
         .when(top == F.lit(0.0), F.lit(0.0))
-        .otherwise((b - a) / top)
+        .otherwise((F.col(b) - F.col(a)) / top),
     )
-    return {"a": a, "b": b, "nearest_cluster_id": nearest["cid"], "silhouette": s}
+    if keep_nearest:
+        step = step.withColumn(f"{prefix}nearest_cluster_id", F.col(near)["cid"])
+    return step.drop(tmp, near)
 
 
 def _exact_dists(features: Column, clusters: Column) -> Column:
@@ -159,15 +177,11 @@ def cluster_distances(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _explode_dists(exact_cluster_distances(points, by), "mean_sqdist", by)
 
 
-def _with_parts(df: DataFrame, dists: Column) -> DataFrame:
-    parts = _parts(dists, F.col("cluster_id"))
-    return df.select("*", *[v.alias(k) for k, v in parts.items()])
-
-
 def point_silhouettes(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every input column plus a, b, nearest_cluster_id and silhouette (exact)."""
-    scored = exact_cluster_distances(points, by)
-    return _with_parts(scored, F.col("dists")).drop("dists")
+    scored = _attach(points, _pack(_exact_summaries(points, by), by), by)
+    dists = _exact_dists(F.col("features"), F.col("clusters"))
+    return _score(scored, dists, keep_nearest=True).drop("clusters")
 
 
 def exact_silhouette(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -210,16 +224,15 @@ def sampled_silhouettes(
     points) and, for sampled points, the exact coefficient within the sample (``sample_*``).
     """
     flagged, summaries = sample_summaries(points, t, seed, by)
-    tcol = _t_col(t)
     scored = _attach(flagged, _pack(summaries, by), by)
-    est = _parts(_estimated_dists(F.col("features"), F.col("clusters"), tcol), F.col("cluster_id"))
-    smp = _parts(_exact_dists(F.col("features"), F.col("clusters")), F.col("cluster_id"))
+    scored = _score(scored, _estimated_dists(F.col("features"), F.col("clusters"), _t_col(t)), "est_")
+    scored = _score(scored, _exact_dists(F.col("features"), F.col("clusters")), "sample_")
     return scored.select(
-        *[c for c in flagged.columns],
-        est["a"].alias("est_a"),
-        est["b"].alias("est_b"),
-        est["silhouette"].alias("est_silhouette"),
-        F.when(F.col("sampled"), smp["silhouette"]).alias("sample_silhouette"),
+        *flagged.columns,
+        "est_a",
+        "est_b",
+        "est_silhouette",
+        F.when(F.col("sampled"), F.col("sample_silhouette")).alias("sample_silhouette"),
     )
 
 

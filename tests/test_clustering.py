@@ -95,8 +95,8 @@ def test_unsampled_cluster_wins_estimate(spark):
     )
     packed = SI._pack(summaries, [])
     scored = SI._attach(flagged, packed, [])
-    parts = SI._parts(SI._estimated_dists(F.col("features"), F.col("clusters"), F.lit(1)), F.col("cluster_id"))
-    s = {r[0]: r[1] for r in scored.select("point_id", parts["silhouette"]).collect()}
+    scored = SI._score(scored, SI._estimated_dists(F.col("features"), F.col("clusters"), F.lit(1)))
+    s = {r[0]: r[1] for r in scored.select("point_id", "silhouette").collect()}
     assert s == {1: -1.0, 2: -1.0, 3: 1.0, 4: 1.0}
 
 
