@@ -93,16 +93,21 @@ def _score_order():
     return [F.col("max_norm_rating").desc(), F.col("product_id").asc()]
 
 
-def top_products(ratings: DataFrame, t: int = 10) -> DataFrame:
-    """(rank, product_id, max_norm_rating): the ``t`` best products.
+def rank_scores(scores: DataFrame, t: int = 10) -> DataFrame:
+    """(rank, product_id, max_norm_rating): the ``t`` best of a (product_id, max_norm_rating) table.
 
     Scores are rounded to six decimals (halves away from zero) before ranking, and ties go to
     the smaller product_id, so the list is the same on every run.
     """
-    best = top_k(_ranked_scores(max_normalized_ratings(ratings)), t, _score_order())
+    best = top_k(_ranked_scores(scores), t, _score_order())
     return best.select("rank", "product_id", "max_norm_rating")
 
 
+def top_products(ratings: DataFrame, t: int = 10) -> DataFrame:
+    """(rank, product_id, max_norm_rating): the ``t`` products with the best scores."""
+    return rank_scores(max_normalized_ratings(ratings), t)
+
+
 def top_products_per_year(ratings: DataFrame, t: int = 10) -> DataFrame:
     """(year, rank, product_id, max_norm_rating): the ``t`` best products of each rating year.
 

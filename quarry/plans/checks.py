@@ -1,6 +1,6 @@
 """Plain SQL statements of what some queries return, used to check them in another engine.
 
-Each ``<query>.sql`` file beside this module states one query's result over views named after
+Each ``<query>.sql`` file beside this module (or beside the streaming jobs) states one query's result over views named after
 the input tables (``product_ratings``, ``pickups``, ...). The statements are written for DuckDB
 and spell each computation out directly (pairwise distances, explicit token positions), so they
 check the Spark plans independently rather than repeating them.
@@ -10,14 +10,18 @@ from __future__ import annotations
 
 from pathlib import Path
 
-_HERE = Path(__file__).parent
+_FOLDERS = (Path(__file__).parent, Path(__file__).parent.parent / "streaming")
 
 
 def check_sql(name: str) -> str:
     """The SQL statement for query ``name``."""
-    return (_HERE / f"{name}.sql").read_text()
+    for folder in _FOLDERS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise KeyError(name)
 
 
 def queries_with_sql() -> list[str]:
     """Names of all queries that have a SQL statement."""
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql"))
