@@ -37,15 +37,31 @@ def cluster_sizes(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return points.groupBy(*by, "cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
 
 
+# Up to this many cluster sizes (over all groups) are compiled into the sampling expression as
+# constants; beyond it the sizes are joined to the points.
+MAX_INLINE_SIZES = 64
+
+
 def flag_sample(
     points: DataFrame, t: int | Column, seed: int = DEFAULT_SEED, by: Sequence[str] = ()
 ) -> DataFrame:
     """Points with ``cluster_size`` and a boolean ``sampled`` column added."""
     sizes = cluster_sizes(points, by)
     u = uniform_variate(F.col("point_id"), seed)
-    return points.join(sizes, [*by, "cluster_id"]).withColumn(
-        "sampled", u < _t_col(t).cast("double") / F.col("cluster_size").cast("double")
-    )
+    threshold = _t_col(t).cast("double") / F.col("cluster_size").cast("double")
+    rows = None
+    if not isinstance(t, Column) or "t" in by:
+        rows = sizes.limit(MAX_INLINE_SIZES + 1).collect()
+        rows = rows if len(rows) <= MAX_INLINE_SIZES else None
+    if rows is None:
+        return points.join(sizes, [*by, "cluster_id"]).withColumn("sampled", u < threshold)
+    size_of = F.lit(None).cast("long")
+    for r in rows:
+        match = F.col("cluster_id") == F.lit(r["cluster_id"])
+        for c in by:
+            match = match & F.col(c).eqNullSafe(F.lit(r[c]))
+        size_of = F.when(match, F.lit(r["cluster_size"])).otherwise(size_of)
+    return points.withColumn("cluster_size", size_of).withColumn("sampled", u < threshold)
 
 
 def stratified_sample(

@@ -121,6 +121,73 @@ def _score(df: DataFrame, dists: Column, prefix: str = "", keep_nearest: bool =
     return step.drop(tmp, near)
 
 
+# Up to this many cluster summaries (over all groups) are compiled into the scoring expression
+# as constants; beyond it they are attached to the points as data. The bound keeps the generated
+# code of a stage within the JVM's method size limit.
+MAX_INLINE_SUMMARIES = 40
+
+
+def _bounded_rows(df: DataFrame, limit: int = MAX_INLINE_SUMMARIES):
+    """The rows of ``df`` when there are at most ``limit`` of them, else None."""
+    rows = df.limit(limit + 1).collect()
+    return rows if len(rows) <= limit else None
+
+
+def _in_group(row, by: Sequence[str]) -> Column:
+    cond = F.lit(True)
+    for c in by:
+        cond = cond & F.col(c).eqNullSafe(F.lit(row[c]))
+    return cond
+
+
+def _inline_distance(features: Column, row, divisor: float) -> Column:
+    """(m * |p - centroid|^2 + sse) / divisor with the summary's numbers as constants."""
+    sq = F.lit(0.0)
+    for i, c in enumerate(row["centroid"]):
+        diff = features[i] - F.lit(float(c))
+        sq = sq + diff * diff
+    return (F.lit(float(row["m"])) * sq + F.lit(float(row["sse"]))) / F.lit(float(divisor))
+
+
+def _score_inline(df: DataFrame, entries, prefix: str = "", keep_nearest: bool = False) -> DataFrame:
+    """Like :func:`_score`, from (group condition, cluster id, distance expression) triples.
+
+    The result is plain arithmetic, compiled into the stage's generated code: a is the distance
+    to the point's own cluster and b the least distance to another cluster of its group.
+    """
+    own = F.col("cluster_id")
+    near = f"_{prefix}nearest"
+    a, b, s = f"{prefix}a", f"{prefix}b", f"{prefix}silhouette"
+    if not entries:
+        step = df.withColumn(a, F.lit(None).cast("double")).withColumn(
+            near, F.lit(None).cast("struct<d:double,cid:int>")
+        )
+    else:
+        # Each distance is its own column, so it is computed once and the expressions that pick
+        # a and b stay small.
+        names = [f"_{prefix}d{n}" for n in range(len(entries))]
+        step = df.select("*", *[d.alias(name) for (_, _, d), name in zip(entries, names)])
+        mine = [F.when(g & (own == F.lit(cid)), F.col(name)) for (g, cid, _), name in zip(entries, names)]
+        others = [
+            F.when(g & (own != F.lit(cid)), F.struct(F.col(name).alias("d"), F.lit(cid).alias("cid")))
+            for (g, cid, _), name in zip(entries, names)
+        ]
+        step = step.withColumn(a, F.coalesce(*mine) if len(mine) > 1 else mine[0]).withColumn(
+            near, F.least(*others) if len(others) > 1 else others[0]
+        ).drop(*names)
+    step = step.withColumn(b, F.col(near)["d"])
+    top = F.greatest(F.col(a), F.col(b))
+    step = step.withColumn(
+        s,
+        F.when(F.col(b).isNull(), F.lit(1.0))
+        .when(top == F.lit(0.0), F.lit(0.0))
+        .otherwise((F.col(b) - F.col(a)) / top),
+    )
+    if keep_nearest:
+        step = step.withColumn(f"{prefix}nearest_cluster_id", F.col(near)["cid"])
+    return step.drop(near)
+
+
 def _exact_dists(features: Column, clusters: Column) -> Column:
     """D_j for every cluster of ``clusters`` (struct of cluster_id, m, centroid, sse), divisor m."""
     return F.transform(
@@ -178,8 +245,20 @@ def cluster_distances(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def point_silhouettes(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Every input column plus a, b, nearest_cluster_id and silhouette (exact)."""
-    scored = _attach(points, _pack(_exact_summaries(points, by), by), by)
+    """Every input column plus a, b, nearest_cluster_id and silhouette (exact).
+
+    The cluster summaries are computed first; when there are few of them (the usual case) they
+    are compiled into the scoring expression, otherwise attached to the points as data.
+    """
+    summaries = _exact_summaries(points, by)
+    rows = _bounded_rows(summaries)
+    if rows is not None:
+        features = F.col("features")
+        entries = [
+            (_in_group(r, by), r["cluster_id"], _inline_distance(features, r, r["m"])) for r in rows
+        ]
+        return _score_inline(points, entries, keep_nearest=True)
+    scored = _attach(points, _pack(summaries, by), by)
     dists = _exact_dists(F.col("features"), F.col("clusters"))
     return _score(scored, dists, keep_nearest=True).drop("clusters")
 
@@ -224,9 +303,30 @@ def sampled_silhouettes(
     points) and, for sampled points, the exact coefficient within the sample (``sample_*``).
     """
     flagged, summaries = sample_summaries(points, t, seed, by)
-    scored = _attach(flagged, _pack(summaries, by), by)
-    scored = _score(scored, _estimated_dists(F.col("features"), F.col("clusters"), _t_col(t)), "est_")
-    scored = _score(scored, _exact_dists(F.col("features"), F.col("clusters")), "sample_")
+    rows = None
+    if not isinstance(t, Column) or "t" in by:
+        rows = _bounded_rows(summaries.withColumn("_divisor", F.least(_t_col(t), F.col("n")).cast("double")))
+    if rows is not None:
+        features = F.col("features")
+        estimated = [
+            (
+                _in_group(r, by),
+                r["cluster_id"],
+                F.lit(0.0) if r["m"] == 0 else _inline_distance(features, r, r["_divisor"]),
+            )
+            for r in rows
+        ]
+        within = [
+            (_in_group(r, by), r["cluster_id"], _inline_distance(features, r, r["m"]))
+            for r in rows
+            if r["m"] > 0
+        ]
+        scored = _score_inline(flagged, estimated, "est_")
+        scored = _score_inline(scored, within, "sample_")
+    else:
+        scored = _attach(flagged, _pack(summaries, by), by)
+        scored = _score(scored, _estimated_dists(F.col("features"), F.col("clusters"), _t_col(t)), "est_")
+        scored = _score(scored, _exact_dists(F.col("features"), F.col("clusters")), "sample_")
     return scored.select(
         *flagged.columns,
         "est_a",

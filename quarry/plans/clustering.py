@@ -117,15 +117,25 @@ def silhouette_report(spark: SparkSession, folder: str) -> DataFrame:
     return SI.silhouette_report(_points(spark, folder), T, SEED)
 
 
+def _reports_for(points: DataFrame, ts) -> DataFrame:
+    """silhouette_report for every t in ``ts``, one union branch per t over the same points."""
+    parts = [
+        SI.silhouette_report(points, t, SEED).withColumn("t", F.lit(t).cast("long")) for t in ts
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def silhouette_accuracy_by_t(spark: SparkSession, folder: str) -> DataFrame:
-    """Errors of both sample-based scores against the exact one, for several t in one pass.
+    """Errors of both sample-based scores against the exact one, for several t in one query.
 
-    Points are replicated once per t (a generator, not a join) and each t is scored as its own
-    group, so all sample sizes share the same scans and shuffles.
+    Each t draws its own sample from the same hash values and is scored in its own branch of a
+    union, so every branch compiles to compact code over the unreplicated points.
     """
     points = _points(spark, folder)
-    per_t = points.withColumn("t", F.explode(F.array(*[F.lit(t) for t in ACCURACY_TS])))
-    report = SI.silhouette_report(per_t, F.col("t"), SEED, by=["t"])
+    report = _reports_for(points, ACCURACY_TS)
     exact = SI.exact_silhouette(points).select("exact_silhouette").scalar()
     return report.select(
         F.col("t").cast("int").alias("t"),
@@ -141,41 +151,33 @@ def silhouette_accuracy_by_t(spark: SparkSession, folder: str) -> DataFrame:
 def adaptive_sample_size(spark: SparkSession, folder: str) -> DataFrame:
     """Smallest t in 10, 20, 40, ... whose estimate is within 0.01 of the exact silhouette.
 
-    Candidates are scored a few at a time as groups of one job, stopping at the first batch
-    that contains an acceptable t; the series ends once t reaches the largest cluster, where the
+    Candidates are scored a few at a time in one query each, stopping at the first batch that
+    contains an acceptable t; the series ends once t reaches the largest cluster, where the
     estimate is exact.
     """
     points = _points(spark, folder)
     exact_row = SI.exact_silhouette(points).first()
     largest = S.cluster_sizes(points).agg(F.max("cluster_size")).first()[0]
+    schema = "t bigint, sample_size bigint, approx_silh_full double, exact_silh_full double, abs_error double"
     if exact_row is None or largest is None:
-        schema = "t bigint, sample_size bigint, approx_silh_full double, exact_silh_full double, abs_error double"
         return spark.createDataFrame([], schema)
     exact = exact_row["exact_silhouette"]
     series = [ADAPTIVE_START]
     while series[-1] < largest:
         series.append(series[-1] * 2)
-    batch = 4
+    batch = 3
     for start in range(0, len(series), batch):
-        ts = series[start : start + batch]
-        per_t = points.withColumn("t", F.explode(F.array(*[F.lit(t) for t in ts])))
-        report = SI.silhouette_report(per_t, F.col("t"), SEED, by=["t"])
-        hit = (
+        report = _reports_for(points, series[start : start + batch])
+        found = (
             report.withColumn("abs_error", F.abs(F.col("approx_silh_full") - F.lit(exact)))
             .filter(F.col("abs_error") <= F.lit(ADAPTIVE_TOLERANCE))
             .orderBy("t")
             .limit(1)
-            .select(
-                F.col("t").cast("long").alias("t"),
-                F.col("sample_size").cast("long"),
-                "approx_silh_full",
-                F.lit(exact).alias("exact_silh_full"),
-                "abs_error",
-            )
+            .select("t", "sample_size", "approx_silh_full", F.lit(exact).alias("exact_silh_full"), "abs_error")
+            .collect()
         )
-        found = hit.collect()
         if found:
-            return spark.createDataFrame(found, hit.schema)
+            return spark.createDataFrame(found, schema)
     raise AssertionError("the estimate must equal the exact score once t reaches the largest cluster")
 
 

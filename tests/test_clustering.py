@@ -115,3 +115,20 @@ def test_silhouette_invariant_under_translation_and_scaling(spark, sf0001):
     b = {r["point_id"]: r["silhouette"] for r in SI.point_silhouettes(moved).collect()}
     assert a.keys() == b.keys()
     assert all(abs(a[k] - b[k]) < 1e-6 for k in a)
+
+
+def test_inline_and_attached_summaries_agree(spark, sf0001, monkeypatch):
+    pts = plans._points(spark, sf0001)
+    inline_exact = {r["point_id"]: (r["a"], r["b"], r["silhouette"], r["nearest_cluster_id"]) for r in SI.point_silhouettes(pts).collect()}
+    inline_report = SI.silhouette_report(pts, 30, 42).first()
+    monkeypatch.setattr(SI, "MAX_INLINE_SUMMARIES", 0)
+    attached_exact = {r["point_id"]: (r["a"], r["b"], r["silhouette"], r["nearest_cluster_id"]) for r in SI.point_silhouettes(pts).collect()}
+    attached_report = SI.silhouette_report(pts, 30, 42).first()
+    assert inline_exact.keys() == attached_exact.keys()
+    for k, v in inline_exact.items():
+        w = attached_exact[k]
+        assert v[3] == w[3] and all(abs(x - y) <= 1e-12 * max(1.0, abs(x)) for x, y in zip(v[:3], w[:3]) if x is not None)
+    for c in ("n_points", "n_clusters", "sample_size"):
+        assert inline_report[c] == attached_report[c]
+    for c in ("approx_silh_full", "exact_silh_sample"):
+        assert inline_report[c] == pytest.approx(attached_report[c], abs=1e-12)
