@@ -16,19 +16,24 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 
+# White space and control characters: every code point from U+0000 to U+0020.
+BLANK_CHARACTERS = "".join(chr(c) for c in range(0x21))
+
+
 def trim_blank(field: Column) -> Column:
     """Drop surrounding white space and control characters (code points up to U+0020)."""
-    return F.regexp_replace(field, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.btrim(field, F.lit(BLANK_CHARACTERS))
+
+
+def decimal_value(trimmed: Column) -> Column:
+    """A trimmed field as a double when it is a finite decimal number; else null."""
+    value = trimmed.try_cast("double")
+    return F.when(trimmed.rlike(DECIMAL_PATTERN) & is_finite(value), value)
 
 
 def finite_decimal(field: Column) -> Column:
     """The field as a double when, after trimming, it is a finite decimal number; else null."""
-    trimmed = trim_blank(field)
-    value = trimmed.try_cast("double")
-    return F.when(
-        trimmed.rlike(DECIMAL_PATTERN) & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))),
-        value,
-    )
+    return decimal_value(trim_blank(field))
 
 
 def plain_int(field: Column) -> Column:

@@ -36,7 +36,7 @@ def csv_fields(text: Column) -> Column:
     ``""`` gives ``[""]``, a line of only commas gives ``[]``, and ``"a,,b,,"`` gives
     ``["a", "", "b"]``. No quoting is recognised.
     """
-    stripped = F.regexp_replace(text, ",+$", "")
+    stripped = F.rtrim(text, F.lit(","))
     return (
         F.when(text == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), _no_strings())

@@ -55,12 +55,13 @@ def flag_sample(
         rows = rows if len(rows) <= MAX_INLINE_SIZES else None
     if rows is None:
         return points.join(sizes, [*by, "cluster_id"]).withColumn("sampled", u < threshold)
-    size_of = F.lit(None).cast("long")
-    for r in rows:
-        match = F.col("cluster_id") == F.lit(r["cluster_id"])
-        for c in by:
-            match = match & F.col(c).eqNullSafe(F.lit(r[c]))
-        size_of = F.when(match, F.lit(r["cluster_size"])).otherwise(size_of)
+    from quarry.operators.silhouette import _in_group, _sql_literal
+
+    cases = " ".join(
+        f"WHEN cluster_id = {_sql_literal(r['cluster_id'])} AND {_in_group(r, by)} THEN {r['cluster_size']}L"
+        for r in rows
+    )
+    size_of = F.expr(f"CASE {cases} END") if rows else F.lit(None).cast("long")
     return points.withColumn("cluster_size", size_of).withColumn("sampled", u < threshold)
 
 

@@ -133,59 +133,80 @@ def _bounded_rows(df: DataFrame, limit: int = MAX_INLINE_SUMMARIES):
     return rows if len(rows) <= limit else None
 
 
-def _in_group(row, by: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in by:
-        cond = cond & F.col(c).eqNullSafe(F.lit(row[c]))
-    return cond
-
-
-def _inline_distance(features: Column, row, divisor: float) -> Column:
-    """(m * |p - centroid|^2 + sse) / divisor with the summary's numbers as constants."""
-    sq = F.lit(0.0)
-    for i, c in enumerate(row["centroid"]):
-        diff = features[i] - F.lit(float(c))
-        sq = sq + diff * diff
-    return (F.lit(float(row["m"])) * sq + F.lit(float(row["sse"]))) / F.lit(float(divisor))
+def _sql_literal(value) -> str:
+    """A Spark SQL literal for a group key or summary value."""
+    import datetime as dt
+
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, int):
+        return f"{value}L"
+    if isinstance(value, float):
+        return f"CAST('{value!r}' AS DOUBLE)" if value != value or value in (float("inf"), float("-inf")) else f"{value!r}D"
+    if isinstance(value, dt.datetime):
+        return f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'"
+    if isinstance(value, dt.date):
+        return f"DATE'{value.isoformat()}'"
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
+def _in_group(row, by: Sequence[str]) -> str:
+    """SQL condition: the point belongs to the summary's group (always true without groups)."""
+    if not by:
+        return "TRUE"
+    return " AND ".join(f"(`{c}` <=> {_sql_literal(row[c])})" for c in by)
+
+
+def _inline_distance(row, divisor: float, features: str = "features") -> str:
+    """SQL for (m * |p - centroid|^2 + sse) / divisor with the summary's numbers as constants."""
+    terms = " + ".join(
+        f"({features}[{i}] - {_sql_literal(float(c))}) * ({features}[{i}] - {_sql_literal(float(c))})"
+        for i, c in enumerate(row["centroid"])
+    )
+    m, sse = _sql_literal(float(row["m"])), _sql_literal(float(row["sse"]))
+    return f"(({m} * (0.0D + {terms}) + {sse}) / {_sql_literal(float(divisor))})"
 
 
 def _score_inline(df: DataFrame, entries, prefix: str = "", keep_nearest: bool = False) -> DataFrame:
-    """Like :func:`_score`, from (group condition, cluster id, distance expression) triples.
+    """Like :func:`_score`, from (group condition, cluster id, distance) SQL triples.
 
     The result is plain arithmetic, compiled into the stage's generated code: a is the distance
-    to the point's own cluster and b the least distance to another cluster of its group.
+    to the point's own cluster and b the least distance to another cluster of its group. The
+    expressions are built as SQL text, so building the plan costs a few calls, not thousands.
     """
-    own = F.col("cluster_id")
-    near = f"_{prefix}nearest"
     a, b, s = f"{prefix}a", f"{prefix}b", f"{prefix}silhouette"
+    keep = [F.col(f"`{c}`") for c in df.columns]
     if not entries:
-        step = df.withColumn(a, F.lit(None).cast("double")).withColumn(
-            near, F.lit(None).cast("struct<d:double,cid:int>")
-        )
+        a_col = F.lit(None).cast("double")
+        near = F.lit(None).cast("struct<d:double,cid:int>")
+        step = df
     else:
-        # Each distance is its own column, so it is computed once and the expressions that pick
-        # a and b stay small.
+        # A distance column is null outside its summary's group, so it is only evaluated for
+        # points of that group (whose dimension it matches).
         names = [f"_{prefix}d{n}" for n in range(len(entries))]
-        step = df.select("*", *[d.alias(name) for (_, _, d), name in zip(entries, names)])
-        mine = [F.when(g & (own == F.lit(cid)), F.col(name)) for (g, cid, _), name in zip(entries, names)]
-        others = [
-            F.when(g & (own != F.lit(cid)), F.struct(F.col(name).alias("d"), F.lit(cid).alias("cid")))
-            for (g, cid, _), name in zip(entries, names)
-        ]
-        step = step.withColumn(a, F.coalesce(*mine) if len(mine) > 1 else mine[0]).withColumn(
-            near, F.least(*others) if len(others) > 1 else others[0]
-        ).drop(*names)
-    step = step.withColumn(b, F.col(near)["d"])
-    top = F.greatest(F.col(a), F.col(b))
-    step = step.withColumn(
-        s,
-        F.when(F.col(b).isNull(), F.lit(1.0))
+        step = df.select(
+            *keep, *[F.expr(f"CASE WHEN {g} THEN {d} END").alias(name) for (g, _, d), name in zip(entries, names)]
+        )
+        mine = ", ".join(f"CASE WHEN cluster_id = {cid} THEN {name} END" for (_, cid, _), name in zip(entries, names))
+        others = ", ".join(
+            f"CASE WHEN {name} IS NOT NULL AND cluster_id <> {cid} "
+            f"THEN named_struct('d', {name}, 'cid', CAST({cid} AS INT)) END"
+            for (_, cid, _), name in zip(entries, names)
+        )
+        a_col = F.expr(f"coalesce({mine})" if len(entries) > 1 else mine)
+        near = F.expr(f"least({others})" if len(entries) > 1 else others)
+    b_col = near["d"]
+    top = F.greatest(a_col, b_col)
+    s_col = (
+        F.when(b_col.isNull(), F.lit(1.0))
         .when(top == F.lit(0.0), F.lit(0.0))
-        .otherwise((F.col(b) - F.col(a)) / top),
+        .otherwise((b_col - a_col) / top)
     )
-    if keep_nearest:
-        step = step.withColumn(f"{prefix}nearest_cluster_id", F.col(near)["cid"])
-    return step.drop(near)
+    extra = [near["cid"].alias(f"{prefix}nearest_cluster_id")] if keep_nearest else []
+    return step.select(*keep, a_col.alias(a), b_col.alias(b), *extra, s_col.alias(s))
 
 
 def _exact_dists(features: Column, clusters: Column) -> Column:
@@ -253,10 +274,7 @@ def point_silhouettes(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     summaries = _exact_summaries(points, by)
     rows = _bounded_rows(summaries)
     if rows is not None:
-        features = F.col("features")
-        entries = [
-            (_in_group(r, by), r["cluster_id"], _inline_distance(features, r, r["m"])) for r in rows
-        ]
+        entries = [(_in_group(r, by), r["cluster_id"], _inline_distance(r, r["m"])) for r in rows]
         return _score_inline(points, entries, keep_nearest=True)
     scored = _attach(points, _pack(summaries, by), by)
     dists = _exact_dists(F.col("features"), F.col("clusters"))
@@ -307,20 +325,11 @@ def sampled_silhouettes(
     if not isinstance(t, Column) or "t" in by:
         rows = _bounded_rows(summaries.withColumn("_divisor", F.least(_t_col(t), F.col("n")).cast("double")))
     if rows is not None:
-        features = F.col("features")
         estimated = [
-            (
-                _in_group(r, by),
-                r["cluster_id"],
-                F.lit(0.0) if r["m"] == 0 else _inline_distance(features, r, r["_divisor"]),
-            )
-            for r in rows
-        ]
-        within = [
-            (_in_group(r, by), r["cluster_id"], _inline_distance(features, r, r["m"]))
+            (_in_group(r, by), r["cluster_id"], "0.0D" if r["m"] == 0 else _inline_distance(r, r["_divisor"]))
             for r in rows
-            if r["m"] > 0
         ]
+        within = [(_in_group(r, by), r["cluster_id"], _inline_distance(r, r["m"])) for r in rows if r["m"] > 0]
         scored = _score_inline(flagged, estimated, "est_")
         scored = _score_inline(scored, within, "sample_")
     else:
@@ -389,3 +398,70 @@ def cluster_separation(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         ).alias("p"),
     )
     return pairs.select(*by, "cluster_id", "p.other_cluster_id", "p.mean_sqdist")
+
+
+def silhouette_reports(points: DataFrame, ts: Sequence[int], seed: int = DEFAULT_SEED) -> DataFrame:
+    """(t, n_points, n_clusters, sample_size, approx_silh_full, exact_silh_sample) for every t.
+
+    Each t draws its own sample from the same hash values, so a larger t keeps a superset. The
+    cluster sizes are computed once, and the sample summaries of all t in one aggregate: a point
+    is replicated only for the t values whose sample keeps it, since it is kept exactly when
+    t > u * n_j. Each t is then scored in its own union branch against compiled summaries.
+    """
+    ts = [int(t) for t in ts]
+    if not ts or min(ts) < 1:
+        raise ValueError("sample sizes t must be at least 1")
+    sizes = _bounded_rows(points.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n")))
+    if sizes is None or len(sizes) * len(ts) > 8 * MAX_INLINE_SUMMARIES:
+        parts = [silhouette_report(points, t, seed).withColumn("t", F.lit(t)) for t in ts]
+    else:
+        from quarry.functions.hashing import uniform_variate
+
+        size_of = F.expr(
+            "CASE " + " ".join(f"WHEN cluster_id = {r['cluster_id']} THEN {r['n']}L" for r in sizes) + " END"
+        )
+        keyed = points.withColumn("cluster_size", size_of).withColumn(
+            "_u_n", uniform_variate(F.col("point_id"), seed) * F.col("cluster_size").cast("double")
+        )
+        kept = keyed.withColumn(
+            "t", F.explode(F.filter(F.array(*[F.lit(t) for t in ts]), lambda t: t.cast("double") > F.col("_u_n")))
+        )
+        moments = {
+            (r["t"], r["cluster_id"]): r
+            for r in cluster_moments(kept.select("t", "cluster_id", "features"), ["t"]).collect()
+        }
+        parts = []
+        for t in ts:
+            flagged = keyed.withColumn("sampled", F.lit(float(t)) > F.col("_u_n")).drop("_u_n")
+            estimated, within = [], []
+            for r in sizes:
+                cid = r["cluster_id"]
+                m = moments.get((t, cid))
+                if m is None:
+                    estimated.append(("TRUE", cid, "0.0D"))
+                    continue
+                row = {"m": m["n_points"], "centroid": m["centroid"], "sse": m["sse"]}
+                estimated.append(("TRUE", cid, _inline_distance(row, min(t, r["n"]))))
+                within.append(("TRUE", cid, _inline_distance(row, row["m"])))
+            scored = _score_inline(flagged, estimated, "est_")
+            scored = _score_inline(scored, within, "sample_")
+            parts.append(
+                scored.agg(
+                    F.count(F.lit(1)).alias("n_points"),
+                    F.count_distinct("cluster_id").alias("n_clusters"),
+                    F.count_if(F.col("sampled")).alias("sample_size"),
+                    F.avg("est_silhouette").alias("approx_silh_full"),
+                    F.avg(F.when(F.col("sampled"), F.col("sample_silhouette"))).alias("exact_silh_sample"),
+                ).withColumn("t", F.lit(t))
+            )
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select(
+        F.col("t").cast("long").alias("t"),
+        "n_points",
+        "n_clusters",
+        "sample_size",
+        "approx_silh_full",
+        "exact_silh_sample",
+    )

@@ -118,14 +118,8 @@ def silhouette_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _reports_for(points: DataFrame, ts) -> DataFrame:
-    """silhouette_report for every t in ``ts``, one union branch per t over the same points."""
-    parts = [
-        SI.silhouette_report(points, t, SEED).withColumn("t", F.lit(t).cast("long")) for t in ts
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """silhouette_report for every t in ``ts`` in one query."""
+    return SI.silhouette_reports(points, ts, SEED)
 
 
 def silhouette_accuracy_by_t(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.numbers import finite_decimal
+from quarry.functions.numbers import decimal_value, trim_blank
 from quarry.functions.text import csv_fields
 
 LINE_COLUMNS = ("line_id", "source_file", "line_no", "text")
@@ -23,10 +23,12 @@ RECORD_COLUMNS = ("line_id", "record_no", "product_id", "user_id", "rating")
 
 
 def classify_rating_lines(lines: DataFrame) -> DataFrame:
-    """Lines with ``records`` (array of parsed records) and a ``malformed`` flag.
+    """Lines with ``records`` (array of parsed records, empty for a malformed line) and a
+    ``malformed`` flag.
 
     Products, users and ratings are taken as every fourth field and zipped, so no array lambda
-    refers back to the whole field list and parsing stays linear in the line length.
+    refers back to the whole field list and parsing stays linear in the line length. Both
+    output columns come from one projection, where Spark computes their shared parts once.
     """
     fields = csv_fields(F.col("text"))
     n = F.size(fields)
@@ -34,29 +36,39 @@ def classify_rating_lines(lines: DataFrame) -> DataFrame:
     def every_fourth(offset: int) -> Column:
         return F.filter(fields, lambda x, i: i % 4 == offset)
 
-    ratings = F.transform(every_fourth(2), finite_decimal)
+    ratings = F.transform(F.transform(every_fourth(2), trim_blank), decimal_value)
+    bad_count = (n % 4 == 1) | (n % 4 == 2)
+    malformed = bad_count | F.exists(ratings, lambda r: r.isNull())
     records = F.arrays_zip(
         every_fourth(0).alias("product_id"),
         every_fourth(1).alias("user_id"),
         ratings.alias("rating"),
     )
-    bad_count = (n % 4 == 1) | (n % 4 == 2)
-    bad_rating = F.exists(ratings, lambda r: r.isNull())
-    return lines.withColumn("records", records).withColumn("malformed", bad_count | bad_rating)
+    return lines.select(
+        *lines.columns,
+        F.when(malformed, F.array().cast(records_type())).otherwise(records).alias("records"),
+        malformed.alias("malformed"),
+    )
+
+
+def records_type() -> str:
+    return "array<struct<product_id:string,user_id:string,rating:double>>"
 
 
 def rating_records(classified: DataFrame) -> DataFrame:
-    """(line_id, record_no, product_id, user_id, rating): one row per record of a good line."""
-    return (
-        classified.filter(~F.col("malformed"))
-        .select("line_id", F.posexplode("records").alias("record_no", "r"))
-        .select(
-            "line_id",
-            F.col("record_no").cast("int"),
-            F.col("r.product_id").alias("product_id"),
-            F.col("r.user_id").alias("user_id"),
-            F.col("r.rating").alias("rating"),
-        )
+    """(line_id, record_no, product_id, user_id, rating): one row per record of a good line.
+
+    Malformed lines carry no records, so no filter is needed (a filter would be pushed below
+    the parse and repeat it).
+    """
+    return classified.select(
+        "line_id", F.posexplode("records").alias("record_no", "r")
+    ).select(
+        "line_id",
+        F.col("record_no").cast("int"),
+        F.col("r.product_id").alias("product_id"),
+        F.col("r.user_id").alias("user_id"),
+        F.col("r.rating").alias("rating"),
     )
 
 
@@ -70,9 +82,7 @@ def validation_summary(classified: DataFrame) -> DataFrame:
     return classified.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.col("malformed")).alias("n_malformed"),
-        F.coalesce(
-            F.sum(F.when(~F.col("malformed"), F.size("records"))), F.lit(0)
-        ).cast("long").alias("n_records"),
+        F.coalesce(F.sum(F.size("records")), F.lit(0)).cast("long").alias("n_records"),
         F.count_if(F.col("text") == F.lit("")).alias("n_empty_lines"),
     )
 

@@ -25,9 +25,22 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than the session's parallelism.
+
+    A small table stored as one large row group is a single scan task; the parsing and scoring
+    after it are CPU-bound, so a round-robin repartition lets every core work. A large input
+    already has many splits and is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)))
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
