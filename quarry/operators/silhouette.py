@@ -260,8 +260,25 @@ def _explode_dists(scored: DataFrame, value: str, keep: Sequence[str] = ()) -> D
     )
 
 
+def _explode_inline(df: DataFrame, entries, value: str, keep: Sequence[str]) -> DataFrame:
+    """One row per point and summary of its group, from (group, cluster id, distance) SQL triples."""
+    items = ", ".join(
+        f"CASE WHEN {g} THEN named_struct('other_cluster_id', CAST({cid} AS INT), '{value}', {d}) END"
+        for g, cid, d in entries
+    )
+    pairs = F.expr(f"filter(array({items}), x -> x IS NOT NULL)")
+    return df.select("point_id", "cluster_id", *keep, F.explode(pairs).alias("e")).select(
+        "point_id", "cluster_id", *keep, "e.other_cluster_id", f"e.{value}"
+    )
+
+
 def cluster_distances(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(point_id, cluster_id, by..., other_cluster_id, mean_sqdist) for every point and cluster."""
+    summaries = _exact_summaries(points, by)
+    rows = _bounded_rows(summaries)
+    if rows is not None:
+        entries = [(_in_group(r, by), r["cluster_id"], _inline_distance(r, r["m"])) for r in rows]
+        return _explode_inline(points, entries, "mean_sqdist", by)
     return _explode_dists(exact_cluster_distances(points, by), "mean_sqdist", by)
 
 
@@ -350,6 +367,15 @@ def estimated_cluster_distances(
 ) -> DataFrame:
     """(point_id, cluster_id, by..., other_cluster_id, est_sqdist) from the sample."""
     flagged, summaries = sample_summaries(points, t, seed, by)
+    rows = None
+    if not isinstance(t, Column) or "t" in by:
+        rows = _bounded_rows(summaries.withColumn("_divisor", F.least(_t_col(t), F.col("n")).cast("double")))
+    if rows is not None:
+        entries = [
+            (_in_group(r, by), r["cluster_id"], "0.0D" if r["m"] == 0 else _inline_distance(r, r["_divisor"]))
+            for r in rows
+        ]
+        return _explode_inline(flagged, entries, "est_sqdist", by)
     scored = _attach(flagged, _pack(summaries, by), by).withColumn(
         "dists", _estimated_dists(F.col("features"), F.col("clusters"), _t_col(t))
     )
