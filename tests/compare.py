@@ -59,11 +59,24 @@ def _close(a, b, rel=1e-9, abs_=1e-9) -> bool:
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, key: list[str] | None = None,
                      rel: float = 1e-9, abs_: float = 1e-9) -> None:
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
+    actual, expected = actual.copy(), expected.copy()
+    for frame in (actual, expected):
+        for c in frame.columns:
+            if str(frame[c].dtype).startswith("datetime64"):
+                frame[c] = frame[c].astype("datetime64[us]").astype(object)
     assert len(actual) == len(expected), (len(actual), len(expected))
     cols = key or list(actual.columns)
 
+    def text(v):
+        v = _norm(v)
+        if isinstance(v, (dt.date, pd.Timestamp)):
+            return pd.Timestamp(v).isoformat()
+        if isinstance(v, float):
+            return repr(v + 0.0)
+        return str(v)
+
     def sort_key(df):
-        keys = df[cols].map(lambda v: (0, "") if v is None or (isinstance(v, float) and pd.isna(v)) else (1, str(_norm(v))))
+        keys = df[cols].map(lambda v: (0, "") if v is None or (isinstance(v, float) and pd.isna(v)) else (1, text(v)))
         order = sorted(range(len(df)), key=lambda i: tuple(keys.iloc[i]))
         return df.iloc[order].reset_index(drop=True)
 

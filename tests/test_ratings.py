@@ -37,7 +37,7 @@ def test_normalize_and_dedupe_match_sql(spark, odd):
     for name in ("normalize_ratings", "dedupe_product_ratings"):
         actual = spark_frame(getattr(plans, name)(spark, odd))
         expected = duck_frame(odd, check_sql(name))
-        assert len(actual) == len(expected)
+        assert_same_rows(actual, expected, None, rel=1e-9, abs_=1e-9)
     dedup = getattr(plans, "dedupe_product_ratings")(spark, odd)
     total = spark.read.parquet(f"{odd}/product_ratings.parquet").count()
     assert dedup.agg(F.sum("n_copies")).first()[0] == total
