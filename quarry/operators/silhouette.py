@@ -383,19 +383,32 @@ def estimated_cluster_distances(
 
 
 def silhouette_report(
-    points: DataFrame, t: int | Column, seed: int = DEFAULT_SEED, by: Sequence[str] = ()
+    points: DataFrame,
+    t: int | Column,
+    seed: int = DEFAULT_SEED,
+    by: Sequence[str] = (),
+    k: int | None = None,
 ) -> DataFrame:
     """(by..., n_points, n_clusters, sample_size, approx_silh_full, exact_silh_sample).
 
-    Both scores come from one shared sample and one scoring pass over the points.
+    Both scores come from one shared sample and one scoring pass over the points. The number of
+    clusters is inferred; pass ``k`` to have the job fail when a clustering has another count.
     """
-    return sampled_silhouettes(points, t, seed, by).groupBy(*by).agg(
+    report = sampled_silhouettes(points, t, seed, by).groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_points"),
         F.count_distinct("cluster_id").alias("n_clusters"),
         F.count_if(F.col("sampled")).alias("sample_size"),
         F.avg("est_silhouette").alias("approx_silh_full"),
         F.avg("sample_silhouette").alias("exact_silh_sample"),
     )
+    if k is None:
+        return report
+    return report.withColumn(
+        "n_clusters",
+        F.when(F.col("n_clusters") == F.lit(k), F.col("n_clusters")).otherwise(
+            F.raise_error(F.concat(F.lit(f"expected {k} clusters, found "), F.col("n_clusters").cast("string")))
+        ),
+    )
 
 
 def cluster_separation(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:

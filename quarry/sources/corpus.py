@@ -80,3 +80,23 @@ def export_mismatches(docs: DataFrame, back: DataFrame) -> DataFrame:
     return want.exceptAll(back).withColumn("side", F.lit("missing")).unionByName(
         back.exceptAll(want).withColumn("side", F.lit("unexpected"))
     )
+
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """(doc_id, source_file, line_no, text): every line of the text files under ``path``.
+
+    ``source_file`` is the file's path and ``line_no`` its 1-based position in the file; the
+    id is unique but depends on how the files are split into partitions, so use
+    (source_file, line_no) as the stable key.
+    """
+    raw = (
+        spark.read.option("lineSep", LINE_SEPARATOR)
+        .text(path)
+        .select(F.col("_metadata.file_path").alias("source_file"), F.col("value"))
+    )
+    return number_lines(raw).select(
+        F.monotonically_increasing_id().alias("doc_id"),
+        "source_file",
+        "line_no",
+        F.col("value").alias("text"),
+    )

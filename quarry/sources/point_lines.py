@@ -70,6 +70,22 @@ def malformed_lines(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("malformed")).select(*LINE_COLUMNS)
 
 
+def parse_points(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Points of raw lines; a malformed line is dropped, or fails the job with "fail"."""
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
+    classified = classify_point_lines(lines)
+    if on_error == "fail":
+        classified = classified.withColumn(
+            "malformed",
+            F.when(
+                F.col("malformed"),
+                F.raise_error(F.concat(F.lit("malformed point line: "), F.col("line_id").cast("string"))),
+            ).otherwise(F.lit(False)),
+        )
+    return points(classified)
+
+
 def ingest(lines: DataFrame, points_path: str, quarantine_path: str) -> None:
     """Write the points and the quarantined lines as Parquet tables."""
     classified = classify_point_lines(lines)

@@ -87,6 +87,22 @@ def validation_summary(classified: DataFrame) -> DataFrame:
     )
 
 
+def parse_ratings(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Rating records of raw lines; a malformed line is dropped, or fails the job with "fail"."""
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
+    classified = classify_rating_lines(lines)
+    if on_error == "fail":
+        classified = classified.withColumn(
+            "records",
+            F.when(
+                F.col("malformed"),
+                F.raise_error(F.concat(F.lit("malformed ratings line: "), F.col("line_id").cast("string"))),
+            ).otherwise(F.col("records")),
+        )
+    return rating_records(classified)
+
+
 def ingest(lines: DataFrame, records_path: str, quarantine_path: str) -> None:
     """Write the parsed records and the quarantined lines as Parquet tables."""
     classified = classify_rating_lines(lines)

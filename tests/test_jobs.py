@@ -65,3 +65,26 @@ def test_point_line_rules(spark):
     good = {r["point_id"]: (r["features"], r["cluster_id"]) for r in P.points(classified).collect()}
     assert good == {1: ([1.0, 2.0], 0), 2: ([15.0, 2.0], 1), 3: ([3.0, 4.0], 1), 5: ([1.0, 2.0], 0)}
     assert P.malformed_lines(classified).count() == len(texts) - 4
+
+
+def test_fail_mode_raises_on_malformed_lines(spark):
+    good = _lines(spark, ["p1,u1,5,1", "p2,u2,3"])
+    assert RL.parse_ratings(good, "fail").count() == 2
+    with pytest.raises(Exception):
+        RL.parse_ratings(_lines(spark, ["p1,u1,5,1", "p1,u1,x,0"]), "fail").collect()
+    assert RL.parse_ratings(_lines(spark, ["p1,u1,5,1", "p1,u1,x,0"]), "drop").count() == 1
+    with pytest.raises(Exception):
+        P.parse_points(_lines(spark, ["1,2,0", "1,n/a,0"]), "fail").collect()
+    assert P.parse_points(_lines(spark, ["1,2,0", "1,n/a,0"])).count() == 1
+
+
+def test_report_checks_cluster_count(spark):
+    from quarry.operators import silhouette as SI
+
+    pts = spark.createDataFrame(
+        [(1, [0.0, 0.0], 0), (2, [1.0, 0.0], 0), (3, [9.0, 0.0], 1)],
+        "point_id long, features array<double>, cluster_id int",
+    )
+    assert SI.silhouette_report(pts, 5, 42, k=2).first()["n_clusters"] == 2
+    with pytest.raises(Exception):
+        SI.silhouette_report(pts, 5, 42, k=3).collect()

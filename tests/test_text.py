@@ -128,3 +128,16 @@ def test_export_round_trip_with_odd_texts(spark, scratch):
     C.export_text_files(docs, os.path.join(scratch, "export"))
     back = C.read_text_files(spark, os.path.join(scratch, "export"))
     assert C.export_mismatches(docs, back).count() == 0
+
+
+def test_read_documents_numbers_lines(spark, scratch):
+    # Made-up text files; the second holds a blank line and a tab.
+    os.makedirs(os.path.join(scratch, "docs"))
+    with open(os.path.join(scratch, "docs", "a.txt"), "w") as f:
+        f.write("first line\nsecond  line\n")
+    with open(os.path.join(scratch, "docs", "b.txt"), "w") as f:
+        f.write("\n\tthird\n")
+    docs = C.read_documents(spark, os.path.join(scratch, "docs")).collect()
+    got = sorted((os.path.basename(r["source_file"]), r["line_no"], r["text"]) for r in docs)
+    assert got == [("a.txt", 1, "first line"), ("a.txt", 2, "second  line"), ("b.txt", 1, ""), ("b.txt", 2, "\tthird")]
+    assert len({r["doc_id"] for r in docs}) == 4
