@@ -88,6 +88,11 @@ def parse_points(lines: DataFrame, on_error: str = "drop") -> DataFrame:
 
 def ingest(lines: DataFrame, points_path: str, quarantine_path: str) -> None:
     """Write the points and the quarantined lines as Parquet tables."""
-    classified = classify_point_lines(lines)
-    points(classified).write.parquet(points_path)
-    malformed_lines(classified).write.parquet(quarantine_path)
+    # Both outputs come from one parse: the classified lines are kept (memory, then disk) for
+    # the two writes; a lost block is recomputed from the input lines.
+    classified = classify_point_lines(lines).persist()
+    try:
+        points(classified).write.parquet(points_path)
+        malformed_lines(classified).write.parquet(quarantine_path)
+    finally:
+        classified.unpersist()

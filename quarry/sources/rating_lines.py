@@ -105,6 +105,11 @@ def parse_ratings(lines: DataFrame, on_error: str = "drop") -> DataFrame:
 
 def ingest(lines: DataFrame, records_path: str, quarantine_path: str) -> None:
     """Write the parsed records and the quarantined lines as Parquet tables."""
-    classified = classify_rating_lines(lines)
-    rating_records(classified).write.parquet(records_path)
-    malformed_lines(classified).write.parquet(quarantine_path)
+    # Both outputs come from one parse: the classified lines are kept (memory, then disk) for
+    # the two writes; a lost block is recomputed from the input lines.
+    classified = classify_rating_lines(lines).persist()
+    try:
+        rating_records(classified).write.parquet(records_path)
+        malformed_lines(classified).write.parquet(quarantine_path)
+    finally:
+        classified.unpersist()
