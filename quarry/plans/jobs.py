@@ -9,6 +9,7 @@ rather than from re-parsing if executors are lost.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import ratings as R
 from quarry.operators import silhouette as SI
@@ -77,3 +78,36 @@ def silhouette_report_job(spark: SparkSession, folder: str) -> DataFrame:
         "source_file", "n_points", "n_clusters", "sample_size", "approx_silh_full", "exact_silh_sample"
     ).write.parquet(f"{root}/report")
     return spark.read.parquet(f"{root}/report")
+
+
+ACCURACY_TS = (10, 30, 100, 300, 1000, 3000)
+
+
+def point_file_silhouette_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Per labelled-point file and sample size t: both sample-based scores and their errors.
+
+    The accuracy-against-sample-size table of the silhouette program, for every file at once:
+    one row per (source_file, t) with sample_size, approx_silh_full, exact_silh_sample, the
+    file's exact silhouette and the absolute errors of both estimates.
+    """
+    pts = P.points(P.classify_point_lines(read_table(spark, folder, "point_lines")))
+    parts = [
+        SI.silhouette_report(pts, t, SEED, by=["source_file"]).withColumn("t", F.lit(t))
+        for t in ACCURACY_TS
+    ]
+    reports = parts[0]
+    for part in parts[1:]:
+        reports = reports.unionByName(part)
+    exact = SI.exact_silhouette(pts, by=["source_file"]).select(
+        "source_file", F.col("exact_silhouette").alias("exact_silh_full")
+    )
+    return reports.join(exact, "source_file").select(
+        "source_file",
+        F.col("t").cast("int").alias("t"),
+        "sample_size",
+        "approx_silh_full",
+        "exact_silh_sample",
+        "exact_silh_full",
+        F.abs(F.col("approx_silh_full") - F.col("exact_silh_full")).alias("approx_abs_error"),
+        F.abs(F.col("exact_silh_sample") - F.col("exact_silh_full")).alias("sample_abs_error"),
+    )

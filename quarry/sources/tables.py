@@ -32,10 +32,13 @@ def spread(df: DataFrame) -> DataFrame:
     after it are CPU-bound, so a round-robin repartition lets every core work. A large input
     already has many splits and is left as it is.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as Spark Connect) plan the scan as it is.
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -88,3 +88,18 @@ def test_report_checks_cluster_count(spark):
     assert SI.silhouette_report(pts, 5, 42, k=2).first()["n_clusters"] == 2
     with pytest.raises(Exception):
         SI.silhouette_report(pts, 5, 42, k=3).collect()
+
+
+def test_point_file_accuracy_agrees_with_report_and_exact(spark, sf001):
+    acc = {(r["source_file"], r["t"]): r for r in plans.point_file_silhouette_accuracy(spark, sf001).collect()}
+    report = {r["source_file"]: r for r in plans.silhouette_report_job(spark, sf001).collect()}
+    exact = {r["source_file"]: r for r in plans.point_file_exact_silhouettes(spark, sf001).collect()}
+    assert {f for f, _ in acc} == set(report) == set(exact)
+    for f, r in report.items():
+        row = acc[(f, 100)]
+        assert row["sample_size"] == r["sample_size"]
+        assert row["approx_silh_full"] == pytest.approx(r["approx_silh_full"], abs=1e-12)
+        assert row["exact_silh_sample"] == pytest.approx(r["exact_silh_sample"], abs=1e-12)
+        assert row["exact_silh_full"] == pytest.approx(exact[f]["exact_silhouette"], abs=1e-12)
+    for (f, t), row in acc.items():
+        assert row["approx_abs_error"] == pytest.approx(abs(row["approx_silh_full"] - row["exact_silh_full"]), abs=1e-15)
