@@ -166,16 +166,17 @@ def daily_rating_counts(ratings: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_reviewers(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """(product_id, approx_users): HyperLogLog++ estimate of distinct users per product.
+def approx_distinct_reviewers(ratings: DataFrame, lg_k: int = 14) -> DataFrame:
+    """(product_id, approx_users): HyperLogLog estimate of distinct users per product.
 
-    ``rsd`` is the relative standard deviation of the estimate; registers merge map-side, so
-    a hot product costs one sketch per partition, not one row per rating.
+    Each product keeps a DataSketches HLL sketch with 2^lg_k buckets (relative standard error
+    about 1.04 / sqrt(2^lg_k), 0.8% at the default). A sketch stays an exact compact list while
+    a product has few raters, so memory follows the data, and partial sketches merge map-side.
     """
     return (
         ratings.filter(F.col("user_id").isNotNull())
         .groupBy("product_id")
-        .agg(F.approx_count_distinct("user_id", rsd).alias("approx_users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("approx_users"))
         .withColumn("approx_users", F.greatest(F.col("approx_users"), F.lit(1)).cast("long"))
     )
 

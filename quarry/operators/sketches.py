@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 from quarry.functions.text import word_tokens
 
 
-def approx_distinct_words(docs: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """(approx_distinct_words): HyperLogLog++ estimate of the vocabulary size.
+def approx_distinct_words(docs: DataFrame, lg_k: int = 16) -> DataFrame:
+    """(approx_distinct_words): HyperLogLog estimate of the vocabulary size.
 
-    Register maxima merge in any order, so the estimate does not depend on partitioning.
+    A DataSketches HLL sketch with 2^lg_k buckets (relative standard error about 0.4% at the
+    default); partial sketches from each partition are merged, so the estimate depends on the
+    set of words, not on how documents are partitioned.
     """
-    return docs.select(F.explode(word_tokens(F.col("text"))).alias("word")).agg(
-        F.approx_count_distinct("word", rsd).cast("long").alias("approx_distinct_words")
+    words = docs.select(F.explode(word_tokens(F.col("text"))).alias("word"))
+    return words.agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("long").alias("approx_distinct_words")
     )
 
 

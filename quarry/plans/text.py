@@ -106,7 +106,7 @@ def word_stats_by_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """HyperLogLog++ estimate of the vocabulary size."""
+    """HyperLogLog estimate of the vocabulary size."""
     return K.approx_distinct_words(_docs(spark, folder))
 
 

@@ -132,3 +132,19 @@ def test_inline_and_attached_summaries_agree(spark, sf0001, monkeypatch):
         assert inline_report[c] == attached_report[c]
     for c in ("approx_silh_full", "exact_silh_sample"):
         assert inline_report[c] == pytest.approx(attached_report[c], abs=1e-12)
+
+
+def test_adaptive_sample_size_is_first_within_tolerance(spark, sf0001):
+    row = plans.adaptive_sample_size(spark, sf0001).first()
+    pts = plans._points(spark, sf0001)
+    exact = SI.exact_silhouette(pts).first()["exact_silhouette"]
+    t = 10
+    while t < row["t"]:
+        approx = SI.silhouette_report(pts, t, 42).first()["approx_silh_full"]
+        assert abs(approx - exact) > 0.01
+        t *= 2
+    assert t == row["t"]
+    again = SI.silhouette_report(pts, t, 42).first()
+    assert again["approx_silh_full"] == pytest.approx(row["approx_silh_full"], abs=1e-12)
+    assert again["sample_size"] == row["sample_size"]
+    assert row["abs_error"] <= 0.01

@@ -91,3 +91,14 @@ def test_latest_merge_laws(spark):
     assert sorted(map(tuple, staged.collect())) == once
     assert len(once) == 3
     assert [r for r in once if r[0] == "u1" and r[1] == "p1"][0][2] == 4.0
+
+
+def test_approx_distinct_reviewers_within_five_percent(spark, sf001):
+    ratings = spark.read.parquet(f"{sf001}/product_ratings.parquet")
+    exact = {
+        r["product_id"]: r["n"]
+        for r in ratings.filter(F.col("user_id").isNotNull()).groupBy("product_id").agg(F.count_distinct("user_id").alias("n")).collect()
+    }
+    got = {r["product_id"]: r["approx_users"] for r in plans.approx_distinct_reviewers_per_product(spark, sf001).collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[k] - n) <= 0.05 * n and got[k] >= 1 for k, n in exact.items())
