@@ -362,6 +362,15 @@ def sampled_silhouettes(
     )
 
 
+def approx_silhouette(
+    points: DataFrame, t: int | Column, seed: int = DEFAULT_SEED, by: Sequence[str] = ()
+) -> DataFrame:
+    """(by..., approx_silhouette): mean sample-based coefficient over all points."""
+    return sampled_silhouettes(points, t, seed, by).groupBy(*by).agg(
+        F.avg("est_silhouette").alias("approx_silhouette")
+    )
+
+
 def estimated_cluster_distances(
     points: DataFrame, t: int | Column, seed: int = DEFAULT_SEED, by: Sequence[str] = ()
 ) -> DataFrame:

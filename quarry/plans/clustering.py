@@ -99,8 +99,7 @@ def approx_point_silhouettes(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_silhouette(spark: SparkSession, folder: str) -> DataFrame:
     """Sample-based estimate of the mean silhouette over all points."""
-    s = SI.sampled_silhouettes(_points(spark, folder), T, SEED)
-    return s.agg(F.avg("est_silhouette").alias("approx_silhouette"))
+    return SI.approx_silhouette(_points(spark, folder), T, SEED)
 
 
 def sample_exact_silhouette(spark: SparkSession, folder: str) -> DataFrame:

@@ -148,3 +148,20 @@ def test_adaptive_sample_size_is_first_within_tolerance(spark, sf0001):
     assert again["approx_silh_full"] == pytest.approx(row["approx_silh_full"], abs=1e-12)
     assert again["sample_size"] == row["sample_size"]
     assert row["abs_error"] <= 0.01
+
+
+def test_empty_inputs_give_zero_counts_and_null_averages(spark):
+    from quarry.operators import text as TX
+
+    pts = spark.createDataFrame([], "point_id long, features array<double>, cluster_id int")
+    exact = SI.exact_silhouette(pts).first()
+    assert exact["n_points"] == 0 and exact["exact_silhouette"] is None
+    report = SI.silhouette_report(pts, 10, 42).first()
+    assert report["n_points"] == 0 and report["approx_silh_full"] is None and report["exact_silh_sample"] is None
+    assert SI.approx_silhouette(pts, 10, 42).first()["approx_silhouette"] is None
+    docs = spark.createDataFrame([(1, None), (2, "   ")], "doc_id long, text string")
+    stats = TX.average_word_length(docs).first()
+    assert (stats["total_length"], stats["n_distinct_words"], stats["avg_word_length"]) == (0, 0, None)
+    assert TX.document_count(docs).first()["n_documents"] == 2
+    with pytest.raises(ValueError):
+        S.stratified_sample(pts, 0, 42)
