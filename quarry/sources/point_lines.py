@@ -16,29 +16,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.numbers import finite_decimal, plain_int
-from quarry.functions.text import csv_fields
-
 LINE_COLUMNS = ("line_id", "source_file", "line_no", "text")
+
+# A labelled-point line once trailing commas are dropped: one or more decimal coordinates, each
+# with optional surrounding white space or control characters, then a plain integer label.
+_BLANK = r"[\x00-\x20]*"
+_DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+LINE_PATTERN = rf"^({_BLANK}{_DECIMAL}{_BLANK},)+[+-]?[0-9]+$"
+
 POINT_COLUMNS = ("point_id", "source_file", "features", "cluster_id")
 
 
 def classify_point_lines(lines: DataFrame) -> DataFrame:
-    """Lines with ``features``, ``cluster_id`` and a ``malformed`` flag."""
-    fields = F.col("_fields")
+    """Lines with ``features``, ``cluster_id`` and a ``malformed`` flag.
+
+    One regular expression checks the whole line (coordinates, then a plain integer label), so
+    the coordinates can be cast as one array, inside generated code, with no per-field lambda.
+    """
+    stripped = F.rtrim(F.col("text"), F.lit(","))
+    fields = F.split(stripped, ",")
     n = F.size(fields)
-    coords = F.when(
-        n >= 2, F.transform(F.slice(fields, 1, F.greatest(n - 1, F.lit(1))), finite_decimal)
-    )
-    parsed = lines.withColumn("_fields", csv_fields(F.col("text"))).select(
-        *LINE_COLUMNS,
-        coords.alias("features"),
-        F.when(n >= 2, plain_int(F.element_at(fields, -1))).alias("cluster_id"),
-    ).withColumn(
+    shape = stripped.rlike(LINE_PATTERN)
+    coords = F.when(shape, F.slice(fields, 1, F.greatest(n - 1, F.lit(1))).cast("array<double>"))
+    label = F.when(shape, F.element_at(fields, -1).try_cast("int"))
+    parsed = lines.select(*LINE_COLUMNS, coords.alias("features"), label.alias("cluster_id")).withColumn(
         "well_formed",
-        F.col("features").isNotNull()
-        & F.col("cluster_id").isNotNull()
-        & F.forall("features", lambda x: x.isNotNull()),
+        F.col("cluster_id").isNotNull()
+        & (F.array_max("features") < F.lit(float("inf")))
+        & (F.array_min("features") > F.lit(float("-inf"))),
     )
     dims = (
         parsed.filter("well_formed")
