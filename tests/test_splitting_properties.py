@@ -74,3 +74,45 @@ def test_rating_lines_match_emulation(spark, texts):
     want = sorted((i, *rec) for i, t in enumerate(texts) for rec in (parse_rating_line(t) or []))
     assert bad == want_bad
     assert got == want
+
+
+def parse_point_line(text: str):
+    """(coordinates, label) of one labelled-point line, or None when it is malformed."""
+    fields = split_dropping_trailing(text, ",")
+    if len(fields) < 2:
+        return None
+    coords = []
+    for f in fields[:-1]:
+        raw = f.strip("".join(chr(c) for c in range(0x21)))
+        if not DECIMAL.fullmatch(raw) or abs(float(raw)) == float("inf"):
+            return None
+        coords.append(float(raw))
+    label = fields[-1]
+    if not __import__("re").fullmatch(r"[+-]?[0-9]+", label) or not -(2**31) <= int(label) < 2**31:
+        return None
+    return coords, int(label)
+
+
+# Made-up coordinate and label fields, valid and invalid.
+POINT_FIELDS = st.sampled_from(["1", "2.5", " 3", "4.07e+01", "n/a", "", "-0", "1e999", "7", "99999999999", " 1 "])
+POINT_LINES = st.lists(st.lists(POINT_FIELDS, max_size=5).map(",".join), min_size=1, max_size=40)
+
+
+@settings(max_examples=15, deadline=None)
+@given(POINT_LINES)
+def test_point_lines_match_emulation(spark, texts):
+    from collections import Counter
+
+    from quarry.sources import point_lines as P
+
+    lines = spark.createDataFrame(
+        [(i, "f", i, t) for i, t in enumerate(texts)], "line_id long, source_file string, line_no long, text string"
+    )
+    got = {r["point_id"]: (list(r["features"]), r["cluster_id"]) for r in P.points(P.classify_point_lines(lines)).collect()}
+    parsed = {i: parse_point_line(t) for i, t in enumerate(texts)}
+    dims = Counter(len(p[0]) for p in parsed.values() if p is not None)
+    want = {}
+    if dims:
+        dim = sorted(dims.items(), key=lambda kv: (-kv[1], kv[0]))[0][0]
+        want = {i: (p[0], p[1]) for i, p in parsed.items() if p is not None and len(p[0]) == dim}
+    assert got == want
