@@ -16,6 +16,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+# Local-mode sessions without the setting get one private folder each, chosen on first use.
+_LOCAL_ROOTS: dict[str, str] = {}
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for durable job output, from the session's ``spark.checkpoint.dir``."""
@@ -27,13 +30,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_KEY} is not set; point it at a folder shared by all executors"
         )
-    root = tempfile.mkdtemp(prefix="quarry-checkpoints-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    try:
-        spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
-    return root
+    app = spark.conf.get("spark.app.id", "local")
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="quarry-checkpoints-")
+    return _LOCAL_ROOTS[app]
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
