@@ -165,3 +165,35 @@ def test_empty_inputs_give_zero_counts_and_null_averages(spark):
     assert TX.document_count(docs).first()["n_documents"] == 2
     with pytest.raises(ValueError):
         S.stratified_sample(pts, 0, 42)
+
+
+def _score_with_sample(spark, rows, sampled_ids, t):
+    """Estimated and within-sample silhouettes for a sample chosen by hand."""
+    pts = _points(spark, rows)
+    sizes = pts.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n"))
+    flagged = pts.withColumn("sampled", F.col("point_id").isin(*sampled_ids))
+    sample = SI.cluster_moments(flagged.filter("sampled"))
+    summaries = sizes.join(sample, "cluster_id", "left").select(
+        "cluster_id", "n", F.coalesce("n_points", F.lit(0)).alias("m"), "centroid", F.coalesce("sse", F.lit(0.0)).alias("sse")
+    )
+    scored = SI._attach(flagged, SI._pack(summaries, []), [])
+    scored = SI._score(scored, SI._estimated_dists(F.col("features"), F.col("clusters"), F.lit(t)), "est_")
+    scored = SI._score(scored, SI._exact_dists(F.col("features"), F.col("clusters")), "in_")
+    out = scored.select("point_id", "sampled", "est_silhouette", "in_silhouette").collect()
+    est = {r["point_id"]: r["est_silhouette"] for r in out}
+    within = {r["point_id"]: r["in_silhouette"] for r in out if r["sampled"]}
+    return est, within
+
+
+def test_four_points_with_sample_a_c_d(spark):
+    est, within = _score_with_sample(spark, FOUR, [1, 3, 4], 2)
+    assert [est[i] for i in (1, 2, 3, 4)] == pytest.approx([1.0, 0.975609756, 0.96, 0.972222222], abs=1e-9)
+    assert sum(est.values()) / 4 == pytest.approx(0.976957995, abs=1e-9)
+    assert [within[i] for i in (1, 3, 4)] == pytest.approx([1.0, 0.98, 0.986111111], abs=1e-9)
+    assert sum(within.values()) / 3 == pytest.approx(0.988703704, abs=1e-9)
+
+
+def test_four_points_with_sample_a_b(spark):
+    est, within = _score_with_sample(spark, FOUR, [1, 2], 1)
+    assert [est[i] for i in (1, 2, 3, 4)] == [-1.0, -1.0, 1.0, 1.0]
+    assert within == {1: 1.0, 2: 1.0}
