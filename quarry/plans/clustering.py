@@ -271,3 +271,15 @@ def choose_k_by_silhouette(spark: SparkSession, folder: str) -> DataFrame:
         "exact_silhouette",
         (F.col("k") == best).alias("best"),
     )
+
+
+def hourly_exact_silhouette(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact silhouette of the pickups of each hour of the day scored as their own clustering.
+
+    Shows at which hours the given clustering fits the rides best; hours are 0-23 of the stored
+    wall-clock pickup time, over all days.
+    """
+    points = _points(spark, folder, keep=["picked_at"]).withColumn("hour", F.hour("picked_at"))
+    return SI.exact_silhouette(points.drop("picked_at"), by=["hour"]).select(
+        F.col("hour").cast("int").alias("hour"), "n_points", "n_clusters", "exact_silhouette"
+    )

@@ -30,6 +30,7 @@ KEYED = {
     "sample_exact_silhouette": None,
     "silhouette_report": None,
     "monthly_exact_silhouette": ["month"],
+    "hourly_exact_silhouette": ["hour"],
     "silhouette_accuracy_by_t": ["t"],
 }
 
