@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from quarry.operators import kmeans as KM
 from quarry.plans import clustering as plans
