@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 # A decimal number: optional sign, digits with an optional fraction (or a bare fraction),
 # optional exponent. No hex, no NaN or Infinity words, no type suffixes.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# A plain integer: optional sign and digits, nothing else.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-
 
 # White space and control characters: every code point from U+0000 to U+0020.
 BLANK_CHARACTERS = "".join(chr(c) for c in range(0x21))
@@ -31,16 +28,6 @@ def decimal_value(trimmed: Column) -> Column:
     return F.when(trimmed.rlike(DECIMAL_PATTERN) & is_finite(value), value)
 
 
-def finite_decimal(field: Column) -> Column:
-    """The field as a double when, after trimming, it is a finite decimal number; else null."""
-    return decimal_value(trim_blank(field))
-
-
-def plain_int(field: Column) -> Column:
-    """The field as an int when it is exactly an optional sign and digits within int range."""
-    return F.when(field.rlike(INTEGER_PATTERN), field.try_cast("int"))
-
-
 def is_finite(value: Column) -> Column:
     """True for a non-null, non-NaN, non-infinite double."""
     return value.isNotNull() & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))

@@ -11,7 +11,3 @@ def squared_distance(x: Column, y: Column) -> Column:
     return F.aggregate(
         F.zip_with(x, y, lambda p, q: (p - q) * (p - q)), F.lit(0.0), lambda acc, v: acc + v
     )
-
-
-def to_double_array(col: Column) -> Column:
-    return col.cast("array<double>")

@@ -20,8 +20,3 @@ def check_sql(name: str) -> str:
         if path.exists():
             return path.read_text()
     raise KeyError(name)
-
-
-def queries_with_sql() -> list[str]:
-    """Names of all queries that have a SQL statement."""
-    return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql"))
