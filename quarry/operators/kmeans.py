@@ -45,7 +45,10 @@ def nearest_center(features: Column, centers: Sequence[Sequence[float]]) -> Colu
 
 def _initial_centers(points: DataFrame, k: int) -> list[list[float]]:
     """Centroids of the given labels, ordered by label (at most k of them)."""
-    dim = len(points.select("features").first()["features"])
+    first = points.select("features").first()
+    if first is None:
+        return []
+    dim = len(first["features"])
     rows = (
         points.groupBy("cluster_id")
         .agg(*[F.avg(F.col("features")[j]).alias(f"x{j}") for j in range(dim)])

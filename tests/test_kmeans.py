@@ -57,3 +57,8 @@ def test_choose_k_marks_one_best(spark, sf0001):
     assert sum(r["best"] for r in out) == 1
     best = [r for r in out if r["best"]][0]
     assert best["exact_silhouette"] == max(r["exact_silhouette"] for r in out)
+
+
+def test_recluster_of_no_points_is_empty(spark):
+    pts = spark.createDataFrame([], "point_id long, features array<double>, cluster_id int")
+    assert KM.recluster(pts, 3).count() == 0
