@@ -47,10 +47,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hadoop_path).isDirectory()
+    """Whether ``path`` is a folder, asked of the file system Spark uses for it."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.getFileStatus(hadoop_path).isDirectory())
+    except Exception:
+        # Without access to the file system API, stream the path as a folder.
+        return True
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
