@@ -198,3 +198,18 @@ def test_four_points_with_sample_a_b(spark):
     est, within = _score_with_sample(spark, FOUR, [1, 2], 1)
     assert [est[i] for i in (1, 2, 3, 4)] == [-1.0, -1.0, 1.0, 1.0]
     assert within == {1: 1.0, 2: 1.0}
+
+
+def test_silhouette_laws(spark, sf001):
+    scored = plans.point_silhouettes(spark, sf001).collect()
+    assert all(-1.0 <= r["silhouette"] <= 1.0 for r in scored)
+    negative = {r["point_id"] for r in scored if r["silhouette"] < 0}
+    assert {r["point_id"] for r in plans.misassigned_points(spark, sf001).collect()} == negative
+    exact = plans.exact_silhouette(spark, sf001).first()["exact_silhouette"]
+    summary = plans.cluster_silhouette_summary(spark, sf001).collect()
+    weighted = sum(r["mean_silhouette"] * r["cluster_size"] for r in summary) / sum(r["cluster_size"] for r in summary)
+    assert weighted == pytest.approx(exact, abs=1e-12)
+    approx = plans.approx_silhouette(spark, sf001).first()["approx_silhouette"]
+    per_cluster = plans.approx_silhouette_per_cluster(spark, sf001).collect()
+    weighted = sum(r["approx_mean_silhouette"] * r["cluster_size"] for r in per_cluster) / sum(r["cluster_size"] for r in per_cluster)
+    assert weighted == pytest.approx(approx, abs=1e-12)
