@@ -7,9 +7,10 @@ grows as t grows. ``t`` may be a number or a column, so several sample sizes can
 pass by replicating points over a ``t`` grouping column.
 
 Every function takes ``by``: extra grouping columns that split the input into independent
-clusterings (one per file, per month, per t, ...). Cluster sizes reach the points through an
-equi-join on (by, cluster_id); that table has one row per cluster, so adaptive execution
-broadcasts it, while the points themselves are never shuffled.
+clusterings (one per file, per month, per t, ...). Cluster sizes reach the points without moving
+them: up to 64 sizes (checked with a bounded collect) are compiled into the sampling expression
+as constants; more go through an equi-join on (by, cluster_id) with a one-row-per-cluster table
+that adaptive execution broadcasts when small.
 """
 
 from __future__ import annotations

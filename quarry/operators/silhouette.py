@@ -25,8 +25,11 @@ Three variants share one scoring routine:
   and clusters with an empty sample are ignored.
 
 ``by`` names columns that split the input into independent clusterings (per file, per month, per
-t). Summaries are attached per group by an equi-join; with no grouping the single summary row is a
-scalar subquery, evaluated once and shipped to every task, its size bounded by k * dim.
+t). The summaries are computed first. When there are at most 40 of them over all groups (checked
+with a bounded collect), they are compiled into the scoring expression as constants, built as SQL
+text, and every point is scored by plain generated code. Otherwise they are attached per group
+by an equi-join, or, with no grouping, as one scalar-subquery row (k * dim numbers) evaluated
+once; those points are scored with array functions.
 """
 
 from __future__ import annotations
