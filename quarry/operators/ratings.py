@@ -207,3 +207,34 @@ def merge_latest(target: DataFrame, chunk: DataFrame) -> DataFrame:
     """Merge a chunk of rating records into a latest-rating table keyed by (user_id, product_id)."""
     cols = ["user_id", "product_id", "rating", "rated_at", "received_at"]
     return latest_ratings(target.select(*cols).unionByName(chunk.select(*cols)))
+
+
+def rating_drift(ratings: DataFrame, min_ratings: int = 10) -> DataFrame:
+    """(user_id, n_ratings, split_at, n_before, n_after, mean_before, mean_after, drift).
+
+    For each user with at least ``min_ratings`` counted ratings, ``split_at`` is the lower median
+    of the user's rated_at times (``percentile_approx`` with accuracy 10^6: exact below a million
+    ratings per user, and its sketch stays bounded above that); ratings at or before it form the
+    first half. ``drift`` is the mean of the later
+    ratings minus the mean of the earlier ones, null when every rating shares the median time.
+    Everything is a per-user aggregate combined map-side, so one heavy reviewer never lands in a
+    single task.
+    """
+    rows = counted_ratings(ratings)
+    splits = (
+        rows.groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("n_ratings"), F.percentile_approx("rated_at", 0.5, 1_000_000).alias("split_at"))
+        .filter(F.col("n_ratings") >= F.lit(min_ratings))
+    )
+    early = F.col("rated_at") <= F.col("split_at")
+    halves = (
+        rows.join(splits, "user_id")
+        .groupBy("user_id", "n_ratings", "split_at")
+        .agg(
+            F.count_if(early).alias("n_before"),
+            F.count_if(~early).alias("n_after"),
+            F.avg(F.when(early, F.col("rating"))).alias("mean_before"),
+            F.avg(F.when(~early, F.col("rating"))).alias("mean_after"),
+        )
+    )
+    return halves.withColumn("drift", F.col("mean_after") - F.col("mean_before"))

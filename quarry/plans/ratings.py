@@ -93,3 +93,11 @@ def upsert_latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
         R.merge_latest(current, chunk).write.parquet(path)
         current = spark.read.parquet(path)
     return current
+
+
+DRIFT_MIN_RATINGS = 10
+
+
+def reviewer_rating_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user with at least ten ratings: mean rating before and after their median rating time."""
+    return R.rating_drift(_ratings(spark, folder), DRIFT_MIN_RATINGS)

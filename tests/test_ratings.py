@@ -21,6 +21,7 @@ KEYED = {
     "top_reviewers": ["rank"],
     "daily_rating_counts": ["day"],
     "upsert_latest_ratings": ["user_id", "product_id"],
+    "reviewer_rating_drift": ["user_id"],
 }
 
 
