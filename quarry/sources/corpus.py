@@ -41,26 +41,24 @@ def export_text_files(docs: DataFrame, path: str) -> None:
     )
 
 
-def number_lines(lines: DataFrame, file_col: str = "source_file") -> DataFrame:
+def number_lines(lines: DataFrame, file_col: str = "source_file", block_col: str = "_block") -> DataFrame:
     """Add ``line_no`` (1-based position within its file) to lines read from text files.
 
-    A file read in several splits spreads over consecutive partitions in offset order, and its
-    rows are contiguous within a partition. Counting rows per (file, partition), a running sum
-    over that small table gives each partition's starting line, so no task ever holds a whole
-    file.
+    ``block_col`` holds the byte offset of the split each line was read from
+    (``_metadata.file_block_start``). A split's lines are read in order, so their position is the
+    line's rank within the split plus the number of lines in the same file's earlier splits. Those
+    counts come from a small table with one row per split, so no task ever holds a whole file.
     """
-    tagged = lines.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_row", F.monotonically_increasing_id()
-    )
-    pieces = tagged.groupBy(file_col, "_part").agg(
+    tagged = lines.withColumn("_row", F.monotonically_increasing_id())
+    pieces = tagged.groupBy(file_col, block_col).agg(
         F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
-    earlier = Window.partitionBy(file_col).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(file_col).orderBy(block_col).rowsBetween(Window.unboundedPreceding, -1)
     pieces = pieces.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     return (
-        tagged.join(pieces, [file_col, "_part"])
+        tagged.join(pieces, [file_col, block_col])
         .withColumn("line_no", (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("long"))
-        .drop("_part", "_row", "_first", "_n", "_before")
+        .drop("_row", "_first", "_n", "_before", block_col)
     )
 
 
@@ -70,6 +68,7 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema("value string, source_file string")
         .option("lineSep", LINE_SEPARATOR)
         .text(path)
+        .select("value", "source_file", F.col("_metadata.file_block_start").alias("_block"))
     )
     return number_lines(raw).select("source_file", "line_no", F.col("value").alias("text"))
 
@@ -92,7 +91,11 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     raw = (
         spark.read.option("lineSep", LINE_SEPARATOR)
         .text(path)
-        .select(F.col("_metadata.file_path").alias("source_file"), F.col("value"))
+        .select(
+            F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.col("value"),
+        )
     )
     return number_lines(raw).select(
         F.monotonically_increasing_id().alias("doc_id"),

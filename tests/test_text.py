@@ -141,3 +141,17 @@ def test_read_documents_numbers_lines(spark, scratch):
     got = sorted((os.path.basename(r["source_file"]), r["line_no"], r["text"]) for r in docs)
     assert got == [("a.txt", 1, "first line"), ("a.txt", 2, "second  line"), ("b.txt", 1, ""), ("b.txt", 2, "\tthird")]
     assert len({r["doc_id"] for r in docs}) == 4
+
+
+def test_line_numbers_across_many_splits(spark, scratch):
+    # A made-up file read in many small splits.
+    os.makedirs(os.path.join(scratch, "big"))
+    with open(os.path.join(scratch, "big", "a.txt"), "w") as f:
+        f.write("".join(f"line {i}\n" for i in range(1, 301)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        docs = C.read_documents(spark, os.path.join(scratch, "big")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r["line_no"], r["text"]) for r in docs) == [(i, f"line {i}") for i in range(1, 301)]
