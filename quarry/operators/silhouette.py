@@ -70,13 +70,25 @@ def cluster_moments(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             .alias("sse"),
         )
     )
-    return per_dim.groupBy(*by, "cluster_id").agg(
+    summary = per_dim.groupBy(*by, "cluster_id").agg(
         F.max("n").alias("n_points"),
+        F.min("n").alias("_n_min"),
         F.transform(
             F.array_sort(F.collect_list(F.struct("dim", "mean"))), lambda e: e["mean"]
         ).alias("centroid"),
         F.sum("sse").alias("sse"),
     )
+    # Every point of a cluster must have the same number of coordinates (and none null):
+    # otherwise some dimension has fewer values than the cluster has points.
+    return summary.select(
+        *by,
+        "cluster_id",
+        F.when(
+            F.col("_n_min") == F.col("n_points"), F.col("n_points")
+        ).otherwise(F.raise_error(F.lit("points of one cluster differ in dimension or hold nulls"))).alias("n_points"),
+        "centroid",
+        "sse",
+    )
 
 
 def _pack(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -164,13 +176,19 @@ def _in_group(row, by: Sequence[str]) -> str:
 
 
 def _inline_distance(row, divisor: float, features: str = "features") -> str:
-    """SQL for (m * |p - centroid|^2 + sse) / divisor with the summary's numbers as constants."""
+    """SQL for (m * |p - centroid|^2 + sse) / divisor with the summary's numbers as constants.
+
+    A point whose dimension differs from the centroid's fails the job rather than being scored
+    on part of its coordinates.
+    """
+    dim = len(row["centroid"])
+    check = f"CASE WHEN size({features}) <> {dim} THEN raise_error('point and cluster differ in dimension') END"
     terms = " + ".join(
         f"({features}[{i}] - {_sql_literal(float(c))}) * ({features}[{i}] - {_sql_literal(float(c))})"
         for i, c in enumerate(row["centroid"])
     )
     m, sse = _sql_literal(float(row["m"])), _sql_literal(float(row["sse"]))
-    return f"(({m} * (0.0D + {terms}) + {sse}) / {_sql_literal(float(divisor))})"
+    return f"coalesce({check}, (({m} * (0.0D + {terms}) + {sse}) / {_sql_literal(float(divisor))}))"
 
 
 def _score_inline(df: DataFrame, entries, prefix: str = "", keep_nearest: bool = False) -> DataFrame:
@@ -212,13 +230,22 @@ def _score_inline(df: DataFrame, entries, prefix: str = "", keep_nearest: bool =
     return step.select(*keep, a_col.alias(a), b_col.alias(b), *extra, s_col.alias(s))
 
 
+def _same_dimension(features: Column, centroid: Column, value: Column) -> Column:
+    """``value``, or a job failure when a point and a centroid differ in dimension."""
+    return F.when(F.size(features) == F.size(centroid), value).otherwise(
+        F.raise_error(F.lit("point and cluster differ in dimension"))
+    )
+
+
 def _exact_dists(features: Column, clusters: Column) -> Column:
     """D_j for every cluster of ``clusters`` (struct of cluster_id, m, centroid, sse), divisor m."""
     return F.transform(
         F.filter(clusters, lambda c: c["m"] > 0),
         lambda c: F.struct(
             c["cluster_id"].alias("cid"),
-            ((c["m"] * squared_distance(features, c["centroid"]) + c["sse"]) / c["m"]).alias("d"),
+            _same_dimension(
+                features, c["centroid"], (c["m"] * squared_distance(features, c["centroid"]) + c["sse"]) / c["m"]
+            ).alias("d"),
         ),
     )
 
@@ -231,8 +258,12 @@ def _estimated_dists(features: Column, clusters: Column, t: Column) -> Column:
             c["cluster_id"].alias("cid"),
             F.when(c["m"] == 0, F.lit(0.0))
             .otherwise(
-                (c["m"] * squared_distance(features, c["centroid"]) + c["sse"])
-                / F.least(t.cast("double"), c["n"].cast("double"))
+                _same_dimension(
+                    features,
+                    c["centroid"],
+                    (c["m"] * squared_distance(features, c["centroid"]) + c["sse"])
+                    / F.least(t.cast("double"), c["n"].cast("double")),
+                )
             )
             .alias("d"),
         ),

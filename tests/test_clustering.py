@@ -213,3 +213,21 @@ def test_silhouette_laws(spark, sf001):
     per_cluster = plans.approx_silhouette_per_cluster(spark, sf001).collect()
     weighted = sum(r["approx_mean_silhouette"] * r["cluster_size"] for r in per_cluster) / sum(r["cluster_size"] for r in per_cluster)
     assert weighted == pytest.approx(approx, abs=1e-12)
+
+
+def test_unequal_dimensions_fail(spark, monkeypatch):
+    mixed = spark.createDataFrame(
+        [(1, [0.0, 0.0], 0), (2, [1.0, 0.0, 5.0], 0), (3, [9.0, 0.0], 1)],
+        "point_id long, features array<double>, cluster_id int",
+    )
+    with pytest.raises(Exception):
+        SI.exact_silhouette(mixed).collect()
+    across = spark.createDataFrame(
+        [(1, [0.0, 0.0], 0), (2, [1.0, 0.0], 0), (3, [9.0, 0.0, 1.0], 1)],
+        "point_id long, features array<double>, cluster_id int",
+    )
+    with pytest.raises(Exception):
+        SI.exact_silhouette(across).collect()
+    monkeypatch.setattr(SI, "MAX_INLINE_SUMMARIES", 0)
+    with pytest.raises(Exception):
+        SI.exact_silhouette(across).collect()
