@@ -176,22 +176,27 @@ def _in_group(row, by: Sequence[str]) -> str:
 
 
 def _inline_distance(row, divisor: float, features: str = "features") -> str:
-    """SQL for (m * |p - centroid|^2 + sse) / divisor with the summary's numbers as constants.
-
-    A point whose dimension differs from the centroid's fails the job rather than being scored
-    on part of its coordinates.
-    """
-    dim = len(row["centroid"])
-    check = f"CASE WHEN size({features}) <> {dim} THEN raise_error('point and cluster differ in dimension') END"
+    """SQL for (m * |p - centroid|^2 + sse) / divisor with the summary's numbers as constants."""
     terms = " + ".join(
         f"({features}[{i}] - {_sql_literal(float(c))}) * ({features}[{i}] - {_sql_literal(float(c))})"
         for i, c in enumerate(row["centroid"])
     )
     m, sse = _sql_literal(float(row["m"])), _sql_literal(float(row["sse"]))
-    return f"coalesce({check}, (({m} * (0.0D + {terms}) + {sse}) / {_sql_literal(float(divisor))}))"
+    return f"(({m} * (0.0D + {terms}) + {sse}) / {_sql_literal(float(divisor))})"
+
+
+def _dimension_check(rows, by: Sequence[str], features: str = "features") -> str:
+    """SQL that fails the job for a point whose dimension differs from its group's centroids."""
+    cases = sorted({(_in_group(r, by), len(r["centroid"])) for r in rows if r["centroid"] is not None})
+    if not cases:
+        return "NULL"
+    bad = " OR ".join(f"(({g}) AND size({features}) <> {dim})" for g, dim in cases)
+    return f"CASE WHEN {bad} THEN raise_error('point and cluster differ in dimension') END"
 
 
-def _score_inline(df: DataFrame, entries, prefix: str = "", keep_nearest: bool = False) -> DataFrame:
+def _score_inline(
+    df: DataFrame, entries, prefix: str = "", keep_nearest: bool = False, check: str | None = None
+) -> DataFrame:
     """Like :func:`_score`, from (group condition, cluster id, distance) SQL triples.
 
     The result is plain arithmetic, compiled into the stage's generated code: a is the distance
@@ -217,7 +222,9 @@ def _score_inline(df: DataFrame, entries, prefix: str = "", keep_nearest: bool =
             f"THEN named_struct('d', {name}, 'cid', CAST({cid} AS INT)) END"
             for (_, cid, _), name in zip(entries, names)
         )
-        a_col = F.expr(f"coalesce({mine})" if len(entries) > 1 else mine)
+        # The dimension check is folded into a, which every caller keeps, so it is never pruned.
+        guard = f"{check}, " if check else ""
+        a_col = F.expr(f"coalesce({guard}{mine})" if (len(entries) > 1 or check) else mine)
         near = F.expr(f"least({others})" if len(entries) > 1 else others)
     b_col = near["d"]
     top = F.greatest(a_col, b_col)
@@ -294,13 +301,22 @@ def _explode_dists(scored: DataFrame, value: str, keep: Sequence[str] = ()) -> D
     )
 
 
-def _explode_inline(df: DataFrame, entries, value: str, keep: Sequence[str]) -> DataFrame:
+def _explode_inline(df: DataFrame, entries, value: str, keep: Sequence[str], check: str | None = None) -> DataFrame:
     """One row per point and summary of its group, from (group, cluster id, distance) SQL triples."""
+    if not entries:
+        return df.select(
+            "point_id",
+            "cluster_id",
+            *keep,
+            F.lit(None).cast("int").alias("other_cluster_id"),
+            F.lit(None).cast("double").alias(value),
+        ).filter(F.lit(False))
     items = ", ".join(
         f"CASE WHEN {g} THEN named_struct('other_cluster_id', CAST({cid} AS INT), '{value}', {d}) END"
         for g, cid, d in entries
     )
-    pairs = F.expr(f"filter(array({items}), x -> x IS NOT NULL)")
+    listed = f"filter(array({items}), x -> x IS NOT NULL)"
+    pairs = F.expr(f"coalesce({check}, {listed})" if check else listed)
     return df.select("point_id", "cluster_id", *keep, F.explode(pairs).alias("e")).select(
         "point_id", "cluster_id", *keep, "e.other_cluster_id", f"e.{value}"
     )
@@ -312,7 +328,7 @@ def cluster_distances(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     rows = _bounded_rows(summaries)
     if rows is not None:
         entries = [(_in_group(r, by), r["cluster_id"], _inline_distance(r, r["m"])) for r in rows]
-        return _explode_inline(points, entries, "mean_sqdist", by)
+        return _explode_inline(points, entries, "mean_sqdist", by, _dimension_check(rows, by))
     return _explode_dists(exact_cluster_distances(points, by), "mean_sqdist", by)
 
 
@@ -326,7 +342,7 @@ def point_silhouettes(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     rows = _bounded_rows(summaries)
     if rows is not None:
         entries = [(_in_group(r, by), r["cluster_id"], _inline_distance(r, r["m"])) for r in rows]
-        return _score_inline(points, entries, keep_nearest=True)
+        return _score_inline(points, entries, keep_nearest=True, check=_dimension_check(rows, by))
     scored = _attach(points, _pack(summaries, by), by)
     dists = _exact_dists(F.col("features"), F.col("clusters"))
     return _score(scored, dists, keep_nearest=True).drop("clusters")
@@ -381,7 +397,7 @@ def sampled_silhouettes(
             for r in rows
         ]
         within = [(_in_group(r, by), r["cluster_id"], _inline_distance(r, r["m"])) for r in rows if r["m"] > 0]
-        scored = _score_inline(flagged, estimated, "est_")
+        scored = _score_inline(flagged, estimated, "est_", check=_dimension_check(rows, by))
         scored = _score_inline(scored, within, "sample_")
     else:
         scored = _attach(flagged, _pack(summaries, by), by)
@@ -418,7 +434,7 @@ def estimated_cluster_distances(
             (_in_group(r, by), r["cluster_id"], "0.0D" if r["m"] == 0 else _inline_distance(r, r["_divisor"]))
             for r in rows
         ]
-        return _explode_inline(flagged, entries, "est_sqdist", by)
+        return _explode_inline(flagged, entries, "est_sqdist", by, _dimension_check(rows, by))
     scored = _attach(flagged, _pack(summaries, by), by).withColumn(
         "dists", _estimated_dists(F.col("features"), F.col("clusters"), _t_col(t))
     )
@@ -525,7 +541,8 @@ def silhouette_reports(points: DataFrame, ts: Sequence[int], seed: int = DEFAULT
                 row = {"m": m["n_points"], "centroid": m["centroid"], "sse": m["sse"]}
                 estimated.append(("TRUE", cid, _inline_distance(row, min(t, r["n"]))))
                 within.append(("TRUE", cid, _inline_distance(row, row["m"])))
-            scored = _score_inline(flagged, estimated, "est_")
+            check = _dimension_check([moments[(t, r["cluster_id"])] for r in sizes if (t, r["cluster_id"]) in moments], [])
+            scored = _score_inline(flagged, estimated, "est_", check=check)
             scored = _score_inline(scored, within, "sample_")
             parts.append(
                 scored.agg(

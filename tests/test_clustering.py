@@ -231,3 +231,19 @@ def test_unequal_dimensions_fail(spark, monkeypatch):
     monkeypatch.setattr(SI, "MAX_INLINE_SUMMARIES", 0)
     with pytest.raises(Exception):
         SI.exact_silhouette(across).collect()
+
+
+def test_distances_fail_on_unequal_dimensions(spark):
+    across = spark.createDataFrame(
+        [(1, [0.0, 0.0], 0), (2, [1.0, 0.0], 0), (3, [9.0, 0.0, 1.0], 1)],
+        "point_id long, features array<double>, cluster_id int",
+    )
+    with pytest.raises(Exception):
+        SI.cluster_distances(across).collect()
+
+
+def test_empty_distances(spark):
+    pts = spark.createDataFrame([], "point_id long, features array<double>, cluster_id int")
+    assert SI.cluster_distances(pts).count() == 0
+    assert SI.estimated_cluster_distances(pts, 5, 42).count() == 0
+    assert SI.point_silhouettes(pts).count() == 0
