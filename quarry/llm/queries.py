@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe
+from quarry.llm import bpe, line_rules
 
 
 def tokenizer_path(name: str) -> str:
@@ -33,3 +33,10 @@ def word_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def line_quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by its lines and by how much repeated text it holds."""
+    return line_rules.judge_documents(documents(spark, folder).select("doc_id", "text")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )
