@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, line_rules
+from quarry.llm import bpe, line_rules, mixing
 
 
 def tokenizer_path(name: str) -> str:
@@ -40,3 +40,9 @@ def line_quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return line_rules.judge_documents(documents(spark, folder).select("doc_id", "text")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of 1.5 times the corpus takes, by source weight."""
+    queue = mixing.queue_documents(documents(spark, folder))
+    return queue.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
