@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, line_rules, mixing
+from quarry.llm import bpe, licenses, line_rules, mixing
 
 
 def tokenizer_path(name: str) -> str:
@@ -46,3 +46,28 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of 1.5 times the corpus takes, by source weight."""
     queue = mixing.queue_documents(documents(spark, folder))
     return queue.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and templates in every document.
+
+    score is 1 where a licence template is accepted, 0.5 where there are only phrases, else 0.
+    """
+    scanned = licenses.scan_licenses(documents(spark, folder).select("doc_id", "text")).drop("text")
+    found = F.col("licenses.matches")
+    phrases = F.filter(found, lambda m: ~m["template"])
+    starts = F.transform(phrases, lambda m: m["start"])
+
+    def labels(matches):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    return scanned.select(
+        "doc_id",
+        F.col("licenses.n_words").alias("n_words"),
+        F.size(phrases).cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(found).alias("labels"),
+        F.when(F.exists(found, lambda m: m["template"]), 1.0).when(F.size(found) > 0, 0.5).otherwise(0.0).alias("score"),
+    )
