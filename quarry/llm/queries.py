@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, licenses, line_rules, mixing
+from quarry.llm import bpe, licenses, line_rules, mixing, quality_rules_model
 
 
 def tokenizer_path(name: str) -> str:
@@ -71,3 +71,14 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
         labels(found).alias("labels"),
         F.when(F.exists(found, lambda m: m["template"]), 1.0).when(F.size(found) > 0, 0.5).otherwise(0.0).alias("score"),
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document; a third of the documents, by a hash of their id, is never learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = documents(spark, folder).select("doc_id", "text")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out).select("doc_id", "quality")
+    sample = labels.orderBy(F.xxhash64("doc_id")).limit(quality_rules_model.MAX_TRAINING_ROWS)
+    model = quality_rules_model.fit_rules(docs.join(F.broadcast(sample), "doc_id"))
+    scored = quality_rules_model.score_documents(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
