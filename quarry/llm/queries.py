@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, licenses, line_rules, mixing, quality_rules_model
+from quarry.llm import bpe, language_model, licenses, line_rules, mixing, quality_rules_model
 
 
 def tokenizer_path(name: str) -> str:
@@ -82,3 +82,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_rules_model.fit_rules(docs.join(F.broadcast(sample), "doc_id"))
     scored = quality_rules_model.score_documents(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a language model learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    docs = documents(spark, folder).select("doc_id", held_out.alias("held_out"), "text")
+    model = language_model.LanguageModel(docs.where(~F.col("held_out")))
+    return language_model.score_texts(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
