@@ -28,15 +28,13 @@ from quarry.llm.batches import raw_values, slices
 from quarry.llm.words import WordHasher
 from quarry.session import run_folder
 
-ORDER = 5
+ORDER = 6
 MIN_SHARE = 4e-6
 DISCOUNT = 0.75
 END = 0xFF  # never occurs in UTF-8; ends a text and fills the context before it
 
 #: Words with at least this share of all tokens are looked up in tasks; there are at most 1 / share.
 FREQUENT_SHARE = 2e-6
-#: Arcs that an automaton may remember beyond its own, to follow a failure path only once.
-MEMO_ARCS = 400_000
 PART_BYTES = 1 << 20
 
 
@@ -99,77 +97,99 @@ def _count_corpus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 ["kind", "key", "n"])
 
 
-class State(dict):
-    """A context: byte -> (log10 probability, next state), with its failure arc."""
-
-    __slots__ = ("fallback", "weight", "memo")
-
-    def __missing__(self, byte: int):
-        known = self.fallback[byte]
-        arc = (self.weight + known[0], known[1])
-        if self.memo[0] > 0:
-            self.memo[0] -= 1
-            self[byte] = arc
-        return arc
-
-
 class BackoffAutomaton:
-    """Built from rows (order, gram, n, total): how often a gram occurs, and its context."""
-
-    def __init__(self, grams: list[tuple[int, int, int, int]]):
-        memo = [MEMO_ARCS]
+    """States, arcs and failure arcs, from rows (order, gram, n, total).
 
-        def state(fallback, weight) -> State:
-            new = State()
-            new.fallback, new.weight, new.memo = fallback, weight, memo
-            return new
+    ``n`` is how often a gram occurs, ``total`` how often its context does. States are numbered by
+    context length; state 0 is the empty context, which has an arc for every byte. Each other state
+    has its failure arc, ``fallback`` with log weight ``penalty``. Arcs are sorted by state.
+    """
 
-        by_context: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
+    def __init__(self, grams: list[tuple[int, int, int, int]]):
+        by_context: dict[tuple[int, int], dict[int, float]] = {}
         for order, gram, n, total in grams:
-            by_context.setdefault((order - 1, gram >> 8), []).append((gram & 255, n, total))
-        chance: dict[tuple[int, int], dict[int, float]] = {}
-        weights: dict[tuple[int, int], float] = {(0, 0): 1.0}
-        self.states = {(0, 0): state(None, 0.0)}
-
-        def shorter(length: int, context: int) -> tuple[int, int]:
-            while (length, context) not in self.states:
+            by_context.setdefault((order - 1, gram >> 8), {})[gram & 255] = (n - DISCOUNT) / total
+        root = by_context.pop((0, 0), {})
+        spread = (1 - sum(root.values())) / 256
+        chance = [{b: root.get(b, 0.0) + spread for b in range(256)}]
+        number, self.lengths = {(0, 0): 0}, [0]
+        fallback, weight = [0], [1.0]
+
+        def longest(length: int, context: int) -> int:
+            """The state of the longest known end of a context."""
+            while (length, context) not in number:
                 length -= 1
                 context &= (1 << (8 * length)) - 1
-            return length, context
-
-        def probability(at: tuple[int, int], byte: int) -> float:
-            scale = 1.0
-            while byte not in chance[at]:
-                scale *= weights[at]
-                at = shorter(at[0] - 1, at[1] & ((1 << (8 * (at[0] - 1))) - 1))
-            return scale * chance[at][byte]
-
-        unigrams = {b: (n - DISCOUNT) / total for b, n, total in by_context.get((0, 0), [])}
-        chance[0, 0] = {b: unigrams.get(b, 0.0) + (1 - sum(unigrams.values())) / 256 for b in range(256)}
-        for at in sorted(by_context):
-            length, context = at
-            if not length:
-                continue
-            lower = shorter(length - 1, context & ((1 << (8 * (length - 1))) - 1))
-            own = {b: (n - DISCOUNT) / total for b, n, total in by_context[at]}
-            weights[at] = max(1 - sum(own.values()), 1e-9)
-            chance[at] = {b: p + weights[at] * probability(lower, b) for b, p in own.items()}
-            self.states[at] = state(self.states[lower], math.log10(weights[at]))
-        longest = ORDER - 1
-        for (length, context), own in self.states.items():
-            for byte, p in chance[length, context].items():
-                reach = min(length + 1, longest)
-                after = ((context << 8) | byte) & ((1 << (8 * reach)) - 1)
-                own[byte] = (math.log10(p), self.states[shorter(reach, after)])
-        self.start = self.states[shorter(longest, (1 << (8 * longest)) - 1)]
-
-    def score(self, text: bytes) -> float:
-        """log10 probability of the text and its end."""
-        state, total = self.start, 0.0
-        for byte in text:
-            p, state = state[byte]
-            total += p
-        return total + state[END][0]
+            return number[length, context]
+
+        for length, context in sorted(by_context):
+            own = by_context[length, context]
+            lower = longest(length - 1, context & ((1 << (8 * (length - 1))) - 1))
+            left = max(1 - sum(own.values()), 1e-9)
+            for byte, p in own.items():
+                at, scale = lower, left
+                while byte not in chance[at]:
+                    scale *= weight[at]
+                    at = fallback[at]
+                own[byte] = p + scale * chance[at][byte]
+            number[length, context] = len(chance)
+            chance.append(own)
+            fallback.append(lower)
+            weight.append(left)
+            self.lengths.append(length)
+        arcs = []
+        for (length, context), at in number.items():
+            reach = min(length + 1, ORDER - 1)
+            cut = (1 << (8 * reach)) - 1
+            arcs += [(at, b, math.log10(p), longest(reach, ((context << 8) | b) & cut)) for b, p in chance[at].items()]
+        states, data, logs, targets = zip(*arcs)
+        self.arc_state, self.arc_byte = np.array(states, np.int32), np.array(data, np.uint8)
+        self.arc_log, self.arc_target = np.array(logs, np.float32), np.array(targets, np.int32)
+        self.fallback, self.penalty = np.array(fallback, np.int32), np.log10(weight).astype(np.float32)
+
+
+class Traversal:
+    """Runs an automaton over texts, with every failure path followed once beforehand.
+
+    A state only depends on the last ``ORDER - 1`` bytes. Long texts are therefore read in lanes side
+    by side, each of which first picks up its state from the bytes before it.
+    """
+
+    LANE = 512
+
+    def __init__(self, automaton: BackoffAutomaton):
+        a, size = automaton, len(automaton.fallback)
+        self.log, self.target = np.empty((size, 256), np.float32), np.empty((size, 256), np.int32)
+        levels = np.searchsorted(a.lengths, np.arange(ORDER + 1))
+        for i, j in zip(levels, levels[1:]):
+            if i:
+                self.log[i:j] = self.log[a.fallback[i:j]] + a.penalty[i:j, None]
+                self.target[i:j] = self.target[a.fallback[i:j]]
+            own = slice(*np.searchsorted(a.arc_state, [i, j]))
+            self.log[a.arc_state[own], a.arc_byte[own]] = a.arc_log[own]
+            self.target[a.arc_state[own], a.arc_byte[own]] = a.arc_target[own]
+        self.log, self.target = self.log.ravel(), self.target.ravel()
+
+    def score(self, texts: list[bytes]) -> np.ndarray:
+        """log10 probability of each text and its end."""
+        fill, before = bytes([END]), ORDER - 1
+        data = np.frombuffer(b"".join(fill * before + t + fill for t in texts), np.uint8)
+        events = np.array([len(t) + 1 for t in texts])
+        lanes = -(-events // self.LANE)
+        text = np.repeat(np.arange(len(texts)), lanes)
+        turn = np.arange(len(text)) - np.repeat(np.cumsum(lanes) - lanes, lanes)
+        start = np.repeat(np.cumsum(events + before) - events - before, lanes) + turn * self.LANE
+        length = np.minimum(events[text] - turn * self.LANE, self.LANE) + before
+        order = np.argsort(-length, kind="stable")
+        text, start, length = text[order], start[order], length[order]
+        active = np.searchsorted(-length, -np.arange(length[0]), side="left") if len(length) else []
+        state, total = np.zeros(len(text), np.int64), np.zeros(len(text))
+        for step, n in enumerate(active):
+            arc = (state[:n] << 8) | data[start[:n] + step]
+            if step >= before:
+                total[:n] += self.log[arc]
+            state[:n] = self.target[arc]
+        return np.bincount(text, total, len(texts))
 
 
 class LanguageModel:
@@ -210,10 +230,10 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> Da
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "language-scores")
     frequent = model.words.where(F.col("n") >= max(2, FREQUENT_SHARE * model.tokens)).toPandas().sort_values("key")
-    keys, counts, grams = frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64), model.grams
+    keys, counts, automaton = frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64), BackoffAutomaton(model.grams)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, hasher = BackoffAutomaton(grams), WordHasher()
+        traversal, hasher = Traversal(automaton), WordHasher()
         logs = np.append(np.log10(counts + 1.0), 0.0)
         for batch in batches:
             for part in slices(batch, "text", PART_BYTES):
@@ -230,7 +250,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> Da
                 offsets = np.concatenate([[0], ends - seen[ends]]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
                     part.column("row"), pa.array(ends - starts), pa.array(seen[ends] - seen[starts]),
-                    pa.array(gained[ends] - gained[starts]), pa.array([automaton.score(t) for t in texts]),
+                    pa.array(gained[ends] - gained[starts]), pa.array(traversal.score(texts)),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(rare)),
                 ], ["row", "words", "known", "gained", "score", "rare"])
 
