@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, language_model, licenses, line_rules, mixing, quality_rules_model
+from quarry.llm import bpe, language_model, licenses, line_rules, mixing, quality_rules_model, token_files
+from quarry.session import run_folder
 
 
 def tokenizer_path(name: str) -> str:
@@ -91,3 +92,15 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = language_model.LanguageModel(docs.where(~F.col("held_out")))
     return language_model.score_texts(docs, model).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+#: Ends each document in token files.
+END_OF_DOCUMENT = 2
+
+
+def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as Huffman-coded token files, and list what the files hold."""
+    files = run_folder(spark, "token-files")
+    token_files.write_token_files(documents(spark, folder), files, tokenizer_path("byte_bpe_50k.json"), END_OF_DOCUMENT)
+    return token_files.read_token_files(spark, files).select(
+        "doc_id", "start", bpe.token_count(F.col("token_ids")).alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32"))
