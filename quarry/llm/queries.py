@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, language_model, licenses, line_rules, mixing, quality_rules_model, token_files
+from quarry.llm import bpe, language_model, licenses, line_rules, mixing, near_duplicates, quality_rules_model, token_files
 from quarry.session import run_folder
 
 
@@ -104,3 +104,8 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(documents(spark, folder), files, tokenizer_path("byte_bpe_50k.json"), END_OF_DOCUMENT)
     return token_files.read_token_files(spark, files).select(
         "doc_id", "start", bpe.token_count(F.col("token_ids")).alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates of every document, and how many documents it is linked to."""
+    return near_duplicates.find_near_duplicates(documents(spark, folder))
