@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, language_model, licenses, line_rules, mixing, near_duplicates, quality_rules_model, token_files
+from quarry.llm import bpe, language_model, licenses, line_dedup, line_rules, mixing, near_duplicates, quality_rules_model, token_files
 from quarry.session import run_folder
 
 
@@ -109,3 +109,12 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates of every document, and how many documents it is linked to."""
     return near_duplicates.find_near_duplicates(documents(spark, folder))
+
+
+def repeated_line_removals(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the lines that repeat an earlier line of the corpus, exactly or nearly."""
+    docs = documents(spark, folder)
+    removals = line_dedup.line_removals(docs)
+    return docs.select("doc_id").join(removals, "doc_id", "left").select(
+        "doc_id", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
+        F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
