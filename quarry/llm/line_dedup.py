@@ -5,8 +5,9 @@ an earlier one matches it, earlier meaning a smaller document key or the same do
 This is an exact set-similarity join in Spark's own functions:
 
 * Equal lines are found by digest; only the first of them goes on.
-* Each line's words are ordered by rarity: long words first, which are rare in any language, and the
-  words found frequent by counting last. Matching lines must share a word among the first fifth or so.
+* Each line's words are ordered by rarity. All words of the corpus are counted in ``COUNTERS`` hashed
+  counters, a table of fixed size; within one level of frequency, longer words come first. Matching
+  lines must share a word among the first fifth or so. The order only affects speed, never the result.
 * Lines meet at those words only if their lengths, and the places of the shared word, still allow 0.8.
 * Lines are first compared with the earliest line at each word, which settles large groups of near
   copies in one comparison each; only what is left is compared with all earlier lines it meets.
@@ -22,14 +23,28 @@ from pyspark.sql import functions as F
 from quarry.llm.line_rules import SPACES, words_of
 from quarry.session import run_folder
 
-#: Words with at least this share of all words of distinct lines count as frequent: 1 / share at most.
-FREQUENT_SHARE = 1 / 4000
+COUNTERS = 1 << 16
 
 
-def line_words(line: Column) -> Column:
-    """The line's distinct words as numbers that sort by falling length, then by hash."""
-    return F.array_sort(F.array_distinct(F.transform(words_of(line), lambda w: (
-        F.shiftleft(255 - F.least(F.length(w), F.lit(255)).cast("bigint"), 32) + F.hash(w).cast("bigint") + 2**31))))
+def word_levels(text: DataFrame) -> Column:
+    """A byte for each counter: how frequent its words are, on a logarithmic scale of printable characters."""
+    counter = F.pmod(F.hash("word"), F.lit(COUNTERS))
+    counts = text.select(F.explode(words_of(F.col("text"))).alias("word")).groupBy(counter.alias("counter")).count().collect()
+    levels = bytearray(b"!" * COUNTERS)
+    for row in counts:
+        levels[row.counter] = 33 + min(92, 2 * row["count"].bit_length())
+    return F.lit(bytes(levels))
+
+
+def line_words(line: Column, levels: Column) -> Column:
+    """The line's distinct words as numbers that sort by frequency level, falling length, and hash."""
+    def number(word: Column) -> Column:
+        value = F.hash(word)
+        level = F.ascii(F.substring(levels, F.pmod(value, F.lit(COUNTERS)) + 1, F.lit(1)).cast("string"))
+        rank = level * 256 + 255 - F.least(F.length(word), F.lit(255))
+        return F.shiftleft(rank.cast("bigint"), 32) + value.cast("bigint") + 2**31
+
+    return F.sort_array(F.array_distinct(F.transform(words_of(line), number)))
 
 
 def least_shared(a: Column, b: Column) -> Column:
@@ -62,16 +77,11 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     chosen = firsts.groupBy("at.id").agg(F.collect_list("at.line_no").alias("numbers"))
     split = rows.join(chosen.withColumnRenamed("id", "of"), F.col("id").eqNullSafe(F.col("of")))
     words = save(split.select("id", F.explode("numbers").alias("line_no"), F.split("text", "\n").alias("parts")).select(
-        F.struct("id", "line_no").alias("at"), line_words(F.get("parts", F.col("line_no"))).alias("words")
+        F.struct("id", "line_no").alias("at"), line_words(F.get("parts", F.col("line_no")), word_levels(rows)).alias("words")
     ).withColumn("line", F.monotonically_increasing_id()), "words")
 
-    counts = words.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    total = words.agg(F.coalesce(F.sum(F.size("words")), F.lit(0))).first()[0]
-    frequent = [r.word for r in counts.where(F.col("n") > max(1, FREQUENT_SHARE * total)).orderBy("n", "word").select("word").collect()]
-    common = F.array(*map(F.lit, frequent)).cast("array<bigint>")
-    ordered = F.concat(F.array_except("words", common), F.array_intersect(common, F.col("words")))
     size = F.size("words")
-    prefix = F.slice(ordered, F.lit(1), size - F.ceil(size * 0.8 - 1e-6).cast("int") + 1)
+    prefix = F.slice("words", F.lit(1), size - F.ceil(size * 0.8 - 1e-6).cast("int") + 1)
     met = save(words.select("line", "at", size.alias("size"), F.posexplode(prefix).alias("place", "word")), "met")
 
     def may_match(a: str, b: str) -> Column:

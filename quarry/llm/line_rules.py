@@ -59,8 +59,8 @@ def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
         )
 
     def covered(hashes: Column) -> Column:
-        ordered = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        places = with_value(ordered, lambda o: F.array_sort(F.transform(
+        ordered = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        places = with_value(ordered, lambda o: F.sort_array(F.transform(
             F.filter(o, lambda x, k: (F.get(o, k - 1)["h"] == x["h"]) | F.coalesce(F.get(o, k + 1)["h"] == x["h"], F.lit(False))),
             lambda x: x["i"],
         )))
