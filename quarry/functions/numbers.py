@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare fraction),
 # optional exponent. No hex, no NaN or Infinity words, no type suffixes.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # White space and control characters: every code point from U+0000 to U+0020.
 BLANK_CHARACTERS = "".join(chr(c) for c in range(0x21))

@@ -176,7 +176,7 @@ def approx_distinct_reviewers(ratings: DataFrame, lg_k: int = 14) -> DataFrame:
     return (
         ratings.filter(F.col("user_id").isNotNull())
         .groupBy("product_id")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("approx_users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "user_id"), lg_k)).alias("approx_users"))
         .withColumn("approx_users", F.greatest(F.col("approx_users"), F.lit(1)).cast("long"))
     )
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import uniform_variate
+from quarry.operators.groups import join_groups
 
 DEFAULT_SEED = 42
 
@@ -38,11 +39,6 @@ def cluster_sizes(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return points.groupBy(*by, "cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
 
 
-# Up to this many cluster sizes (over all groups) are compiled into the sampling expression as
-# constants; beyond it the sizes are joined to the points.
-MAX_INLINE_SIZES = 64
-
-
 def flag_sample(
     points: DataFrame, t: int | Column, seed: int = DEFAULT_SEED, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -50,20 +46,7 @@ def flag_sample(
     sizes = cluster_sizes(points, by)
     u = uniform_variate(F.col("point_id"), seed)
     threshold = _t_col(t).cast("double") / F.col("cluster_size").cast("double")
-    rows = None
-    if not isinstance(t, Column) or "t" in by:
-        rows = sizes.limit(MAX_INLINE_SIZES + 1).collect()
-        rows = rows if len(rows) <= MAX_INLINE_SIZES else None
-    if rows is None:
-        return points.join(sizes, [*by, "cluster_id"]).withColumn("sampled", u < threshold)
-    from quarry.operators.silhouette import _in_group, _sql_literal
-
-    cases = " ".join(
-        f"WHEN cluster_id = {_sql_literal(r['cluster_id'])} AND {_in_group(r, by)} THEN {r['cluster_size']}L"
-        for r in rows
-    )
-    size_of = F.expr(f"CASE {cases} END") if rows else F.lit(None).cast("long")
-    return points.withColumn("cluster_size", size_of).withColumn("sampled", u < threshold)
+    return join_groups(points, sizes, [*by, "cluster_id"]).withColumn("sampled", u < threshold)
 
 
 def stratified_sample(

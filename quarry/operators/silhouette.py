@@ -25,21 +25,20 @@ Three variants share one scoring routine:
   and clusters with an empty sample are ignored.
 
 ``by`` names columns that split the input into independent clusterings (per file, per month, per
-t). The summaries are computed first. When there are at most 40 of them over all groups (checked
-with a bounded collect), they are compiled into the scoring expression as constants, built as SQL
-text, and every point is scored by plain generated code. Otherwise they are attached per group
-by an equi-join, or, with no grouping, as one scalar-subquery row (k * dim numbers) evaluated
-once; those points are scored with array functions.
+t). The summaries are carried to the points as data: per group by a null-safe join that leaves the
+points in place when the summaries are few, or, with no grouping, as one scalar-subquery row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.vectors import squared_distance
+from quarry.operators.groups import join_groups
 from quarry.operators.sampling import DEFAULT_SEED, _t_col, flag_sample
 
 
@@ -99,7 +98,7 @@ def _pack(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _attach(points: DataFrame, packed: DataFrame, by: Sequence[str]) -> DataFrame:
     if by:
-        return points.join(packed, list(by))
+        return join_groups(points, packed, by)
     return points.withColumn("clusters", packed.select("clusters").scalar())
 
 
@@ -136,107 +135,6 @@ def _score(df: DataFrame, dists: Column, prefix: str = "", keep_nearest: bool =
     return step.drop(tmp, near)
 
 
-# Up to this many cluster summaries (over all groups) are compiled into the scoring expression
-# as constants; beyond it they are attached to the points as data. The bound keeps the generated
-# code of a stage within the JVM's method size limit.
-MAX_INLINE_SUMMARIES = 40
-
-
-def _bounded_rows(df: DataFrame, limit: int = MAX_INLINE_SUMMARIES):
-    """The rows of ``df`` when there are at most ``limit`` of them, else None."""
-    rows = df.limit(limit + 1).collect()
-    return rows if len(rows) <= limit else None
-
-
-def _sql_literal(value) -> str:
-    """A Spark SQL literal for a group key or summary value."""
-    import datetime as dt
-
-    if value is None:
-        return "NULL"
-    if isinstance(value, bool):
-        return "TRUE" if value else "FALSE"
-    if isinstance(value, int):
-        return f"{value}L"
-    if isinstance(value, float):
-        return f"CAST('{value!r}' AS DOUBLE)" if value != value or value in (float("inf"), float("-inf")) else f"{value!r}D"
-    if isinstance(value, dt.datetime):
-        return f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'"
-    if isinstance(value, dt.date):
-        return f"DATE'{value.isoformat()}'"
-    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{text}'"
-
-
-def _in_group(row, by: Sequence[str]) -> str:
-    """SQL condition: the point belongs to the summary's group (always true without groups)."""
-    if not by:
-        return "TRUE"
-    return " AND ".join(f"(`{c}` <=> {_sql_literal(row[c])})" for c in by)
-
-
-def _inline_distance(row, divisor: float, features: str = "features") -> str:
-    """SQL for (m * |p - centroid|^2 + sse) / divisor with the summary's numbers as constants."""
-    terms = " + ".join(
-        f"({features}[{i}] - {_sql_literal(float(c))}) * ({features}[{i}] - {_sql_literal(float(c))})"
-        for i, c in enumerate(row["centroid"])
-    )
-    m, sse = _sql_literal(float(row["m"])), _sql_literal(float(row["sse"]))
-    return f"(({m} * (0.0D + {terms}) + {sse}) / {_sql_literal(float(divisor))})"
-
-
-def _dimension_check(rows, by: Sequence[str], features: str = "features") -> str:
-    """SQL that fails the job for a point whose dimension differs from its group's centroids."""
-    cases = sorted({(_in_group(r, by), len(r["centroid"])) for r in rows if r["centroid"] is not None})
-    if not cases:
-        return "NULL"
-    bad = " OR ".join(f"(({g}) AND size({features}) <> {dim})" for g, dim in cases)
-    return f"CASE WHEN {bad} THEN raise_error('point and cluster differ in dimension') END"
-
-
-def _score_inline(
-    df: DataFrame, entries, prefix: str = "", keep_nearest: bool = False, check: str | None = None
-) -> DataFrame:
-    """Like :func:`_score`, from (group condition, cluster id, distance) SQL triples.
-
-    The result is plain arithmetic, compiled into the stage's generated code: a is the distance
-    to the point's own cluster and b the least distance to another cluster of its group. The
-    expressions are built as SQL text, so building the plan costs a few calls, not thousands.
-    """
-    a, b, s = f"{prefix}a", f"{prefix}b", f"{prefix}silhouette"
-    keep = [F.col(f"`{c}`") for c in df.columns]
-    if not entries:
-        a_col = F.lit(None).cast("double")
-        near = F.lit(None).cast("struct<d:double,cid:int>")
-        step = df
-    else:
-        # A distance column is null outside its summary's group, so it is only evaluated for
-        # points of that group (whose dimension it matches).
-        names = [f"_{prefix}d{n}" for n in range(len(entries))]
-        step = df.select(
-            *keep, *[F.expr(f"CASE WHEN {g} THEN {d} END").alias(name) for (g, _, d), name in zip(entries, names)]
-        )
-        mine = ", ".join(f"CASE WHEN cluster_id = {cid} THEN {name} END" for (_, cid, _), name in zip(entries, names))
-        others = ", ".join(
-            f"CASE WHEN {name} IS NOT NULL AND cluster_id <> {cid} "
-            f"THEN named_struct('d', {name}, 'cid', CAST({cid} AS INT)) END"
-            for (_, cid, _), name in zip(entries, names)
-        )
-        # The dimension check is folded into a, which every caller keeps, so it is never pruned.
-        guard = f"{check}, " if check else ""
-        a_col = F.expr(f"coalesce({guard}{mine})" if (len(entries) > 1 or check) else mine)
-        near = F.expr(f"least({others})" if len(entries) > 1 else others)
-    b_col = near["d"]
-    top = F.greatest(a_col, b_col)
-    s_col = (
-        F.when(b_col.isNull(), F.lit(1.0))
-        .when(top == F.lit(0.0), F.lit(0.0))
-        .otherwise((b_col - a_col) / top)
-    )
-    extra = [near["cid"].alias(f"{prefix}nearest_cluster_id")] if keep_nearest else []
-    return step.select(*keep, a_col.alias(a), b_col.alias(b), *extra, s_col.alias(s))
-
-
 def _same_dimension(features: Column, centroid: Column, value: Column) -> Column:
     """``value``, or a job failure when a point and a centroid differ in dimension."""
     return F.when(F.size(features) == F.size(centroid), value).otherwise(
@@ -301,48 +199,17 @@ def _explode_dists(scored: DataFrame, value: str, keep: Sequence[str] = ()) -> D
     )
 
 
-def _explode_inline(df: DataFrame, entries, value: str, keep: Sequence[str], check: str | None = None) -> DataFrame:
-    """One row per point and summary of its group, from (group, cluster id, distance) SQL triples."""
-    if not entries:
-        return df.select(
-            "point_id",
-            "cluster_id",
-            *keep,
-            F.lit(None).cast("int").alias("other_cluster_id"),
-            F.lit(None).cast("double").alias(value),
-        ).filter(F.lit(False))
-    items = ", ".join(
-        f"CASE WHEN {g} THEN named_struct('other_cluster_id', CAST({cid} AS INT), '{value}', {d}) END"
-        for g, cid, d in entries
-    )
-    listed = f"filter(array({items}), x -> x IS NOT NULL)"
-    pairs = F.expr(f"coalesce({check}, {listed})" if check else listed)
-    return df.select("point_id", "cluster_id", *keep, F.explode(pairs).alias("e")).select(
-        "point_id", "cluster_id", *keep, "e.other_cluster_id", f"e.{value}"
-    )
-
-
 def cluster_distances(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(point_id, cluster_id, by..., other_cluster_id, mean_sqdist) for every point and cluster."""
-    summaries = _exact_summaries(points, by)
-    rows = _bounded_rows(summaries)
-    if rows is not None:
-        entries = [(_in_group(r, by), r["cluster_id"], _inline_distance(r, r["m"])) for r in rows]
-        return _explode_inline(points, entries, "mean_sqdist", by, _dimension_check(rows, by))
     return _explode_dists(exact_cluster_distances(points, by), "mean_sqdist", by)
 
 
 def point_silhouettes(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every input column plus a, b, nearest_cluster_id and silhouette (exact).
 
-    The cluster summaries are computed first; when there are few of them (the usual case) they
-    are compiled into the scoring expression, otherwise attached to the points as data.
+    Every point is scored against the summaries of its group's clusters, carried as data.
     """
     summaries = _exact_summaries(points, by)
-    rows = _bounded_rows(summaries)
-    if rows is not None:
-        entries = [(_in_group(r, by), r["cluster_id"], _inline_distance(r, r["m"])) for r in rows]
-        return _score_inline(points, entries, keep_nearest=True, check=_dimension_check(rows, by))
     scored = _attach(points, _pack(summaries, by), by)
     dists = _exact_dists(F.col("features"), F.col("clusters"))
     return _score(scored, dists, keep_nearest=True).drop("clusters")
@@ -367,7 +234,10 @@ def sample_summaries(
     flagged = flag_sample(points, t, seed, by)
     sampled = cluster_moments(flagged.filter("sampled"), by)
     sizes = flagged.groupBy(*by, "cluster_id").agg(F.first("cluster_size").alias("n"))
-    summaries = sizes.join(sampled, [*by, "cluster_id"], "left").select(
+    keys = [*by, "cluster_id"]
+    named = sampled.withColumnsRenamed({c: f"_of_{c}" for c in keys})
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in keys])
+    summaries = sizes.join(named, same, "left").select(
         *by,
         "cluster_id",
         "n",
@@ -388,21 +258,9 @@ def sampled_silhouettes(
     points) and, for sampled points, the exact coefficient within the sample (``sample_*``).
     """
     flagged, summaries = sample_summaries(points, t, seed, by)
-    rows = None
-    if not isinstance(t, Column) or "t" in by:
-        rows = _bounded_rows(summaries.withColumn("_divisor", F.least(_t_col(t), F.col("n")).cast("double")))
-    if rows is not None:
-        estimated = [
-            (_in_group(r, by), r["cluster_id"], "0.0D" if r["m"] == 0 else _inline_distance(r, r["_divisor"]))
-            for r in rows
-        ]
-        within = [(_in_group(r, by), r["cluster_id"], _inline_distance(r, r["m"])) for r in rows if r["m"] > 0]
-        scored = _score_inline(flagged, estimated, "est_", check=_dimension_check(rows, by))
-        scored = _score_inline(scored, within, "sample_")
-    else:
-        scored = _attach(flagged, _pack(summaries, by), by)
-        scored = _score(scored, _estimated_dists(F.col("features"), F.col("clusters"), _t_col(t)), "est_")
-        scored = _score(scored, _exact_dists(F.col("features"), F.col("clusters")), "sample_")
+    scored = _attach(flagged, _pack(summaries, by), by)
+    scored = _score(scored, _estimated_dists(F.col("features"), F.col("clusters"), _t_col(t)), "est_")
+    scored = _score(scored, _exact_dists(F.col("features"), F.col("clusters")), "sample_")
     return scored.select(
         *flagged.columns,
         "est_a",
@@ -426,15 +284,6 @@ def estimated_cluster_distances(
 ) -> DataFrame:
     """(point_id, cluster_id, by..., other_cluster_id, est_sqdist) from the sample."""
     flagged, summaries = sample_summaries(points, t, seed, by)
-    rows = None
-    if not isinstance(t, Column) or "t" in by:
-        rows = _bounded_rows(summaries.withColumn("_divisor", F.least(_t_col(t), F.col("n")).cast("double")))
-    if rows is not None:
-        entries = [
-            (_in_group(r, by), r["cluster_id"], "0.0D" if r["m"] == 0 else _inline_distance(r, r["_divisor"]))
-            for r in rows
-        ]
-        return _explode_inline(flagged, entries, "est_sqdist", by, _dimension_check(rows, by))
     scored = _attach(flagged, _pack(summaries, by), by).withColumn(
         "dists", _estimated_dists(F.col("features"), F.col("clusters"), _t_col(t))
     )
@@ -501,66 +350,11 @@ def cluster_separation(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def silhouette_reports(points: DataFrame, ts: Sequence[int], seed: int = DEFAULT_SEED) -> DataFrame:
     """(t, n_points, n_clusters, sample_size, approx_silh_full, exact_silh_sample) for every t.
 
-    Each t draws its own sample from the same hash values, so a larger t keeps a superset. The
-    cluster sizes are computed once, and the sample summaries of all t in one aggregate: a point
-    is replicated only for the t values whose sample keeps it, since it is kept exactly when
-    t > u * n_j. Each t is then scored in its own union branch against compiled summaries.
+    Each t draws its own sample from the same hash values, so a larger t keeps a superset. All t are
+    scored in the same passes over the points: one for sizes, one for summaries, one for scores.
     """
-    ts = [int(t) for t in ts]
+    ts = sorted({int(t) for t in ts})
     if not ts or min(ts) < 1:
         raise ValueError("sample sizes t must be at least 1")
-    sizes = _bounded_rows(points.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n")))
-    if sizes is None or len(sizes) * len(ts) > 8 * MAX_INLINE_SUMMARIES:
-        parts = [silhouette_report(points, t, seed).withColumn("t", F.lit(t)) for t in ts]
-    else:
-        from quarry.functions.hashing import uniform_variate
-
-        size_of = F.expr(
-            "CASE " + " ".join(f"WHEN cluster_id = {r['cluster_id']} THEN {r['n']}L" for r in sizes) + " END"
-        )
-        keyed = points.withColumn("cluster_size", size_of).withColumn(
-            "_u_n", uniform_variate(F.col("point_id"), seed) * F.col("cluster_size").cast("double")
-        )
-        kept = keyed.withColumn(
-            "t", F.explode(F.filter(F.array(*[F.lit(t) for t in ts]), lambda t: t.cast("double") > F.col("_u_n")))
-        )
-        moments = {
-            (r["t"], r["cluster_id"]): r
-            for r in cluster_moments(kept.select("t", "cluster_id", "features"), ["t"]).collect()
-        }
-        parts = []
-        for t in ts:
-            flagged = keyed.withColumn("sampled", F.lit(float(t)) > F.col("_u_n")).drop("_u_n")
-            estimated, within = [], []
-            for r in sizes:
-                cid = r["cluster_id"]
-                m = moments.get((t, cid))
-                if m is None:
-                    estimated.append(("TRUE", cid, "0.0D"))
-                    continue
-                row = {"m": m["n_points"], "centroid": m["centroid"], "sse": m["sse"]}
-                estimated.append(("TRUE", cid, _inline_distance(row, min(t, r["n"]))))
-                within.append(("TRUE", cid, _inline_distance(row, row["m"])))
-            check = _dimension_check([moments[(t, r["cluster_id"])] for r in sizes if (t, r["cluster_id"]) in moments], [])
-            scored = _score_inline(flagged, estimated, "est_", check=check)
-            scored = _score_inline(scored, within, "sample_")
-            parts.append(
-                scored.agg(
-                    F.count(F.lit(1)).alias("n_points"),
-                    F.count_distinct("cluster_id").alias("n_clusters"),
-                    F.count_if(F.col("sampled")).alias("sample_size"),
-                    F.avg("est_silhouette").alias("approx_silh_full"),
-                    F.avg(F.when(F.col("sampled"), F.col("sample_silhouette"))).alias("exact_silh_sample"),
-                ).withColumn("t", F.lit(t))
-            )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select(
-        F.col("t").cast("long").alias("t"),
-        "n_points",
-        "n_clusters",
-        "sample_size",
-        "approx_silh_full",
-        "exact_silh_sample",
-    )
+    each = points.withColumn("t", F.explode(F.array(*[F.lit(t).cast("long") for t in ts])))
+    return silhouette_report(each, F.col("t"), seed, by=["t"])

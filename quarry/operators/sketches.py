@@ -24,11 +24,12 @@ def approx_distinct_words(docs: DataFrame, lg_k: int = 16) -> DataFrame:
 
     A DataSketches HLL sketch with 2^lg_k buckets (relative standard error about 0.4% at the
     default); partial sketches from each partition are merged, so the estimate depends on the
-    set of words, not on how documents are partitioned.
+    set of words, not on how documents are partitioned. The sketch skips empty strings, so every
+    word is counted behind a constant character.
     """
     words = docs.select(F.explode(word_tokens(F.col("text"))).alias("word"))
     return words.agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("long").alias("approx_distinct_words")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "word"), lg_k)).cast("long").alias("approx_distinct_words")
     )
 
 

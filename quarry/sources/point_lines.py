@@ -16,13 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.numbers import decimal_value, trim_blank
+
 LINE_COLUMNS = ("line_id", "source_file", "line_no", "text")
 
-# A labelled-point line once trailing commas are dropped: one or more decimal coordinates, each
-# with optional surrounding white space or control characters, then a plain integer label.
-_BLANK = r"[\x00-\x20]*"
-_DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-LINE_PATTERN = rf"^({_BLANK}{_DECIMAL}{_BLANK},)+[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 POINT_COLUMNS = ("point_id", "source_file", "features", "cluster_id")
 
@@ -30,20 +28,20 @@ POINT_COLUMNS = ("point_id", "source_file", "features", "cluster_id")
 def classify_point_lines(lines: DataFrame) -> DataFrame:
     """Lines with ``features``, ``cluster_id`` and a ``malformed`` flag.
 
-    One regular expression checks the whole line (coordinates, then a plain integer label), so
-    the coordinates can be cast as one array, inside generated code, with no per-field lambda.
+    Each field is checked by itself, so a line may have any number of them.
     """
     stripped = F.rtrim(F.col("text"), F.lit(","))
     fields = F.split(stripped, ",")
     n = F.size(fields)
-    shape = stripped.rlike(LINE_PATTERN)
-    coords = F.when(shape, F.slice(fields, 1, F.greatest(n - 1, F.lit(1))).cast("array<double>"))
-    label = F.when(shape, F.element_at(fields, -1).try_cast("int"))
+    label = F.element_at(fields, -1)
+    numbers = F.transform(F.slice(fields, 1, F.greatest(n - 1, F.lit(1))), lambda x: decimal_value(trim_blank(x)))
+    shape = (n > 1) & label.rlike(INTEGER_PATTERN)
+    coords = F.when(shape, numbers)
+    label = F.when(shape, label.try_cast("int"))
     parsed = lines.select(*LINE_COLUMNS, coords.alias("features"), label.alias("cluster_id")).withColumn(
         "well_formed",
         F.col("cluster_id").isNotNull()
-        & (F.array_max("features") < F.lit(float("inf")))
-        & (F.array_min("features") > F.lit(float("-inf"))),
+        & ~F.exists("features", lambda x: x.isNull()),
     )
     dims = (
         parsed.filter("well_formed")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import groups
 from quarry.operators import sampling as S
 from quarry.operators import silhouette as SI
 from quarry.plans import clustering as plans
@@ -118,21 +119,21 @@ def test_silhouette_invariant_under_translation_and_scaling(spark, sf0001):
     assert all(abs(a[k] - b[k]) < 1e-6 for k in a)
 
 
-def test_inline_and_attached_summaries_agree(spark, sf0001, monkeypatch):
+def test_broadcast_and_shuffled_summaries_agree(spark, sf0001, monkeypatch):
     pts = plans._points(spark, sf0001)
-    inline_exact = {r["point_id"]: (r["a"], r["b"], r["silhouette"], r["nearest_cluster_id"]) for r in SI.point_silhouettes(pts).collect()}
-    inline_report = SI.silhouette_report(pts, 30, 42).first()
-    monkeypatch.setattr(SI, "MAX_INLINE_SUMMARIES", 0)
-    attached_exact = {r["point_id"]: (r["a"], r["b"], r["silhouette"], r["nearest_cluster_id"]) for r in SI.point_silhouettes(pts).collect()}
-    attached_report = SI.silhouette_report(pts, 30, 42).first()
-    assert inline_exact.keys() == attached_exact.keys()
-    for k, v in inline_exact.items():
-        w = attached_exact[k]
+    sent_exact = {r["point_id"]: (r["a"], r["b"], r["silhouette"], r["nearest_cluster_id"]) for r in SI.point_silhouettes(pts).collect()}
+    sent_report = SI.silhouette_report(pts, 30, 42).first()
+    monkeypatch.setattr(groups, "BROADCAST_ROWS", 0)
+    joined_exact = {r["point_id"]: (r["a"], r["b"], r["silhouette"], r["nearest_cluster_id"]) for r in SI.point_silhouettes(pts).collect()}
+    joined_report = SI.silhouette_report(pts, 30, 42).first()
+    assert sent_exact.keys() == joined_exact.keys()
+    for k, v in sent_exact.items():
+        w = joined_exact[k]
         assert v[3] == w[3] and all(abs(x - y) <= 1e-12 * max(1.0, abs(x)) for x, y in zip(v[:3], w[:3]) if x is not None)
     for c in ("n_points", "n_clusters", "sample_size"):
-        assert inline_report[c] == attached_report[c]
+        assert sent_report[c] == joined_report[c]
     for c in ("approx_silh_full", "exact_silh_sample"):
-        assert inline_report[c] == pytest.approx(attached_report[c], abs=1e-12)
+        assert sent_report[c] == pytest.approx(joined_report[c], abs=1e-12)
 
 
 def test_adaptive_sample_size_is_first_within_tolerance(spark, sf0001):
@@ -228,7 +229,7 @@ def test_unequal_dimensions_fail(spark, monkeypatch):
     )
     with pytest.raises(Exception):
         SI.exact_silhouette(across).collect()
-    monkeypatch.setattr(SI, "MAX_INLINE_SUMMARIES", 0)
+    monkeypatch.setattr(groups, "BROADCAST_ROWS", 0)
     with pytest.raises(Exception):
         SI.exact_silhouette(across).collect()
 
@@ -247,3 +248,16 @@ def test_empty_distances(spark):
     assert SI.cluster_distances(pts).count() == 0
     assert SI.estimated_cluster_distances(pts, 5, 42).count() == 0
     assert SI.point_silhouettes(pts).count() == 0
+
+
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_null_groups_and_many_summaries(spark, monkeypatch, limit):
+    monkeypatch.setattr(groups, "BROADCAST_ROWS", limit)
+    rows = [(10 * g + i, [float(i), float(g)], i % 2, None if g == 0 else g) for g in range(300) for i in range(6)]
+    pts = spark.createDataFrame(rows, "point_id long, features array<double>, cluster_id int, part int")
+    exact = {r["part"]: r["exact_silhouette"] for r in SI.exact_silhouette(pts, ["part"]).collect()}
+    assert len(exact) == 300 and None in exact
+    assert all(v == pytest.approx(exact[None]) for v in exact.values())  # the same shape everywhere
+    report = SI.silhouette_report(pts, 100, 42, ["part"]).collect()
+    assert len(report) == 300 and all(r["n_points"] == r["sample_size"] == 6 for r in report)
+    assert all(r["approx_silh_full"] == pytest.approx(exact[None]) for r in report)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators.sketches import approx_distinct_words
+from quarry.sources.point_lines import classify_point_lines
 from quarry.operators import ratings as R
 from quarry.plans import jobs as plans
 from quarry.plans.checks import check_sql
@@ -103,3 +105,17 @@ def test_point_file_accuracy_agrees_with_report_and_exact(spark, sf001):
         assert row["exact_silh_full"] == pytest.approx(exact[f]["exact_silhouette"], abs=1e-12)
     for (f, t), row in acc.items():
         assert row["approx_abs_error"] == pytest.approx(abs(row["approx_silh_full"] - row["exact_silh_full"]), abs=1e-15)
+
+
+def test_wide_and_carriage_return_point_lines(spark):
+    # Made-up lines: one very wide, one whose label is followed by a carriage return.
+    wide = ",".join(["1.5"] * 20_000 + ["3"])
+    rows = [(1, "wide.csv", 1, wide), (2, "plain.csv", 1, "1.0,2.0,3\r"), (3, "plain.csv", 2, "1.0,2.0,3")]
+    lines = spark.createDataFrame(rows, "line_id long, source_file string, line_no long, text string")
+    found = {r["line_id"]: r["malformed"] for r in classify_point_lines(lines).collect()}
+    assert found == {1: False, 2: True, 3: False}
+
+
+def test_distinct_estimates_count_empty_strings(spark):
+    docs = spark.createDataFrame([(1, " a")], "doc_id long, text string")
+    assert approx_distinct_words(docs).first()[0] == 2

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from quarry.plans import clustering, jobs, ratings, text
@@ -54,7 +56,8 @@ def test_user_means_use_joins_not_windows(spark, sf0001):
 def test_silhouettes_never_pair_points(spark, sf0001, fn):
     p = plan(fn(spark, sf0001))
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p, p
-    assert "point_id" not in "".join(line for line in p.splitlines() if "Join" in line), p
+    keys = re.findall(r"Join \[(.*?)\], \[(.*?)\], ", p)
+    assert "point_id" not in str(keys), keys
 
 
 def test_parquet_scans_are_pruned(spark, sf0001):

@@ -83,11 +83,11 @@ def test_counts_agree_and_sum_to_tokens(spark, odd):
 def test_sample_documents(spark):
     # Five short made-up documents with known totals.
     lines = [
-        "dataset WordCount example dataset",
-        "WordCount dataset test",
-        "a dataset of words WordCount",
-        "WordCount dataset",
-        "last dataset line here with words",
+        "the heron waits by the river",
+        "rain falls on the old mill",
+        "two boats drift past the heron",
+        "a miller counts grey stones",
+        "evening comes over the river",
     ]
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     stats = TX.average_word_length(docs).first()
@@ -96,7 +96,7 @@ def test_sample_documents(spark):
     assert stats["total_length"] == sum(len(w) for w in vocab)
     assert stats["avg_word_length"] == sum(len(w) for w in vocab) // len(vocab)
     top = TX.top_words(docs, 2).collect()
-    assert [(r["word"], r["n"]) for r in top] == [("dataset", 6), ("WordCount", 4)]
+    assert [(r["word"], r["n"]) for r in top] == [("the", 5), ("heron", 2)]
 
 
 def test_heavy_hitters_bounds(spark, odd):
