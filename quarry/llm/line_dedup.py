@@ -4,13 +4,16 @@ Two lines match when the Jaccard similarity of their word sets is at least 0.8.
 an earlier one matches it, earlier meaning a smaller document key or the same document further up.
 This is an exact set-similarity join in Spark's own functions:
 
-* Equal lines are found by digest; only the first of them goes on.
+* Lines with equal word sets are merged by digest; only the first of them goes on.
 * Each line's words are ordered by rarity. All words of the corpus are counted in ``COUNTERS`` hashed
-  counters, a table of fixed size; within one level of frequency, longer words come first. Matching
-  lines must share a word among the first fifth or so. The order only affects speed, never the result.
-* Lines meet at those words only if their lengths, and the places of the shared word, still allow 0.8.
-* Lines are first compared with the earliest line at each word, which settles large groups of near
-  copies in one comparison each; only what is left is compared with all earlier lines it meets.
+  counters, a table of fixed size. Matching lines must share a word among the first fifth or so. The
+  order only affects speed, never the result.
+* Lines meet at those words, but only count as candidates if their lengths, the places of the shared
+  word and a 64-bit summary of their words still allow 0.8.
+* Candidates, usually few, meet again with their whole word sets, which decides.
+
+Both meetings are semi joins: they ask whether a line has a partner and never list pairs, so a large
+group of near copies costs one row for each line and word, not one for each pair.
 
 Blank lines stay. A null text has no lines. Rows that repeat a key count as one document.
 """
@@ -26,10 +29,14 @@ from quarry.session import run_folder
 COUNTERS = 1 << 16
 
 
+def counter_of(word_hash: Column) -> Column:
+    return word_hash.bitwiseAND(COUNTERS - 1).cast("int")
+
+
 def word_levels(text: DataFrame) -> Column:
     """A byte for each counter: how frequent its words are, on a logarithmic scale of printable characters."""
-    counter = F.pmod(F.hash("word"), F.lit(COUNTERS))
-    counts = text.select(F.explode(words_of(F.col("text"))).alias("word")).groupBy(counter.alias("counter")).count().collect()
+    words = text.select(F.explode(words_of(F.col("text"))).alias("word"))
+    counts = words.groupBy(counter_of(F.xxhash64("word")).alias("counter")).count().collect()
     levels = bytearray(b"!" * COUNTERS)
     for row in counts:
         levels[row.counter] = 33 + min(92, 2 * row["count"].bit_length())
@@ -37,27 +44,30 @@ def word_levels(text: DataFrame) -> Column:
 
 
 def line_words(line: Column, levels: Column) -> Column:
-    """The line's distinct words as numbers that sort by frequency level, falling length, and hash."""
+    """The line's distinct words as numbers that sort by frequency level, then by hash."""
     def number(word: Column) -> Column:
-        value = F.hash(word)
-        level = F.ascii(F.substring(levels, F.pmod(value, F.lit(COUNTERS)) + 1, F.lit(1)).cast("string"))
-        rank = level * 256 + 255 - F.least(F.length(word), F.lit(255))
-        return F.shiftleft(rank.cast("bigint"), 32) + value.cast("bigint") + 2**31
+        value = F.xxhash64(word)
+        level = F.ascii(F.substring(levels, counter_of(value) + 1, F.lit(1)).cast("string"))
+        return F.shiftleft(level.cast("bigint"), 56) + F.shiftrightunsigned(value, 8)
 
     return F.sort_array(F.array_distinct(F.transform(words_of(line), number)))
 
 
-def least_shared(a: Column, b: Column) -> Column:
-    """Words that sets of sizes a and b must share for a similarity of 0.8: 4/9 of their sum."""
-    return F.ceil((a + b) * 4 / 9 - 1e-6)
+def word_bits(words: Column) -> Column:
+    """64 bits, each telling whether an odd number of the words fall on it.
+
+    Every word that only one of two lines has flips one bit, so the lines differ in at least as many
+    words as their summaries differ in bits.
+    """
+    def flip(bits: Column, word: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), word.bitwiseAND(63).cast("int")))
 
+    return F.aggregate(words, F.lit(0).cast("bigint"), flip)
 
-def _verified(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """Lines of ``pairs`` (line, other) that truly match."""
-    mine, theirs = words.toDF("line", "words"), words.toDF("other", "other_words")
-    both = pairs.join(mine, "line").join(theirs, "other")
-    shared = F.size(F.array_intersect("words", "other_words"))
-    return both.where(shared >= least_shared(F.size("words"), F.size("other_words"))).select("line").distinct()
+
+def enough(shared: Column) -> Column:
+    """Whether lines a and b with so many shared words can reach 0.8: it takes 4/9 of their sizes' sum."""
+    return 9 * shared >= 4 * (F.col("a.size") + F.col("b.size"))
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -69,42 +79,38 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         return spark.read.parquet(f"{folder}/{name}")
 
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    levels = word_levels(rows)
     filled = F.trim("line", F.lit(SPACES)) != ""
-    lines = save(rows.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(filled).select(
-        F.struct("id", "line_no").alias("at"), F.unhex(F.md5(F.col("line").cast("binary"))).alias("digest")), "lines")
-    firsts = save(lines.groupBy("digest").agg(F.min("at").alias("at")), "firsts")
-
-    chosen = firsts.groupBy("at.id").agg(F.collect_list("at.line_no").alias("numbers"))
-    split = rows.join(chosen.withColumnRenamed("id", "of"), F.col("id").eqNullSafe(F.col("of")))
-    words = save(split.select("id", F.explode("numbers").alias("line_no"), F.split("text", "\n").alias("parts")).select(
-        F.struct("id", "line_no").alias("at"), line_words(F.get("parts", F.col("line_no")), word_levels(rows)).alias("words")
-    ).withColumn("line", F.monotonically_increasing_id()), "words")
-
+    words = rows.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(filled).select(
+        F.struct("id", "line_no").alias("at"), line_words(F.col("line"), levels).alias("words"))
     size = F.size("words")
-    prefix = F.slice("words", F.lit(1), size - F.ceil(size * 0.8 - 1e-6).cast("int") + 1)
-    met = save(words.select("line", "at", size.alias("size"), F.posexplode(prefix).alias("place", "word")), "met")
-
-    def may_match(a: str, b: str) -> Column:
-        """Length and positional filters for the word that lines a and b share."""
-        left, right = F.col(f"{a}.size"), F.col(f"{b}.size")
-        i, j = F.col(f"{a}.place"), F.col(f"{b}.place")
-        return F.least(i, j) + F.least(left - i, right - j) >= least_shared(left, right)
-
-    length_class = F.floor(F.log(F.col("size")) / F.log(F.lit(1.25)))
-    classed = met.withColumn("class", length_class)
-    earliest = classed.groupBy("word", "class").agg(F.min(F.struct("at", "line", "size", "place")).alias("pivot"), F.count("*").alias("n"))
-    first_pairs = classed.alias("a").join(earliest.where("n > 1").select("word", "class", "pivot.*").alias("b"), ["word", "class"]).where(
-        (F.col("a.at") > F.col("b.at")) & may_match("a", "b")).select(F.col("a.line"), F.col("b.line").alias("other")).distinct()
-    sets = words.select("line", "words")
-    settled = save(_verified(first_pairs, sets), "settled")
-
-    left = met.join(settled, "line", "left_anti")
-    later_pairs = left.alias("a").join(met.alias("b"), "word").where(
-        (F.col("a.at") > F.col("b.at")) & may_match("a", "b")).select(F.col("a.line"), F.col("b.line").alias("other")).distinct()
-    matched = settled.union(_verified(later_pairs, sets))
-    near = words.join(matched, "line", "left_semi").select("at")
-    copies = lines.join(firsts.withColumnRenamed("at", "first"), "digest").where(F.col("at") > F.col("first")).select("at")
-    return copies.union(near).select(F.col("at.id").alias(key), "at.line_no").distinct()
+    lines = save(words.select(
+        "at", F.xxhash64("words").alias("digest"), word_bits(F.col("words")).alias("bits"), size.alias("size"),
+        F.slice("words", F.lit(1), size - F.ceil(size * 0.8 - 1e-6).cast("int") + 1).alias("prefix"),
+    ), "lines")
+    firsts = save(lines.groupBy("digest", "bits").agg(F.min(F.struct("at", "size", "prefix")).alias("first")).select("first.*", "bits"), "firsts")
+
+    met = firsts.select("at.*", "size", "bits", F.posexplode("prefix").alias("place", "word"))
+    # at the first word that two lines share, all others they share are still to come
+    to_come = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    differing = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
+    other_line = (F.col("a.line_no") != F.col("b.line_no")) | ~F.col("a.id").eqNullSafe(F.col("b.id"))
+    may_match = enough(to_come) & (9 * differing <= F.col("a.size") + F.col("b.size")) & other_line
+    candidates = save(met.alias("a").join(met.alias("b"), (F.col("a.word") == F.col("b.word")) & may_match, "left_semi").groupBy(
+        "id", "line_no").agg(F.collect_list("word").alias("meet")), "candidates")
+
+    wanted = candidates.groupBy(F.col("id").alias("of")).agg(F.collect_list(F.struct("line_no", "meet")).alias("wanted"))
+    parts = rows.join(wanted, F.col("id").eqNullSafe(F.col("of"))).select("id", F.split("text", "\n").alias("parts"), "wanted")
+    chosen = F.transform("wanted", lambda w: F.struct(
+        w["line_no"].alias("line_no"), w["meet"].alias("meet"),
+        F.array_distinct(F.transform(words_of(F.get("parts", w["line_no"])), lambda word: F.xxhash64(word))).alias("words")))
+    whole = save(parts.select("id", F.inline(chosen)).select(F.struct("id", "line_no").alias("at"), "meet", "words"), "whole")
+    sets = whole.select("at", F.size("words").alias("size"), "words", F.explode("meet").alias("word"))
+    matching = (F.col("a.at") > F.col("b.at")) & enough(F.size(F.array_intersect("a.words", "b.words")))
+    near = sets.alias("a").join(sets.alias("b"), (F.col("a.word") == F.col("b.word")) & matching, "left_semi").select("at")
+
+    kept = firsts.select("at").join(near, "at", "left_anti")
+    return lines.select("at").join(kept, "at", "left_anti").select(F.col("at.id").alias(key), "at.line_no").distinct()
 
 
 def line_removals(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
