@@ -10,9 +10,10 @@ This is an exact set-similarity join in Spark's own functions:
   order only affects speed, never the result.
 * Lines meet at those words, but only count as candidates if their lengths, the places of the shared
   word and a 64-bit summary of their words still allow 0.8.
-* Candidates, usually few, meet again with their whole word sets, which decides.
+* Long lines need a wider summary, so candidates meet again with ``WIDE`` times as many bits.
+* What is left, usually little, meets with its whole word sets, which decides.
 
-Both meetings are semi joins: they ask whether a line has a partner and never list pairs, so a large
+All meetings are semi joins: they ask whether a line has a partner and never list pairs, so a large
 group of near copies costs one row for each line and word, not one for each pair.
 
 Blank lines stay. A null text has no lines. Rows that repeat a key count as one document.
@@ -27,6 +28,7 @@ from quarry.llm.line_rules import SPACES, words_of
 from quarry.session import run_folder
 
 COUNTERS = 1 << 16
+WIDE = 4
 
 
 def counter_of(word_hash: Column) -> Column:
@@ -34,21 +36,20 @@ def counter_of(word_hash: Column) -> Column:
 
 
 def word_levels(text: DataFrame) -> Column:
-    """A byte for each counter: how frequent its words are, on a logarithmic scale of printable characters."""
+    """For each counter how frequent its words are, on a logarithmic scale from 0 to 126."""
     words = text.select(F.explode(words_of(F.col("text"))).alias("word"))
     counts = words.groupBy(counter_of(F.xxhash64("word")).alias("counter")).count().collect()
-    levels = bytearray(b"!" * COUNTERS)
+    levels = ["0"] * COUNTERS
     for row in counts:
-        levels[row.counter] = 33 + min(92, 2 * row["count"].bit_length())
-    return F.lit(bytes(levels))
+        levels[row.counter] = str(min(126, 2 * row["count"].bit_length()))
+    return F.split(F.lit(",".join(levels)), ",").cast("array<bigint>")  # a constant, so it is parsed once
 
 
 def line_words(line: Column, levels: Column) -> Column:
     """The line's distinct words as numbers that sort by frequency level, then by hash."""
     def number(word: Column) -> Column:
         value = F.xxhash64(word)
-        level = F.ascii(F.substring(levels, counter_of(value) + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(level.cast("bigint"), 56) + F.shiftrightunsigned(value, 8)
+        return F.shiftleft(F.get(levels, counter_of(value)), 56) + F.shiftrightunsigned(value, 8)
 
     return F.sort_array(F.array_distinct(F.transform(words_of(line), number)))
 
@@ -65,6 +66,12 @@ def word_bits(words: Column) -> Column:
     return F.aggregate(words, F.lit(0).cast("bigint"), flip)
 
 
+def wide_bits(words: Column) -> Column:
+    """``WIDE`` summaries, each of its own part of the words, so that their differences add up."""
+    return F.array(*[
+        word_bits(F.filter(words, lambda w: F.shiftright(w, 6).bitwiseAND(WIDE - 1) == part)) for part in range(WIDE)])
+
+
 def enough(shared: Column) -> Column:
     """Whether lines a and b with so many shared words can reach 0.8: it takes 4/9 of their sizes' sum."""
     return 9 * shared >= 4 * (F.col("a.size") + F.col("b.size"))
@@ -105,7 +112,12 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         w["line_no"].alias("line_no"), w["meet"].alias("meet"),
         F.array_distinct(F.transform(words_of(F.get("parts", w["line_no"])), lambda word: F.xxhash64(word))).alias("words")))
     whole = save(parts.select("id", F.inline(chosen)).select(F.struct("id", "line_no").alias("at"), "meet", "words"), "whole")
-    sets = whole.select("at", F.size("words").alias("size"), "words", F.explode("meet").alias("word"))
+    sized = whole.select("at", F.size("words").alias("size"), wide_bits(F.col("words")).alias("bits"), F.explode("meet").alias("word"))
+    differing = sum(F.bit_count(F.get("a.bits", F.lit(k)).bitwiseXOR(F.get("b.bits", F.lit(k)))) for k in range(WIDE))
+    may_match = (9 * differing <= F.col("a.size") + F.col("b.size")) & (F.col("a.at") != F.col("b.at"))
+    likely = save(sized.alias("a").join(sized.alias("b"), (F.col("a.word") == F.col("b.word")) & may_match, "left_semi").select(
+        "at", "word"), "likely")
+    sets = whole.select("at", F.size("words").alias("size"), "words").join(likely, "at")
     matching = (F.col("a.at") > F.col("b.at")) & enough(F.size(F.array_intersect("a.words", "b.words")))
     near = sets.alias("a").join(sets.alias("b"), (F.col("a.word") == F.col("b.word")) & matching, "left_semi").select("at")
 
