@@ -112,7 +112,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         w["line_no"].alias("line_no"), w["meet"].alias("meet"),
         F.array_distinct(F.transform(words_of(F.get("parts", w["line_no"])), lambda word: F.xxhash64(word))).alias("words")))
     whole = save(parts.select("id", F.inline(chosen)).select(F.struct("id", "line_no").alias("at"), "meet", "words"), "whole")
-    sized = whole.select("at", F.size("words").alias("size"), wide_bits(F.col("words")).alias("bits"), F.explode("meet").alias("word"))
+    summed = whole.select("at", F.size("words").alias("size"), wide_bits(F.col("words")).alias("bits"), "meet")
+    sized = summed.select("at", "size", "bits", F.explode("meet").alias("word"))  # after summing, which is then done once a line
     differing = sum(F.bit_count(F.get("a.bits", F.lit(k)).bitwiseXOR(F.get("b.bits", F.lit(k)))) for k in range(WIDE))
     may_match = (9 * differing <= F.col("a.size") + F.col("b.size")) & (F.col("a.at") != F.col("b.at"))
     likely = save(sized.alias("a").join(sized.alias("b"), (F.col("a.word") == F.col("b.word")) & may_match, "left_semi").select(
