@@ -1,13 +1,14 @@
 """Language-model scores from a weighted backoff automaton.
 
 The model predicts each byte of a text from the bytes before it. Counts of byte n-grams over all
-training texts are smoothed by absolute discounting. Every kept context is a state; its arcs carry
-the log probability of a next byte and lead to the longest context known then. A byte without an arc
+training texts are smoothed by absolute discounting. Every frequent context is a state; its arcs carry
+the log probability of a next byte and lead to the longest state known then. A byte without an arc
 takes the state's failure arc, which costs the state's backoff weight and leads to the context without
 its first byte. One pass over a text carries the state along and adds up log probabilities.
 
-N-grams below ``MIN_SHARE`` of all counted bytes are left to the shorter contexts, which bounds the
-automaton at ORDER / MIN_SHARE arcs for any corpus. The counts themselves cover every training text.
+Every n-gram of the training texts counts, single ones too. Only frequent contexts travel to the tasks,
+each with all its arcs. The others stay distributed: where a text leaves the frequent contexts, its
+n-grams are joined with them, and the score is corrected to that of the whole model.
 
 Beside it stands a plain word model with add-one smoothing. Its counts know no bound, so they stay
 distributed: only frequent words travel to the tasks, and the others are joined. Words are compared
@@ -29,12 +30,13 @@ from quarry.llm.words import WordHasher
 from quarry.session import run_folder
 
 ORDER = 6
-MIN_SHARE = 4e-6
 DISCOUNT = 0.75
 END = 0xFF  # never occurs in UTF-8; ends a text and fills the context before it
 
 #: Words with at least this share of all tokens are looked up in tasks; there are at most 1 / share.
 FREQUENT_SHARE = 2e-6
+#: Contexts before at least this share of all bytes are states of the automaton.
+STATE_SHARE = 1e-6
 PART_BYTES = 1 << 20
 
 
@@ -100,52 +102,48 @@ def _count_corpus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 class BackoffAutomaton:
     """States, arcs and failure arcs, from rows (order, gram, n, total).
 
-    ``n`` is how often a gram occurs, ``total`` how often its context does. States are numbered by
-    context length; state 0 is the empty context, which has an arc for every byte. Each other state
-    has its failure arc, ``fallback`` with log weight ``penalty``. Arcs are sorted by state.
+    ``n`` is how often a gram occurs, ``total`` how often its context does. A context comes with all
+    its grams, and so do its shorter ends. States are numbered by context length; state 0 is the empty
+    context, which has an arc for every byte. Each other state has its failure arc, ``fallback`` with
+    log weight ``penalty``. Arcs are sorted by state. ``begins`` are the states after 0, 1, ... bytes of
+    the filling before a text.
     """
 
-    def __init__(self, grams: list[tuple[int, int, int, int]]):
-        by_context: dict[tuple[int, int], dict[int, float]] = {}
-        for order, gram, n, total in grams:
-            by_context.setdefault((order - 1, gram >> 8), {})[gram & 255] = (n - DISCOUNT) / total
-        root = by_context.pop((0, 0), {})
-        spread = (1 - sum(root.values())) / 256
-        chance = [{b: root.get(b, 0.0) + spread for b in range(256)}]
-        number, self.lengths = {(0, 0): 0}, [0]
-        fallback, weight = [0], [1.0]
-
-        def longest(length: int, context: int) -> int:
-            """The state of the longest known end of a context."""
-            while (length, context) not in number:
-                length -= 1
-                context &= (1 << (8 * length)) - 1
-            return number[length, context]
-
-        for length, context in sorted(by_context):
-            own = by_context[length, context]
-            lower = longest(length - 1, context & ((1 << (8 * (length - 1))) - 1))
-            left = max(1 - sum(own.values()), 1e-9)
-            for byte, p in own.items():
-                at, scale = lower, left
-                while byte not in chance[at]:
-                    scale *= weight[at]
-                    at = fallback[at]
-                own[byte] = p + scale * chance[at][byte]
-            number[length, context] = len(chance)
-            chance.append(own)
-            fallback.append(lower)
-            weight.append(left)
-            self.lengths.append(length)
-        arcs = []
-        for (length, context), at in number.items():
-            reach = min(length + 1, ORDER - 1)
-            cut = (1 << (8 * reach)) - 1
-            arcs += [(at, b, math.log10(p), longest(reach, ((context << 8) | b) & cut)) for b, p in chance[at].items()]
-        states, data, logs, targets = zip(*arcs)
-        self.arc_state, self.arc_byte = np.array(states, np.int32), np.array(data, np.uint8)
-        self.arc_log, self.arc_target = np.array(logs, np.float32), np.array(targets, np.int32)
-        self.fallback, self.penalty = np.array(fallback, np.int32), np.log10(weight).astype(np.float32)
+    def __init__(self, grams: np.ndarray):
+        grams = grams[np.lexsort((grams[:, 1], grams[:, 0]))]
+        single, root = grams[grams[:, 0] == 1], np.zeros(256)
+        root[single[:, 1]] = (single[:, 2] - DISCOUNT) / single[:, 3]
+        arcs, chances = [np.arange(256)], [root + (1 - root.sum()) / 256]
+        contexts, owners, weights, fallback = [np.zeros(1, np.int64)], [np.zeros(256, np.int64)], [np.ones(1)], [np.zeros(1, np.int64)]
+        first = [0, 1]
+        for order in range(2, ORDER + 1):
+            _, gram, n, total = grams[grams[:, 0] == order].T
+            own, shorter = (n - DISCOUNT) / total, (1 << (8 * (order - 1))) - 1
+            known, place = np.unique(gram >> 8, return_inverse=True)
+            left = 1 - np.bincount(place, own, len(known))
+            chances.append(own + left[place] * chances[-1][np.searchsorted(arcs[-1], gram & shorter)])
+            fallback.append(first[-2] + np.searchsorted(contexts[-1], known & (shorter >> 8)))
+            arcs.append(gram)
+            contexts.append(known)
+            owners.append(first[-1] + place)
+            weights.append(left)
+            first.append(first[-1] + len(known))
+
+        def longest(length: int, ends: np.ndarray) -> np.ndarray:
+            """The states of the longest known ends, of up to ``length`` bytes."""
+            state = np.zeros(len(ends), np.int64)
+            for k in range(1, length + 1):
+                end = ends & ((1 << (8 * k)) - 1)
+                place = np.searchsorted(contexts[k], end)
+                state = np.where(np.append(contexts[k], -1)[place] == end, first[k] + place, state)
+            return state
+
+        targets = [longest(min(k + 1, ORDER - 1), gram) for k, gram in enumerate(arcs)]
+        self.begins = [int(longest(k, np.array([(1 << (8 * k)) - 1]))[0]) for k in range(ORDER)]
+        self.lengths = np.repeat(np.arange(ORDER), [len(c) for c in contexts]).astype(np.int32)
+        self.arc_state, self.arc_byte = np.concatenate(owners).astype(np.int32), (np.concatenate(arcs) & 255).astype(np.uint8)
+        self.arc_log, self.arc_target = np.log10(np.concatenate(chances)).astype(np.float32), np.concatenate(targets).astype(np.int32)
+        self.fallback, self.penalty = np.concatenate(fallback).astype(np.int32), np.log10(np.concatenate(weights)).astype(np.float32)
 
 
 class Traversal:
@@ -168,10 +166,22 @@ class Traversal:
             own = slice(*np.searchsorted(a.arc_state, [i, j]))
             self.log[a.arc_state[own], a.arc_byte[own]] = a.arc_log[own]
             self.target[a.arc_state[own], a.arc_byte[own]] = a.arc_target[own]
-        self.log, self.target = self.log.ravel(), self.target.ravel()
-
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of each text and its end."""
+        self.target[a.begins[:-1], END] = a.begins[1:]
+        self.log, self.target, self.lengths = self.log.ravel(), self.target.ravel(), a.lengths
+        self.short = self.lengths < ORDER - 1
+
+    def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For n-grams of full length, the length of the state before the last byte and that byte's log10 probability."""
+        state = np.zeros(len(grams), np.int64)
+        for k in range(ORDER - 1, 0, -1):
+            state = self.target[(state << 8) | ((grams >> (8 * k)) & 255)].astype(np.int64)
+        return self.lengths[state], self.log[(state << 8) | (grams & 255)]
+
+    def score(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """log10 probability of each text and its end, and the n-grams whose context is no state.
+
+        The n-grams are in order of the texts; the last result says where those of each text end.
+        """
         fill, before = bytes([END]), ORDER - 1
         data = np.frombuffer(b"".join(fill * before + t + fill for t in texts), np.uint8)
         events = np.array([len(t) + 1 for t in texts])
@@ -184,19 +194,30 @@ class Traversal:
         text, start, length = text[order], start[order], length[order]
         active = np.searchsorted(-length, -np.arange(length[0]), side="left") if len(length) else []
         state, total = np.zeros(len(text), np.int64), np.zeros(len(text))
+        owners, places = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for step, n in enumerate(active):
             arc = (state[:n] << 8) | data[start[:n] + step]
             if step >= before:
                 total[:n] += self.log[arc]
+                short = np.flatnonzero(self.short[state[:n]])
+                owners.append(text[short])
+                places.append(start[short] + step)
             state[:n] = self.target[arc]
-        return np.bincount(text, total, len(texts))
+        owner, place = np.concatenate(owners), np.concatenate(places)
+        place = place[np.argsort(owner, kind="stable")]
+        grams = np.zeros(len(place), np.int64)
+        for k in range(ORDER):
+            grams = (grams << 8) | data[place - before + k]
+        return np.bincount(text, total, len(texts)), grams, np.cumsum(np.bincount(owner, minlength=len(texts)))
 
 
 class LanguageModel:
     """Counts of a corpus, and the automaton's n-grams.
 
     ``words`` has (key, n) of every word; ``tokens`` is the number of all tokens, one end for each
-    of the ``texts`` included; ``vocabulary`` that of distinct ones.
+    of the ``texts`` included; ``vocabulary`` that of distinct ones. ``grams`` are the n-grams of the
+    frequent contexts; ``contexts`` has (length, context, total, arcs) of all others, where ``arcs``
+    maps each next byte to its count.
     """
 
     def __init__(self, docs: DataFrame, text: str = "text"):
@@ -214,19 +235,48 @@ class LanguageModel:
         masks = F.array(*[F.lit((1 << (8 * k)) - 1) for k in range(1, ORDER + 1)])
         grams = grams.groupBy("order", F.col("key").bitwiseAND(F.get(masks, F.col("order") - 1)).alias("gram")).agg(
             F.sum("n").alias("n"))
-        grams.write.parquet(f"{folder}/grams")
-        grams = spark.read.parquet(f"{folder}/grams").withColumn("context", F.shiftright("gram", 8))
-        totals = grams.groupBy("order", "context").agg(F.sum("n").alias("total"))
-        events = grams.where("order = 1").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-        kept = grams.where(F.col("n") >= max(2, MIN_SHARE * events)).join(totals, ["order", "context"])
-        self.grams = [tuple(r) for r in kept.select("order", "gram", "n", "total").collect()]
+        grams.groupBy((F.col("order") - 1).alias("length"), F.shiftright("gram", 8).alias("context")).agg(
+            F.sum("n").alias("total"),
+            F.map_from_entries(F.collect_list(F.struct(F.col("gram").bitwiseAND(F.lit(255)).cast("int"), "n"))).alias("arcs"),
+        ).write.parquet(f"{folder}/contexts")
+        contexts = spark.read.parquet(f"{folder}/contexts")
+        events = contexts.where("length = 0").agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
+        frequent = F.col("total") >= STATE_SHARE * events
+        self.contexts = contexts.where(~frequent)
+        states = contexts.where(frequent).select("length", "context", "total", F.explode("arcs").alias("byte", "n"))
+        gram = F.shiftleft("context", 8).bitwiseOR(F.col("byte"))
+        kept = states.select((F.col("length") + 1).alias("order"), gram.alias("gram"), "n", "total").toArrow()
+        self.grams = np.stack([c.to_numpy().astype(np.int64) for c in kept.columns], 1)
+
+
+def _gram_gains(grams: DataFrame, model: LanguageModel, automaton: BackoffAutomaton) -> DataFrame:
+    """(gram, gain): what the contexts outside the automaton add to the log10 probability of each gram's last byte."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        traversal = None
+        for batch in batches:
+            traversal = traversal or Traversal(automaton)
+            lengths, logs = traversal.look_up(batch.column("gram").to_numpy())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("gram"), pa.array(lengths), pa.array(logs.astype(np.float64))], ["gram", "known", "log"])
+
+    masks = F.array(*[F.lit((1 << (8 * k)) - 1) for k in range(ORDER)])
+    longer = grams.distinct().mapInArrow(run, "gram bigint, known int, log double").select(
+        "gram", "log", F.explode(F.sequence(F.col("known") + 1, F.lit(ORDER - 1))).alias("length"))
+    longer = longer.withColumn("context", F.shiftright("gram", 8).bitwiseAND(F.get(masks, F.col("length"))))
+    n = F.try_element_at("arcs", F.col("gram").bitwiseAND(F.lit(255)).cast("int"))
+    level = F.struct("length", (F.coalesce(n - DISCOUNT, F.lit(0.0)) / F.col("total")).alias("own"),
+                     (DISCOUNT * F.size("arcs") / F.col("total")).alias("left"))
+    levels = longer.join(model.contexts, ["length", "context"]).groupBy("gram", "log").agg(
+        F.sort_array(F.collect_list(level)).alias("levels"))
+    chance = F.aggregate("levels", F.pow(F.lit(10.0), F.col("log")), lambda p, x: x["own"] + x["left"] * p)
+    return levels.select("gram", (F.log10(chance) - F.col("log")).alias("gain"))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """``docs`` without ``text``, with n_tokens, n_known, base_score and score.
 
     n_tokens counts words and one end; n_known those that training had. base_score is the word
-    model's log10 probability, score the automaton's. Columns of ``docs`` with these names are replaced.
+    model's log10 probability, score the n-gram model's. Columns of ``docs`` with these names are replaced.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "language-scores")
     frequent = model.words.where(F.col("n") >= max(2, FREQUENT_SHARE * model.tokens)).toPandas().sort_values("key")
@@ -248,27 +298,32 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> Da
                 starts = np.concatenate([[0], ends[:-1]])
                 rare = words[~known]
                 offsets = np.concatenate([[0], ends - seen[ends]]).astype(np.int32)
+                scores, grams, gram_ends = traversal.score(texts)
                 yield pa.RecordBatch.from_arrays([
                     part.column("row"), pa.array(ends - starts), pa.array(seen[ends] - seen[starts]),
-                    pa.array(gained[ends] - gained[starts]), pa.array(traversal.score(texts)),
+                    pa.array(gained[ends] - gained[starts]), pa.array(scores),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(rare)),
-                ], ["row", "words", "known", "gained", "score", "rare"])
+                    pa.ListArray.from_arrays(pa.array(np.append(0, gram_ends).astype(np.int32)), pa.array(grams)),
+                ], ["row", "words", "known", "gained", "score", "rare", "grams"])
 
     own = {"n_tokens", "n_known", "base_score", "score", text}
     rows = docs.select(F.struct(*[c for c in docs.columns if c not in own]).alias("row"), F.col(text).alias("text"))
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, words bigint, known bigint, gained double, score double, rare array<bigint>"
+    schema = f"row {rows.schema['row'].dataType.simpleString()}, words bigint, known bigint, gained double, score double, rare array<bigint>, grams array<bigint>"
     rows.mapInArrow(run, schema).withColumn("at", F.monotonically_increasing_id()).write.parquet(folder)
     scored = spark.read.parquet(folder)
     rare = scored.select("at", F.explode("rare").alias("key")).join(model.words, "key").groupBy("at").agg(
         F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("rare_gained"))
+    grams = scored.select("at", F.explode("grams").alias("gram"))
+    gains = grams.join(_gram_gains(grams.select("gram"), model, automaton), "gram").groupBy("at").agg(F.sum("gain").alias("gain"))
     ends = F.lit(int(model.texts > 0))
 
     def or_zero(name: str) -> Column:
         return F.coalesce(F.col(name), F.lit(0))
 
     n_tokens = F.col("words") + 1
-    return scored.join(rare, "at", "left").select(
+    return scored.join(rare, "at", "left").join(gains, "at", "left").select(
         "row.*", n_tokens.alias("n_tokens"), (F.col("known") + or_zero("rare_known") + ends).cast("bigint").alias("n_known"),
         (F.col("gained") + or_zero("rare_gained") + math.log10(model.texts + 1)
-         - n_tokens * math.log10(model.tokens + model.vocabulary + 1)).alias("base_score"), "score",
+         - n_tokens * math.log10(model.tokens + model.vocabulary + 1)).alias("base_score"),
+        (F.col("score") + or_zero("gain")).alias("score"),
     )

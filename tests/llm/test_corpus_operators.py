@@ -194,6 +194,30 @@ def test_language_model(docs, none, texts):
     assert language_model.score_texts(docs, blank).count() == len(texts)
 
 
+@pytest.mark.parametrize("share", [0, 1e-3, 0.02, 1])
+def test_language_model_uses_every_gram(docs, texts, monkeypatch, share):
+    monkeypatch.setattr(language_model, "STATE_SHARE", share)
+    size, arcs = language_model.ORDER - 1, {}
+    raw = [b"\xff" * size + re.sub("[A-Z]", lambda m: m[0].lower(), t or "").encode() + b"\xff" for t in texts]
+    for t in raw[::2]:
+        for i in range(size, len(t)):
+            for k in range(size + 1):
+                arcs.setdefault(t[i - k : i], Counter())[t[i]] += 1
+
+    def chance(context: bytes, byte: int) -> float:
+        lower = chance(context[1:], byte) if context else 1 / 256
+        if context not in arcs:
+            return lower
+        own, total = arcs[context], sum(arcs[context].values())
+        return (max(own[byte] - 0.75, 0) + 0.75 * len(own) * lower) / total
+
+    model = language_model.LanguageModel(docs.where("doc_id % 2 = 0"))
+    for row in language_model.score_texts(docs, model).collect():
+        t = raw[row.doc_id]
+        expected = sum(np.log10(chance(t[i - size : i], t[i])) for i in range(size, len(t)))
+        assert row.score == pytest.approx(expected, rel=1e-5), row.doc_id
+
+
 def test_quality_rules_learn_held_out_labels(spark, none):
     rng = random.Random(8)
     rows = [(i, " ".join(w + "#$%"[: 3 * (i % 2)] for w in sentence(rng, 40).split()), 1 - i % 2) for i in range(300)]
