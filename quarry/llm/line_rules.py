@@ -28,12 +28,16 @@ MAX_SYMBOLS_PER_WORD = 0.3
 MAX_SEPARATORS_PER_WORD = 0.2
 MAX_SHOUTS_PER_WORD = 0.3
 
-#: Wording of page furniture; a short line holding any of it fails.
+#: Wording of page furniture, in whole words; a short line fails when it makes up most of its words.
 BOILERPLATE = (
-    "cookie policy|privacy policy|terms of (use|service)|all rights reserved|javascript|"
-    "sign (in|up)|log in|subscribe|read more|click here|share this|skip to content|powered by"
+    r"(?<![\p{L}\p{N}])("
+    r"cookie policy|privacy policy|terms of (use|service)|((copyright|©|\(c\)).*)?all rights reserved|"
+    r"((please )?(enable|activate|turn on) )?javascript( is (disabled|required))?( in your browser)?|"
+    r"sign (in|up)|log in|subscribe( to our newsletter)?|read more|click here|share this|skip to content|powered by"
+    r")(?![\p{L}\p{N}])"
 )
 BOILERPLATE_MAX_WORDS = 12
+SPOKEN_WORD = r"[\p{L}\p{N}][^\x20\x09-\x0D]*"
 
 
 def words_of(text: Column) -> Column:
@@ -76,13 +80,20 @@ def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
     )
 
 
+def mostly_boilerplate(line: Column) -> Column:
+    """Whether page furniture makes up more than half of a line's words; bare punctuation is no word."""
+    return with_value(F.lower(line), lambda low: low.rlike(BOILERPLATE) & (
+        2 * F.regexp_count(F.regexp_replace(low, BOILERPLATE, " "), F.lit(SPOKEN_WORD)) < F.regexp_count(low, F.lit(SPOKEN_WORD))
+    ))
+
+
 def line_passes(line: Column) -> Column:
     """Whether a line reads as text: no symbol noise, menu separators, shouting or page furniture."""
     return with_value(F.regexp_count(line, F.lit(WORD)), lambda n_words: ~(
         (F.regexp_count(line, F.lit(r"[#*$%&<>]")) > MAX_SYMBOLS_PER_WORD * n_words)
         | (F.regexp_count(line, F.lit(r"\|")) > MAX_SEPARATORS_PER_WORD * n_words)
         | (F.regexp_count(line, F.lit("!")) > MAX_SHOUTS_PER_WORD * n_words)
-        | ((n_words <= BOILERPLATE_MAX_WORDS) & F.lower(line).rlike(BOILERPLATE))
+        | ((n_words <= BOILERPLATE_MAX_WORDS) & mostly_boilerplate(line))
     ))
 
 

@@ -101,6 +101,18 @@ def test_line_rules(docs, none, texts):
     assert line_rules.keep_clean_documents(none).count() == 0
 
 
+def test_only_lines_of_boilerplate_fail(spark):
+    clean = ["The design in this old village is older than its church.", "She wrote javascript for the museum at night.",
+             "The catalog in the hall lists all of them.", "Readers who subscribe early get the first print."]
+    furniture = ["Log in", "Read more.", "Sign in / Register", "Please enable JavaScript in your browser.",
+                 "© 2020 Some Body Inc. All rights reserved.", "Privacy Policy - Terms of Use - Help", "SUBSCRIBE"]
+    text = "\n".join(line for pair in zip(clean + clean, furniture) for line in pair)
+    row = line_rules.judge_documents(spark.createDataFrame([(text,)], "text string")).first()
+    assert row.clean_text.split("\n") == (clean + clean)[: len(furniture)]
+    alone = spark.createDataFrame([(clean[0],)], "text string")
+    assert line_rules.keep_clean_documents(alone).first().text == clean[0]
+
+
 def test_repeated_lines(docs, none, texts):
     earlier, expected = [], set()
     for i, text in enumerate(texts):
