@@ -5,6 +5,9 @@ hashes the smallest is kept, the rightmost one where several are equal. Two text
 passage of at least ``gram + window - 1`` bytes therefore share a kept hash, and its position says
 where the passage lies.
 
+Short texts take a smaller window, an eighth of their bytes, so that they match by short passages too.
+What a wide window keeps, a smaller one keeps as well; between two texts the wider window decides.
+
 An empty or null text has no hashes. A text shorter than ``gram`` is hashed as a whole.
 """
 
@@ -17,8 +20,10 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from quarry.llm.batches import add_column
 
-GRAM = 32
-WINDOW = 128
+GRAM = 16
+WINDOW = 32
+#: The window is at most this part of a text's bytes.
+WINDOW_PART = 8
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
@@ -55,12 +60,16 @@ class Winnower:
         value *= _MIX
         return (value >> np.uint64(32)).astype(np.uint32)
 
-    def select(self, raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+    def select_by_length(self, raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """As ``select``, with a smaller window for short texts."""
+        return self.select(raw, max(1, min(self.window, len(raw) // WINDOW_PART)))
+
+    def select(self, raw: bytes, window: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The kept hashes and their byte positions, in text order."""
         if not raw:
             return np.empty(0, np.uint32), np.empty(0, np.int64)
         hashes = self.gram_hashes(raw)
-        width = min(self.window, len(hashes))
+        width = min(window or self.window, len(hashes))
         # the low half of a key grows leftwards, so the smallest key is the rightmost smallest hash
         back = np.arange(len(hashes) - 1, -1, -1, dtype=np.uint64)
         keys = (hashes.astype(np.uint64) << np.uint64(32)) | back
@@ -84,7 +93,7 @@ def add_fingerprints(docs: DataFrame, text: str = "text", output: str = "fingerp
         winnower = Winnower(gram, window)
 
         def run(texts: list[bytes]) -> list[dict]:
-            found = map(winnower.select, texts)
+            found = map(winnower.select_by_length, texts)
             return [{"hashes": h.view(np.int32).tolist(), "positions": p.tolist()} for h, p in found]
 
         return run

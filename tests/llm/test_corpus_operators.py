@@ -168,6 +168,18 @@ def test_fingerprints_of_rows(docs, none, texts):
     assert fingerprints.add_fingerprints(none).count() == 0
 
 
+def test_short_texts_that_share_half_match(spark):
+    rng = random.Random(4)
+    rows = []
+    for n in range(50, 301, 2):
+        a, b = sentence(rng, 150)[:n], sentence(rng, 150)[:n]
+        rows.append((a, a[: n // 2] + b[n // 2 :]))
+    pairs = fingerprints.add_fingerprints(spark.createDataFrame(rows, "text string, edited string"))
+    pairs = fingerprints.add_fingerprints(pairs, "edited", "other")
+    near = fingerprints.likeness(pairs["fingerprint.hashes"], pairs["other.hashes"])
+    assert pairs.where(near == 0).count() == 0
+
+
 def test_mix_meets_targets(docs, none):
     queue = mixing.queue_documents(docs).collect()
     for source in {r.source for r in queue}:
