@@ -11,6 +11,7 @@ A null text counts as empty. Empty texts have no words and no matches.
 from __future__ import annotations
 
 import re
+from importlib import resources
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,23 +28,80 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-#: Licence notices and texts with their labels.
+def _gnu_notice(name: str, version: str) -> tuple[str, str]:
+    """The grant in file headers, with the version behind or before the name."""
+    return (f"under the terms of the gnu {name} [as published by the free software foundation] [inc] [either] version {version} "
+            "[of the license] [or at your option any later version]", f"under the terms of version {version} of the gnu {name}")
+
+
+_BSD_CONDITIONS = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+    "following conditions are met <1> redistributions of source code must retain the above copyright notice this list of "
+    "conditions and the following disclaimer <1> redistributions in binary form must reproduce the above copyright notice "
+    "this list of conditions and the following disclaimer in the documentation and or other materials provided with the "
+    "distribution "
+)
+_BSD_ADVERTISING = (
+    "<1> all advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement <30> "
+)
+_BSD_NAMES = (
+    "<1> neither the name [of] <15> nor the names of <8> may be used to endorse or promote products derived from this "
+    "software without specific prior written permission "
+)
+_BSD_DISCLAIMER = (
+    "this software is provided by <12> as is and any express or implied warranties including but not limited to the "
+    "implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall <12> be "
+    "liable for any direct indirect incidental special exemplary or consequential damages including but not limited to "
+    "procurement of substitute goods or services loss of use data or profits or business interruption however caused and "
+    "on any theory of liability whether in contract strict liability or tort including negligence or otherwise arising in "
+    "any way out of the use of this software even if advised of the possibility of such damage"
+)
+
+
+def _full_text(label: str) -> str:
+    return resources.files(__package__).joinpath("license_texts", f"{label}.txt").read_text("utf-8")
+
+
+#: Licence notices and texts with their labels; a label may have several templates.
 TEMPLATES = {
     "apache-2.0": "[this work is] licensed under the apache license version 2 0",
     "mit": "[this work is] released under the mit license",
     "cc-by-4.0": "[this work is] licensed under [a] [the] [creative commons attribution] cc by 4 0 [international] [license]",
     "cc-by-nc-4.0": "[this work is] licensed under [a] [the] cc by nc 4 0 [international] [license]",
     "cc-by-sa-4.0": "[this work is] licensed under [a] [the] cc by sa 4 0 [international] [license]",
-    "gpl-2.0": "licensed under the gnu general public license [gpl] version 2 [0]",
-    "gpl-3.0": "licensed under the gnu general public license [gpl] version 3 [0]",
+    "gpl-2.0": ("licensed under the gnu general public license [gpl] version 2 [0]", *_gnu_notice("general public license", "2")),
+    "gpl-3.0": ("licensed under the gnu general public license [gpl] version 3 [0]", *_gnu_notice("general public license", "3")),
+    "lgpl-2.0": _gnu_notice("library general public license", "2"),
+    "lgpl-2.1": _gnu_notice("lesser general public license", "2 1"),
+    "lgpl-3.0": _gnu_notice("lesser general public license", "3"),
+    "agpl-3.0": _gnu_notice("affero general public license", "3"),
+    "mpl-2.0": "subject to the terms of the mozilla public license [v] [version] 2 0",
     "mit-text": (
         "permission is hereby granted free of charge to any person obtaining a copy of this software and "
         "associated documentation files the software to deal in the software without restriction including "
         "without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies "
-        "of the software and to permit persons to whom the software is furnished to do so subject to the following conditions"
+        "of the software and to permit persons to whom the software is furnished to do so subject to the following conditions "
+        "the above copyright notice and this permission notice [including the next paragraph] shall be included in all copies "
+        "or substantial portions of the software the software is provided as is without warranty of any kind express or "
+        "implied including but not limited to the warranties of merchantability fitness for a particular purpose and "
+        "[noninfringement] [non infringement] in no event shall <12> be liable for any claim damages or other liability "
+        "whether in an action of contract tort or otherwise arising from out of or in connection with the software or the use "
+        "or other dealings in the software"
+    ),
+    "isc-text": (
+        "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted "
+        "provided that the above copyright notice and this permission notice appear in all copies the software is provided as "
+        "is and <12> disclaims all warranties with regard to this software including all implied warranties of merchantability "
+        "and fitness in no event shall <12> be liable for any special direct indirect or consequential damages or any damages "
+        "whatsoever resulting from loss of use data or profits whether in an action of contract negligence or other tortious "
+        "action arising out of or in connection with the use or performance of this software"
     ),
+    "bsd-2-clause-text": _BSD_CONDITIONS + _BSD_DISCLAIMER,
+    "bsd-3-clause-text": _BSD_CONDITIONS + _BSD_NAMES + _BSD_DISCLAIMER,
+    "bsd-4-clause-text": _BSD_CONDITIONS + _BSD_ADVERTISING + _BSD_NAMES + _BSD_DISCLAIMER,
     "copyright-notice": "copyright [c] <6> all rights reserved",
-}
+} | {f"{label}-text": _full_text(label) for label in ("apache-2.0", "gpl-2.0", "gpl-3.0", "lgpl-2.1", "lgpl-3.0", "mpl-2.0")}
 
 WORD_BYTES = np.array([48 <= b < 58 or 97 <= b < 123 or b >= 128 for b in range(256)])
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -105,9 +163,10 @@ class Automaton:
 class LicenseScanner:
     """Finds phrases and templates in texts; only words that can open one start an automaton."""
 
-    def __init__(self, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES):
+    def __init__(self, phrases: dict[str, str] = PHRASES, templates: dict[str, str | tuple[str, ...]] = TEMPLATES):
         self.automata = [(label, False, Automaton(p)) for p, label in phrases.items()]
-        self.automata += [(label, True, Automaton(t)) for label, t in templates.items()]
+        for label, wording in templates.items():
+            self.automata += [(label, True, Automaton(t)) for t in ([wording] if isinstance(wording, str) else wording)]
         self.openers: dict[bytes, list] = {}
         for entry in self.automata:
             for word in entry[2].steps[0]:
@@ -130,7 +189,7 @@ class LicenseScanner:
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", output: str = "licenses",
-                  phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES) -> DataFrame:
+                  phrases: dict[str, str] = PHRASES, templates: dict[str, str | tuple[str, ...]] = TEMPLATES) -> DataFrame:
     """``docs`` with the struct column ``output``: the number of words, and every match.
 
     A match has its label, first word (from 0), number of words, and whether a template (rather than

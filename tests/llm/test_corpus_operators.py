@@ -202,6 +202,30 @@ def test_license_templates(spark, none):
     assert licenses.scan_licenses(none).count() == 0
 
 
+def test_license_texts_and_file_headers():
+    scanner = licenses.LicenseScanner()
+
+    def labels(text: str) -> set[str]:
+        return {m["label"] for m in scanner.scan(text.encode())["matches"] if m["template"]}
+
+    def filled(template: str) -> str:
+        return re.sub(r"<\d+>", "somebody", re.sub(r"\[[^\]]+\]", "", template))
+
+    mit = filled(licenses.TEMPLATES["mit-text"])
+    assert labels(mit) == {"mit-text"}
+    assert labels(mit.replace("the software is provided", "the software shall be used for good not evil the software is provided")) == set()
+    assert labels(mit[: mit.index("the above copyright")]) == set()
+    for name in ["isc", "bsd-2-clause", "bsd-3-clause", "bsd-4-clause", "mpl-2.0", "apache-2.0", "gpl-2.0", "gpl-3.0", "lgpl-2.1", "lgpl-3.0"]:
+        assert f"{name}-text" in labels(filled(licenses.TEMPLATES[f"{name}-text"])), name
+    header = """ * it under the terms of the GNU {} as published by
+     * the Free Software Foundation, either version {} of the License, or (at your option) any later version."""
+    assert labels(header.format("General Public License", 3)) == {"gpl-3.0"}
+    assert labels(header.format("General Public License", 2)) == {"gpl-2.0"}
+    assert labels(header.format("Lesser General Public License", 2.1)) == {"lgpl-2.1"}
+    assert labels("under the terms of version 2 of the GNU General Public License") == {"gpl-2.0"}
+    assert labels("This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0.") == {"mpl-2.0"}
+
+
 def test_language_model(docs, none, texts):
     model = language_model.LanguageModel(docs)
     rows = {r.doc_id: r for r in language_model.score_texts(docs, model).collect()}
