@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import raw_values, slices
@@ -150,6 +150,11 @@ def _compare_blocks(similarity: float):
     return compare
 
 
+def text_digest(text: str) -> Column:
+    """What equal texts have in common; null counts as empty."""
+    return F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary"))
+
+
 def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,
                          recall: float = TARGET_RECALL) -> DataFrame:
     """(``key``, class_id, n_links) for every row of ``docs``.
@@ -157,9 +162,14 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     class_id is the smallest key among the documents connected by links; n_links counts the other
     documents that are similar enough, equal ones included. Rows without a key are compared too.
     """
+    return _classes(docs, key, text, similarity, recall).select(F.col("id").alias(key), F.col("first.first_id").alias("class_id"), "n_links")
+
+
+def _classes(docs: DataFrame, key: str, text: str, similarity: float, recall: float) -> DataFrame:
+    """(id, digest, first, n_links) for every row; ``first`` has the smallest key of the class and its text's digest."""
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "near-duplicates")
     rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows = rows.withColumn("digest", F.md5(F.col("text").cast("binary")))
+    rows = rows.withColumn("digest", text_digest("text"))
     kind = rows.schema["id"].dataType.simpleString()
     rows.mapInArrow(
         _signatures(TREES, prefix_length(similarity, recall)), f"id {kind}, digest string, n_runs bigint, prefixes array<bigint>"
@@ -202,14 +212,21 @@ def find_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     per_text = links.groupBy("node").agg(F.sum("links").alias("links"))
     labelled = texts.drop("prefixes").join(classes, "node", "left").join(per_text, "node", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-    named = labelled.groupBy("component").agg(F.min("first_id").alias("class_id"))
+    keyed = F.when(F.col("first_id").isNotNull(), F.struct("first_id", "digest"))
+    named = labelled.groupBy("component").agg(F.min(keyed).alias("first"))
     result = labelled.join(named, "component").select(
-        "digest", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return signed.select("id", "digest").join(result, "digest").select(F.col("id").alias(key), "class_id", "n_links")
+        "digest", "first", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    return signed.select("id", "digest").join(result, "digest").select("id", "digest", "first", "n_links")
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each class, that of the smallest key; rows without a key stay."""
-    extra = find_near_duplicates(docs, key, text).where(~F.col(key).eqNullSafe(F.col("class_id"))).select(key).distinct()
-    kept = docs.join(extra, key, "left_anti")
-    return kept.where(F.col(key).isNotNull()).dropDuplicates([key]).unionByName(kept.where(F.col(key).isNull()))
+    """``docs`` with one document of each class, that of the smallest key; rows without a key stay.
+
+    Different texts under one key are different documents, each judged by its own class.
+    """
+    found = _classes(docs, key, text, SIMILARITY, TARGET_RECALL)
+    is_first = F.struct(F.col("id").alias("first_id"), "digest").eqNullSafe(F.col("first"))
+    extra = found.where(~is_first).select(F.col("id").alias(key), F.col("digest").alias("__digest")).distinct()
+    kept = docs.withColumn("__digest", text_digest(text)).join(extra, [key, "__digest"], "left_anti")
+    one_each = kept.where(F.col(key).isNotNull()).dropDuplicates([key, "__digest"])
+    return one_each.unionByName(kept.where(F.col(key).isNull())).select(*docs.columns)

@@ -142,6 +142,13 @@ def test_near_duplicates(docs, none, texts):
     assert near_duplicates.find_near_duplicates(none).count() == 0
 
 
+def test_texts_that_share_a_key_are_judged_apart(spark):
+    a, b, c = (sentence(random.Random(i), 60) for i in range(3))
+    rows = [(1, a), (5, a + " tail"), (5, b), (5, c), (5, c), (7, b), (None, a)]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (5, b), (5, c), (None, a)], key=str)
+
+
 def test_large_group_in_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 7)
     words = sentence(random.Random(1), 300).split()
