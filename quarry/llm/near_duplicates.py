@@ -1,9 +1,9 @@
-"""Near-duplicate documents: a Jaccard join on word n-grams through a MinHash forest.
+"""Near-duplicate documents: a Jaccard join on word n-grams through banded MinHash signatures.
 
 Two documents are linked when the sets of their five-word runs have a Jaccard similarity of at least
 0.8. Equal texts are handled as one text with a number of copies. Each distinct text gets MinHash
-signatures for several trees. In a tree, texts with the same signature prefix meet; prefixes start at
-full length and are shortened until a pair at the threshold meets in some tree with the target
+signatures for several trees (bands). In a tree, texts with the same signature prefix meet. All prefixes
+have one length, the longest at which a pair at the threshold meets in some tree with the target
 probability. Texts that meet, directly or through others, form a candidate group, and all pairs of a
 group are verified exactly.
 
