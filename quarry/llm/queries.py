@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, language_model, licenses, line_dedup, line_rules, mixing, near_duplicates, quality_rules_model, token_files
+from quarry.llm import bpe, collocations, divergence, language_model, licenses, line_dedup, line_rules, mixing, near_duplicates, quality_rules_model, sharding, token_files
 from quarry.session import run_folder
 
 
@@ -118,3 +118,28 @@ def repeated_line_removals(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id").join(removals, "doc_id", "left").select(
         "doc_id", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
         F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words of each language that hold together best."""
+    return collocations.mine_collocations(documents(spark, folder))
+
+
+#: 40 equal shards, and the same with one more in a region of its own.
+SHARD_TREE = sharding.even_tree(regions=4, racks=5, shards=2)
+GROWN_TREE = SHARD_TREE | {"region 4": {"rack 0": {40: 1.0}}}
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document goes among 40 shards, its place there, and where it would go among 41."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = documents(spark, folder).select(
+        "doc_id", (F.octet_length(text) + 16).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"))
+    grown = sharding.assign_shards(docs, GROWN_TREE, output="grown_shard")
+    return sharding.number_slots(sharding.assign_shards(grown, SHARD_TREE)).select(
+        "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words differ from those of every other source of its language, and by which terms."""
+    return divergence.audit_sources(documents(spark, folder))
