@@ -34,7 +34,8 @@ from quarry.session import run_folder
 BREAKS = byte_set([*b".,;:!?", *range(0x0A, 0x0E)])
 BETWEEN = BREAKS | byte_set(b" \t")
 
-SHARDS = 5
+#: More shards mean a lower support in each, which lets more rare phrases pass.
+SHARDS = 2
 #: Hashes are dealt to this many tasks' worth of ranges; each range is held in memory by itself.
 RANGE_BITS = 12
 #: Hashed phrases are told apart by this many bits while mining, and by ``FILTER_BITS`` afterwards.
