@@ -41,6 +41,8 @@ RANGE_BITS = 12
 #: Hashed phrases are told apart by this many bits while mining, and by ``FILTER_BITS`` afterwards.
 CODE_BITS = 44
 FILTER_BITS = 28
+#: Each language's phrases are ranked in so many parts before the best of them meet.
+PARTS = 64
 #: A pass splits this many bytes of text at once.
 SLICE_BYTES = 8 << 20
 
@@ -188,6 +190,9 @@ def mine_collocations(docs: DataFrame, text: str = "text", lang: str = "lang", m
         F.max("a").alias("longer"))
     free = weakest.join(covers, ["lang", "phrase"], "left").where(
         F.col("longer").isNull() | (100 * F.col("longer") < covered_percent * F.col("a")))
-    best = top_k_per_group(free.select("lang", "phrase", "a", "cut.*"), top, ["lang"], [F.desc("score"), F.desc("a"), F.asc("phrase")])
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    # A language may hold most phrases, so the best of each part of it are found first.
+    parted = free.select("lang", "phrase", "a", "cut.*", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)).alias("part"))
+    best = top_k_per_group(top_k_per_group(parted, top, ["lang", "part"], order), top, ["lang"], order)
     totals = counts.where("n_words = 0").select("lang", "n")
     return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
