@@ -13,6 +13,8 @@ the rows to one per (user, product) pair, since only the pair's best rating can
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,11 +49,11 @@ def normalize_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
-def user_product_pairs(ratings: DataFrame) -> DataFrame:
-    """One row per (user_id, product_id): how many counted ratings, their sum and maximum."""
+def user_product_pairs(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per (by..., user_id, product_id): how many counted ratings, their sum and maximum."""
     return (
         counted_ratings(ratings)
-        .groupBy("user_id", "product_id")
+        .groupBy(*by, "user_id", "product_id")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.sum("rating").alias("rating_sum"),
@@ -60,20 +62,20 @@ def user_product_pairs(ratings: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_with_user_mean(pairs: DataFrame) -> DataFrame:
-    means = pairs.groupBy("user_id").agg(
-        (F.sum("rating_sum") / F.sum("n")).alias("user_mean")
-    )
-    return pairs.join(means, "user_id")
+def _with_user_mean(pairs: DataFrame, ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``pairs`` with each user's mean, taken from the rows, so that pairs are only shuffled once."""
+    means = counted_ratings(ratings).groupBy(*by, "user_id").agg(F.avg("rating").alias("user_mean"))
+    return pairs.join(means, [*by, "user_id"])
 
 
-def max_normalized_ratings(ratings: DataFrame, floor: float | None = None) -> DataFrame:
-    """(product_id, max_norm_rating): each product's largest user-normalized rating.
+def max_normalized_ratings(ratings: DataFrame, floor: float | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """(by..., product_id, max_norm_rating): each product's largest user-normalized rating.
 
-    The true maximum is kept even when negative; pass ``floor`` to clamp scores from below.
+    The true maximum is kept even when negative; pass ``floor`` to clamp scores from below. ``by`` names
+    columns that split the rows into independent sets, such as files.
     """
-    pairs = _pairs_with_user_mean(user_product_pairs(ratings))
-    scores = pairs.groupBy("product_id").agg(
+    pairs = _with_user_mean(user_product_pairs(ratings, by), ratings, by)
+    scores = pairs.groupBy(*by, "product_id").agg(
         F.max(F.col("rating_max") - F.col("user_mean")).alias("max_norm_rating")
     )
     if floor is not None:
@@ -108,6 +110,12 @@ def top_products(ratings: DataFrame, t: int = 10) -> DataFrame:
     return rank_scores(max_normalized_ratings(ratings), t)
 
 
+def top_products_by(ratings: DataFrame, by: Sequence[str], t: int = 10) -> DataFrame:
+    """(by..., rank, product_id, max_norm_rating): the ``t`` best products of each set of rows by itself."""
+    scores = _ranked_scores(max_normalized_ratings(ratings, by=by))
+    return top_k_per_group(scores, t, by, _score_order()).select(*by, "rank", "product_id", "max_norm_rating")
+
+
 def top_products_per_year(ratings: DataFrame, t: int = 10) -> DataFrame:
     """(year, rank, product_id, max_norm_rating): the ``t`` best products of each rating year.
 
@@ -115,14 +123,9 @@ def top_products_per_year(ratings: DataFrame, t: int = 10) -> DataFrame:
     given in that calendar year of ``rated_at``.
     """
     dated = counted_ratings(ratings).withColumn("year", F.year("rated_at"))
-    pairs = dated.groupBy("user_id", "product_id", "year").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("rating").alias("rating_sum"),
-        F.max("rating").alias("rating_max"),
-    )
-    means = pairs.groupBy("user_id").agg((F.sum("rating_sum") / F.sum("n")).alias("user_mean"))
+    pairs = user_product_pairs(dated, ["year"])
     scores = (
-        pairs.join(means, "user_id")
+        _with_user_mean(pairs, ratings)
         .groupBy("year", "product_id")
         .agg(F.max(F.col("rating_max") - F.col("user_mean")).alias("max_norm_rating"))
     )
@@ -132,7 +135,7 @@ def top_products_per_year(ratings: DataFrame, t: int = 10) -> DataFrame:
 
 def product_rating_summary(ratings: DataFrame) -> DataFrame:
     """(product_id, n_ratings, n_users, mean_rating, max_norm_rating) per rated product."""
-    pairs = _pairs_with_user_mean(user_product_pairs(ratings))
+    pairs = _with_user_mean(user_product_pairs(ratings), ratings)
     return pairs.groupBy("product_id").agg(
         F.sum("n").alias("n_ratings"),
         F.count(F.lit(1)).alias("n_users"),

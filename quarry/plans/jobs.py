@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quarry.operators import ratings as R
 from quarry.operators import silhouette as SI
 from quarry.session import run_folder
+from quarry.sources import corpus as C
 from quarry.sources import point_lines as P
 from quarry.sources import rating_lines as RL
 from quarry.sources.tables import read_table
@@ -80,6 +81,33 @@ def silhouette_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/report")
 
 
+def _as_text_files(spark: SparkSession, folder: str, table: str, path: str) -> DataFrame:
+    """Export a table of raw lines as one text file per source file, and read the files' lines back."""
+    C.export_text_files(read_table(spark, folder, table), path, ties=["line_id"])
+    return C.read_lines(spark, path, exported=True)
+
+
+def silhouette_report_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole silhouette program on text files of labelled points, one clustering per file.
+
+    Points are known by their file and line number, so the sample and both scores stay the same however
+    the files are split.
+    """
+    root = run_folder(spark, "silhouette_report_from_files")
+    P.ingest(_as_text_files(spark, folder, "point_lines", f"{root}/files"), f"{root}/points", f"{root}/quarantine")
+    return SI.silhouette_report(spark.read.parquet(f"{root}/points"), T, SEED, by=["source_file"]).select(
+        "source_file", "n_points", "n_clusters", "sample_size", "approx_silh_full", "exact_silh_sample"
+    )
+
+
+def top_products_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole ratings program on text files of ratings, each file ranked by itself."""
+    root = run_folder(spark, "top_products_from_files")
+    lines = _as_text_files(spark, folder, "rating_lines", f"{root}/files")
+    RL.ingest(lines, f"{root}/records", f"{root}/quarantine", keep=["source_file"])
+    return R.top_products_by(spark.read.parquet(f"{root}/records"), ["source_file"], TOP_T)
+
+
 ACCURACY_TS = (10, 30, 100, 300, 1000, 3000)
 
 

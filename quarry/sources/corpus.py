@@ -1,13 +1,19 @@
-"""Corpus lines as documents, and their export to plain text files.
+"""Lines of text files: as documents, as input of the line parsers, and their export to files.
 
 A document is one line of a source file: ``doc_id`` is the line's id, and the text is kept byte for
 byte (a null text becomes the empty string, since a line of a text file cannot be null). The
 export writes one text file per source file, lines in ``line_no`` order and separated by ``\\n``
 only, so a carriage return or tab inside a document survives the round trip.
+
+Files from elsewhere may end their lines with ``\\n``, ``\\r`` or both together, which
+:func:`read_lines` tells apart by default. A line's id is its file and its number there, so it stays the
+same however the files are split.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,17 +30,19 @@ def documents(corpus_lines: DataFrame) -> DataFrame:
     )
 
 
-def export_text_files(docs: DataFrame, path: str) -> None:
+def export_text_files(docs: DataFrame, path: str, ties: Sequence[str] = ()) -> None:
     """Write one text file per source_file under ``path/source_file=<name>/``, in line order.
 
+    Lines of equal number are ordered by the columns ``ties``.
+
     Each source file's lines go to one writer task, sorted by line_no (the sort spills, so a
     large file needs no more memory than a small one).
     """
     (
-        docs.select("source_file", "line_no", F.col("text").alias("value"))
+        docs.select("source_file", "line_no", *ties, F.col("text").alias("value"))
         .repartition("source_file")
-        .sortWithinPartitions("source_file", "line_no")
-        .drop("line_no")
+        .sortWithinPartitions("source_file", "line_no", *ties)
+        .select("source_file", "value")
         .write.option("lineSep", LINE_SEPARATOR)
         .partitionBy("source_file")
         .text(path)
@@ -62,15 +70,26 @@ def number_lines(lines: DataFrame, file_col: str = "source_file", block_col: str
     )
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """(source_file, line_no, text) from an export written by :func:`export_text_files`."""
-    raw = (
-        spark.read.schema("value string, source_file string")
-        .option("lineSep", LINE_SEPARATOR)
-        .text(path)
-        .select("value", "source_file", F.col("_metadata.file_block_start").alias("_block"))
+def read_lines(spark: SparkSession, path: str, exported: bool = False, line_end: str | None = None) -> DataFrame:
+    """(line_id, source_file, line_no, text): every line of the text files under ``path``.
+
+    ``line_id`` is the file, a colon and the line's number, counted from 1. ``source_file`` is the file's
+    path, or for an export by :func:`export_text_files` the name it was written under. Lines end at
+    ``line_end``, or at a line feed, a carriage return or the two together.
+    """
+    reader = spark.read if line_end is None else spark.read.option("lineSep", line_end)
+    if exported:
+        reader = reader.schema("value string, source_file string")
+    file = F.col("source_file") if exported else F.col("_metadata.file_path").alias("source_file")
+    raw = reader.text(path).select("value", file, F.col("_metadata.file_block_start").alias("_block"))
+    return number_lines(raw).select(
+        F.concat_ws(":", "source_file", "line_no").alias("line_id"), "source_file", "line_no", F.col("value").alias("text")
     )
-    return number_lines(raw).select("source_file", "line_no", F.col("value").alias("text"))
+
+
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """(source_file, line_no, text) from an export, exactly as it was written."""
+    return read_lines(spark, path, exported=True, line_end=LINE_SEPARATOR).drop("line_id")
 
 
 def export_mismatches(docs: DataFrame, back: DataFrame) -> DataFrame:
@@ -82,24 +101,5 @@ def export_mismatches(docs: DataFrame, back: DataFrame) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, source_file, line_no, text): every line of the text files under ``path``.
-
-    ``source_file`` is the file's path and ``line_no`` its 1-based position in the file; the
-    id is unique but depends on how the files are split into partitions, so use
-    (source_file, line_no) as the stable key.
-    """
-    raw = (
-        spark.read.option("lineSep", LINE_SEPARATOR)
-        .text(path)
-        .select(
-            F.col("_metadata.file_path").alias("source_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.col("value"),
-        )
-    )
-    return number_lines(raw).select(
-        F.monotonically_increasing_id().alias("doc_id"),
-        "source_file",
-        "line_no",
-        F.col("value").alias("text"),
-    )
+    """(doc_id, source_file, line_no, text): every line of the text files under ``path`` as a document."""
+    return documents(read_lines(spark, path))

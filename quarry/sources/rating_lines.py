@@ -12,6 +12,8 @@ Parsing is a per-row projection (split, then array functions), so lines are neve
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,16 +57,17 @@ def records_type() -> str:
     return "array<struct<product_id:string,user_id:string,rating:double>>"
 
 
-def rating_records(classified: DataFrame) -> DataFrame:
-    """(line_id, record_no, product_id, user_id, rating): one row per record of a good line.
+def rating_records(classified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """(line_id, keep..., record_no, product_id, user_id, rating): one row per record of a good line.
 
     Malformed lines carry no records, so no filter is needed (a filter would be pushed below
     the parse and repeat it).
     """
     return classified.select(
-        "line_id", F.posexplode("records").alias("record_no", "r")
+        "line_id", *keep, F.posexplode("records").alias("record_no", "r")
     ).select(
         "line_id",
+        *keep,
         F.col("record_no").cast("int"),
         F.col("r.product_id").alias("product_id"),
         F.col("r.user_id").alias("user_id"),
@@ -103,13 +106,13 @@ def parse_ratings(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     return rating_records(classified)
 
 
-def ingest(lines: DataFrame, records_path: str, quarantine_path: str) -> None:
-    """Write the parsed records and the quarantined lines as Parquet tables."""
+def ingest(lines: DataFrame, records_path: str, quarantine_path: str, keep: Sequence[str] = ()) -> None:
+    """Write the parsed records, with the lines' columns ``keep``, and the quarantined lines as Parquet tables."""
     # Both outputs come from one parse: the classified lines are kept (memory, then disk) for
     # the two writes; a lost block is recomputed from the input lines.
     classified = classify_rating_lines(lines).persist()
     try:
-        rating_records(classified).write.parquet(records_path)
+        rating_records(classified, keep).write.parquet(records_path)
         malformed_lines(classified).write.parquet(quarantine_path)
     finally:
         classified.unpersist()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from quarry.sources.point_lines import classify_point_lines
 from quarry.operators import ratings as R
 from quarry.plans import jobs as plans
 from quarry.plans.checks import check_sql
+from quarry.sources import corpus as C
 from quarry.sources import point_lines as P
 from quarry.sources import rating_lines as RL
 from tests.compare import assert_same_rows, duck_frame, spark_frame
@@ -23,6 +26,8 @@ KEYED = {
     "quarantine_point_lines": ["line_id"],
     "point_file_exact_silhouettes": ["source_file"],
     "silhouette_report_job": ["source_file"],
+    "silhouette_report_from_files": ["source_file"],
+    "top_products_from_files": ["source_file", "rank"],
 }
 
 
@@ -119,3 +124,43 @@ def test_wide_and_carriage_return_point_lines(spark):
 def test_distinct_estimates_count_empty_strings(spark):
     docs = spark.createDataFrame([(1, " a")], "doc_id long, text string")
     assert approx_distinct_words(docs).first()[0] == 2
+
+
+@pytest.mark.parametrize("split", ["64", "1000000"])
+def test_parsers_read_files_with_any_line_end(spark, scratch, split):
+    # Made-up files that mix the three line ends; one has no end after its last line.
+    os.makedirs(f"{scratch}/in")
+    points = "".join(f"{i}.5,{i % 7},{i % 3}{end}" for i, end in zip(range(90), ["\n", "\r\n", "\r", "\n\n", "\r\r\n"] * 18))
+    texts = {"points.csv": points, "ratings.csv": "p1,u1,5,1\r\np2,u1,1\rp1,u1\n\np3,u2,3,7"}
+    for name, text in texts.items():
+        with open(f"{scratch}/in/{name}", "w", newline="") as f:
+            f.write(text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    try:
+        lines = C.read_lines(spark, f"{scratch}/in").withColumn("source_file", F.element_at(F.split("source_file", "/"), -1)).collect()
+        read = C.read_lines(spark, f"{scratch}/in/points.csv")
+        found = {r.point_id.rsplit("/", 1)[1]: (r.features, r.cluster_id) for r in P.parse_points(read).collect()}
+        records = RL.parse_ratings(C.read_lines(spark, f"{scratch}/in/ratings.csv")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    for name, text in texts.items():
+        want = list(enumerate(text.replace("\r\n", "\n").replace("\r", "\n").removesuffix("\n").split("\n"), 1))
+        assert sorted((r.line_no, r.text) for r in lines if r.source_file == name) == want
+    numbered = enumerate(points.replace("\r\n", "\n").replace("\r", "\n").split("\n"), 1)
+    want = {f"points.csv:{n}": line.split(",") for n, line in numbered if line}
+    assert found == {k: ([float(x), float(y)], int(c)) for k, (x, y, c) in want.items()}
+    assert sorted((r.line_id.rsplit(":", 1)[1], r.product_id, r.rating) for r in records) == [
+        ("1", "p1", 5.0), ("2", "p2", 1.0), ("5", "p3", 3.0)]
+
+
+def test_file_programs_do_not_depend_on_splits(spark, sf0001):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for program in (plans.silhouette_report_from_files, plans.top_products_from_files):
+        whole = spark_frame(program(spark, sf0001))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+        try:
+            split = spark_frame(program(spark, sf0001))
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        assert_same_rows(split, whole, ["source_file"] + (["rank"] if "rank" in whole else []), rel=1e-12, abs_=1e-12)
