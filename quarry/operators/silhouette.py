@@ -345,16 +345,3 @@ def cluster_separation(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         ).alias("p"),
     )
     return pairs.select(*by, "cluster_id", "p.other_cluster_id", "p.mean_sqdist")
-
-
-def silhouette_reports(points: DataFrame, ts: Sequence[int], seed: int = DEFAULT_SEED) -> DataFrame:
-    """(t, n_points, n_clusters, sample_size, approx_silh_full, exact_silh_sample) for every t.
-
-    Each t draws its own sample from the same hash values, so a larger t keeps a superset. All t are
-    scored in the same passes over the points: one for sizes, one for summaries, one for scores.
-    """
-    ts = sorted({int(t) for t in ts})
-    if not ts or min(ts) < 1:
-        raise ValueError("sample sizes t must be at least 1")
-    each = points.withColumn("t", F.explode(F.array(*[F.lit(t).cast("long") for t in ts])))
-    return silhouette_report(each, F.col("t"), seed, by=["t"])

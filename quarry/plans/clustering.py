@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import agreement as A
+from quarry.operators import levels as L
 from quarry.operators import sampling as S
 from quarry.operators import silhouette as SI
+from quarry.operators.nearest import add_nearest
 from quarry.session import run_folder
-from quarry.sources.pickups import pickup_points, rejected_pickups
+from quarry.sources.pickups import pickup_points, rejected_pickups, unlabelled_points
 from quarry.sources.tables import read_table
 
 T = 100
@@ -116,28 +119,16 @@ def silhouette_report(spark: SparkSession, folder: str) -> DataFrame:
     return SI.silhouette_report(_points(spark, folder), T, SEED)
 
 
-def _reports_for(points: DataFrame, ts) -> DataFrame:
-    """silhouette_report for every t in ``ts`` in one query."""
-    return SI.silhouette_reports(points, ts, SEED)
-
-
 def silhouette_accuracy_by_t(spark: SparkSession, folder: str) -> DataFrame:
-    """Errors of both sample-based scores against the exact one, for several t in one query.
-
-    Each t draws its own sample from the same hash values and is scored in its own branch of a
-    union, so every branch compiles to compact code over the unreplicated points.
-    """
-    points = _points(spark, folder)
-    report = _reports_for(points, ACCURACY_TS)
-    exact = SI.exact_silhouette(points).select("exact_silhouette").scalar()
-    return report.select(
+    """Errors of both sample-based scores against the exact one, for several t in one pass over the points."""
+    return L.silhouette_reports(_points(spark, folder), ACCURACY_TS, SEED).select(
         F.col("t").cast("int").alias("t"),
         "sample_size",
         "approx_silh_full",
         "exact_silh_sample",
-        exact.alias("exact_silh_full"),
-        F.abs(F.col("approx_silh_full") - exact).alias("approx_abs_error"),
-        F.abs(F.col("exact_silh_sample") - exact).alias("sample_abs_error"),
+        "exact_silh_full",
+        F.abs(F.col("approx_silh_full") - F.col("exact_silh_full")).alias("approx_abs_error"),
+        F.abs(F.col("exact_silh_sample") - F.col("exact_silh_full")).alias("sample_abs_error"),
     )
 
 
@@ -158,9 +149,9 @@ def adaptive_sample_size(spark: SparkSession, folder: str) -> DataFrame:
     series = [ADAPTIVE_START]
     while series[-1] < largest:
         series.append(series[-1] * 2)
-    batch = 3
+    batch = 6
     for start in range(0, len(series), batch):
-        report = _reports_for(points, series[start : start + batch])
+        report = L.silhouette_reports(points, series[start : start + batch], SEED)
         found = (
             report.withColumn("abs_error", F.abs(F.col("approx_silh_full") - F.lit(exact)))
             .filter(F.col("abs_error") <= F.lit(ADAPTIVE_TOLERANCE))
@@ -283,3 +274,44 @@ def hourly_exact_silhouette(spark: SparkSession, folder: str) -> DataFrame:
     return SI.exact_silhouette(points.drop("picked_at"), by=["hour"]).select(
         F.col("hour").cast("int").alias("hour"), "n_points", "n_clusters", "exact_silhouette"
     )
+
+
+OUTLIER_CUTOFFS = (0.1, 1.0)
+
+
+def silhouette_outlier_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cluster, its mean silhouette with and without pickups that lie far from every centroid.
+
+    Squared distances let a handful of GPS faults decide a whole cluster's score. Cutoffs are in degrees.
+    """
+    return L.outlier_sensitivity(_points(spark, folder), OUTLIER_CUTOFFS)
+
+
+def label_unlabelled_pickups(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster with the nearest centroid for every pickup that has a place but no label."""
+    pickups = read_table(spark, folder, "pickups")
+    centers = SI.cluster_moments(pickup_points(pickups)).select(F.col("cluster_id").alias("label"), F.col("centroid").alias("center"))
+    return add_nearest(unlabelled_points(pickups), centers).where("nearest is not null").select(
+        F.col("point_id").alias("pickup_id"), F.col("nearest.label").alias("cluster_id"), F.col("nearest.sqdist").alias("sqdist")
+    )
+
+
+def nearest_base_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the given clustering with one by nearest dispatch base: both scores, and how far they agree.
+
+    The points are written once with both labels, and every figure is taken from that table.
+    """
+    bases = read_table(spark, folder, "pickup_bases").select(F.col("base_code").alias("label"), F.array("lat", "lon").alias("center"))
+    out = run_folder(spark, "nearest_base_clustering") + "/points"
+    add_nearest(_points(spark, folder), bases).withColumn("area", F.col("nearest.label")).drop("nearest").write.parquet(out)
+    points = spark.read.parquet(out)
+    given = SI.exact_silhouette(points)
+    areas = SI.exact_silhouette(points.withColumn("cluster_id", F.col("area"))).select(F.struct("n_clusters", "exact_silhouette").alias("s")).scalar()
+    return given.select(
+        "n_points",
+        "n_clusters",
+        areas["n_clusters"].alias("n_areas"),
+        F.col("exact_silhouette").alias("given_silhouette"),
+        areas["exact_silhouette"].alias("area_silhouette"),
+        A.rand_index(points, "cluster_id", "area").scalar().alias("rand_index"),
+    )

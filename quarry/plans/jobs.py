@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import levels as L
 from quarry.operators import ratings as R
 from quarry.operators import silhouette as SI
 from quarry.session import run_folder
@@ -119,17 +120,7 @@ def point_file_silhouette_accuracy(spark: SparkSession, folder: str) -> DataFram
     file's exact silhouette and the absolute errors of both estimates.
     """
     pts = P.points(P.classify_point_lines(read_table(spark, folder, "point_lines")))
-    parts = [
-        SI.silhouette_report(pts, t, SEED, by=["source_file"]).withColumn("t", F.lit(t))
-        for t in ACCURACY_TS
-    ]
-    reports = parts[0]
-    for part in parts[1:]:
-        reports = reports.unionByName(part)
-    exact = SI.exact_silhouette(pts, by=["source_file"]).select(
-        "source_file", F.col("exact_silhouette").alias("exact_silh_full")
-    )
-    return reports.join(exact, "source_file").select(
+    return L.silhouette_reports(pts, ACCURACY_TS, SEED, by=["source_file"]).select(
         "source_file",
         F.col("t").cast("int").alias("t"),
         "sample_size",

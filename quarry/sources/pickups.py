@@ -31,3 +31,10 @@ def pickup_points(pickups: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def rejected_pickups(pickups: DataFrame) -> DataFrame:
     """Pickups that cannot be points: a null coordinate or a null label."""
     return pickups.filter(~_is_point())
+
+
+def unlabelled_points(pickups: DataFrame) -> DataFrame:
+    """(point_id, features [lat, lon]) for pickups with a place but no label."""
+    return pickups.filter("lat is not null and lon is not null and cluster_id is null").select(
+        F.col("pickup_id").alias("point_id"), F.array("lat", "lon").alias("features")
+    )

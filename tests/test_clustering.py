@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import math
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import agreement as A
 from quarry.operators import groups
+from quarry.operators import levels as L
 from quarry.operators import sampling as S
 from quarry.operators import silhouette as SI
+from quarry.operators.nearest import add_nearest
 from quarry.plans import clustering as plans
 from quarry.plans.checks import check_sql
 from tests.compare import assert_same_rows, duck_frame, spark_frame
@@ -33,6 +39,9 @@ KEYED = {
     "monthly_exact_silhouette": ["month"],
     "hourly_exact_silhouette": ["hour"],
     "silhouette_accuracy_by_t": ["t"],
+    "silhouette_outlier_sensitivity": ["cutoff", "cluster_id"],
+    "label_unlabelled_pickups": ["pickup_id"],
+    "nearest_base_clustering": None,
 }
 
 
@@ -123,7 +132,7 @@ def test_broadcast_and_shuffled_summaries_agree(spark, sf0001, monkeypatch):
     pts = plans._points(spark, sf0001)
     sent_exact = {r["point_id"]: (r["a"], r["b"], r["silhouette"], r["nearest_cluster_id"]) for r in SI.point_silhouettes(pts).collect()}
     sent_report = SI.silhouette_report(pts, 30, 42).first()
-    monkeypatch.setattr(groups, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(groups, "BROADCAST_BYTES", 0)
     joined_exact = {r["point_id"]: (r["a"], r["b"], r["silhouette"], r["nearest_cluster_id"]) for r in SI.point_silhouettes(pts).collect()}
     joined_report = SI.silhouette_report(pts, 30, 42).first()
     assert sent_exact.keys() == joined_exact.keys()
@@ -229,7 +238,7 @@ def test_unequal_dimensions_fail(spark, monkeypatch):
     )
     with pytest.raises(Exception):
         SI.exact_silhouette(across).collect()
-    monkeypatch.setattr(groups, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(groups, "BROADCAST_BYTES", 0)
     with pytest.raises(Exception):
         SI.exact_silhouette(across).collect()
 
@@ -250,9 +259,9 @@ def test_empty_distances(spark):
     assert SI.point_silhouettes(pts).count() == 0
 
 
-@pytest.mark.parametrize("limit", [0, 10_000])
+@pytest.mark.parametrize("limit", [0, 10 << 20])
 def test_null_groups_and_many_summaries(spark, monkeypatch, limit):
-    monkeypatch.setattr(groups, "BROADCAST_ROWS", limit)
+    monkeypatch.setattr(groups, "BROADCAST_BYTES", limit)
     rows = [(10 * g + i, [float(i), float(g)], i % 2, None if g == 0 else g) for g in range(300) for i in range(6)]
     pts = spark.createDataFrame(rows, "point_id long, features array<double>, cluster_id int, part int")
     exact = {r["part"]: r["exact_silhouette"] for r in SI.exact_silhouette(pts, ["part"]).collect()}
@@ -261,3 +270,44 @@ def test_null_groups_and_many_summaries(spark, monkeypatch, limit):
     report = SI.silhouette_report(pts, 100, 42, ["part"]).collect()
     assert len(report) == 300 and all(r["n_points"] == r["sample_size"] == 6 for r in report)
     assert all(r["approx_silh_full"] == pytest.approx(exact[None]) for r in report)
+
+
+@pytest.mark.parametrize("dims", [1, 3])
+def test_nearest_center_equals_brute_force(spark, dims):
+    # Made-up places on a coarse grid, so that many centers tie and some coincide.
+    rng = random.Random(dims)
+    centers = [(label, [rng.randrange(12) / 4 for _ in range(dims)]) for label in rng.sample(range(500), 60)]
+    points = [(i, [rng.randrange(30) / 8 for _ in range(dims)]) for i in range(400)] + [(400, [1e9] * dims)]
+    found = add_nearest(spark.createDataFrame(points, "point_id int, features array<double>"),
+                        spark.createDataFrame(centers, "label int, center array<double>")).collect()
+    for r in found:
+        assert tuple(r.nearest) == min((sum((x - y) ** 2 for x, y in zip(r.features, c)), label) for label, c in centers)
+    none = spark.createDataFrame([], "label int, center array<double>")
+    assert add_nearest(spark.createDataFrame(points[:2], "point_id int, features array<double>"), none).where("nearest is null").count() == 2
+
+
+def test_outliers_may_empty_a_cluster(spark):
+    # Cluster 1's centroid lies between its two far ends, so all of it is outlying; the rest is as if alone.
+    rows = [((0, 0), 0), ((0.1, 0), 0), ((5, 5), 1), ((-5, -5), 1), ((0, 0.2), 2), ((0, 0.3), 2), ((30, 0), 2)]
+    points = _points(spark, rows)
+    found = {r["cluster_id"]: r for r in L.outlier_sensitivity(points, [4.0]).collect()}
+    moments = {r["cluster_id"]: r["centroid"] for r in SI.cluster_moments(points).collect()}
+    kept = [(f, c) for f, c in rows if min(math.dist(f, m) for m in moments.values()) <= 4.0]
+    alone = SI.point_silhouettes(_points(spark, kept)).groupBy("cluster_id").agg(F.avg("silhouette").alias("s")).collect()
+    alone = {r["cluster_id"]: r["s"] for r in alone}
+    assert set(alone) < {0, 1, 2} and found[1]["mean_silhouette_kept"] is None and found[1]["n_outliers"] == 2
+    for c, s in alone.items():
+        assert found[c]["mean_silhouette_kept"] == pytest.approx(s, abs=1e-12)
+    same = L.outlier_sensitivity(points, [1000.0]).collect()
+    assert all(r["mean_silhouette"] == r["mean_silhouette_kept"] and r["n_outliers"] == 0 for r in same)
+
+
+def test_rand_index_counts_pairs(spark):
+    rng = random.Random(1)
+    labels = [(rng.randrange(4), rng.choice("abc")) for _ in range(60)]
+    pairs = [(p, q) for i, p in enumerate(labels) for q in labels[:i]]
+    want = sum((p[0] == q[0]) == (p[1] == q[1]) for p, q in pairs) / len(pairs)
+    table = spark.createDataFrame(labels, "x int, y string")
+    assert A.rand_index(table, "x", "y").first()[0] == pytest.approx(want, abs=1e-15)
+    assert A.rand_index(table.limit(1), "x", "y").first()[0] is None
+    assert A.rand_index(table.limit(0), "x", "y").first()[0] is None
