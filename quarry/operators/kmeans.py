@@ -4,9 +4,11 @@
 moves) and then runs Lloyd rounds as Spark jobs until a round changes no assignment. Each round
 assigns every point to its nearest center (ties to the smaller index) and averages the points of
 each center in one distributed aggregate; only the k centers (k x dim numbers) travel through the
-driver between rounds. At the fixed point every center is the mean of its points and no point has
+driver between rounds. Rounds run over the distinct places with their numbers of points, which are far
+fewer than the points where places repeat. At the fixed point every center is the mean of its points and no point has
 a strictly closer center. A cluster that empties is re-seeded with the point farthest from its
-center. If the optimum found is looser than the given labelling (total squared distance to the
+center. With no more than k distinct places every place is a cluster, and places with several points are
+split so that no cluster stays empty while there are points for it. If the optimum found is looser than the given labelling (total squared distance to the
 labels' own means), Lloyd's algorithm restarts from the labels' centroids, and since a Lloyd round
 never increases the total, the result is then at least as tight as the given labelling.
 
@@ -17,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quarry.functions.vectors import squared_distance
@@ -59,33 +61,44 @@ def _initial_centers(points: DataFrame, k: int) -> list[list[float]]:
     return [[r[f"x{j}"] for j in range(dim)] for r in rows]
 
 
-def _farthest_points(points: DataFrame, centers, count: int) -> list[list[float]]:
+def _places(points: DataFrame) -> DataFrame:
+    """(features, n): every distinct place with its number of points."""
+    return points.groupBy("features").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _farthest_places(places: DataFrame, centers, count: int) -> list[list[float]]:
     near = nearest_center(F.col("features"), centers)
-    far = (
-        points.select("point_id", "features", near["d"].alias("d"))
-        .orderBy(F.col("d").desc(), F.col("point_id"))
-        .limit(count)
-        .collect()
-    )
+    far = places.select("features", near["d"].alias("d")).orderBy(F.col("d").desc(), F.col("features")).limit(count).collect()
     return [list(r["features"]) for r in far]
 
 
+def _mean(j: int) -> Column:
+    """Mean of coordinate j over the points of all places; exact where all places agree."""
+    x = F.col("features")[j]
+    return F.when(F.min(x) == F.max(x), F.min(x)).otherwise(F.sum(x * F.col("n")) / F.sum("n")).alias(f"x{j}")
+
+
 def _lloyd(work: DataFrame, k: int, centers: list[list[float]]) -> tuple[DataFrame, list[list[float]]]:
     """Lloyd rounds from ``centers`` until no assignment changes; (assignments, final centers)."""
+    places = _places(work).persist()
+    try:
+        return _settle(work, places, k, centers)
+    finally:
+        places.unpersist()
+
+
+def _settle(work: DataFrame, places: DataFrame, k: int, centers: list[list[float]]) -> tuple[DataFrame, list[list[float]]]:
     dim = len(centers[0])
     if len(centers) < k:
-        centers = centers + _farthest_points(work, centers, k - len(centers))
+        centers = centers + _farthest_places(places, centers, k - len(centers))
     previous = None
     for _ in range(MAX_ROUNDS):
         now = nearest_center(F.col("features"), centers)["i"]
         before = nearest_center(F.col("features"), previous)["i"] if previous else F.lit(-1)
         stats = (
-            work.select(F.col("features"), now.alias("c"), before.alias("p"))
+            places.select("features", "n", now.alias("c"), before.alias("p"))
             .groupBy("c")
-            .agg(
-                F.count_if(F.col("c") != F.col("p")).alias("changed"),
-                *[F.avg(F.col("features")[j]).alias(f"x{j}") for j in range(dim)],
-            )
+            .agg(F.count_if(F.col("c") != F.col("p")).alias("changed"), *[_mean(j) for j in range(dim)])
             .collect()
         )
         changed = sum(r["changed"] for r in stats)
@@ -101,12 +114,34 @@ def _lloyd(work: DataFrame, k: int, centers: list[list[float]]) -> tuple[DataFra
         previous = centers
         centers = [means.get(i, centers[i]) for i in range(k)]
         if empty:
-            for i, seed in zip(empty, _farthest_points(work, centers, len(empty))):
+            for i, seed in zip(empty, _farthest_places(places, centers, len(empty))):
                 centers[i] = seed
             previous = None
     raise RuntimeError(f"k-means did not settle within {MAX_ROUNDS} rounds")
 
 
+def _one_cluster_each(work: DataFrame, places: list[Row], k: int) -> DataFrame:
+    """(point_id, cluster_id, center) when there are at most ``k`` places: nothing is left to fit.
+
+    Clusters left over take one point each from places that have several.
+    """
+    centers = [list(r["features"]) for r in places]
+    spare, moved = list(range(len(centers), k)), {}
+    for place in places:
+        taken = min(len(spare), place["n"] - 1)
+        if taken:
+            first = work.where(F.col("features") == _centers_literal([place["features"]])[0]).orderBy("point_id").limit(taken)
+            moved |= {r["point_id"]: spare.pop(0) for r in first.select("point_id").collect()}
+    own = nearest_center(F.col("features"), centers)["i"]
+    numbered = work.select("point_id", own.cast("int").alias("own"))
+    if moved:
+        extra = F.create_map(*[F.lit(x) for pair in moved.items() for x in pair])
+        numbered = numbered.withColumn("cluster_id", F.coalesce(F.try_element_at(extra, F.col("point_id")), F.col("own")))
+    else:
+        numbered = numbered.withColumn("cluster_id", F.col("own"))
+    return numbered.select("point_id", "cluster_id", F.element_at(_centers_literal(centers), F.col("own") + 1).alias("center"))
+
+
 def _total_sqdist(assigned: DataFrame) -> float:
     return assigned.agg(F.sum(squared_distance(F.col("features"), F.col("center")))).first()[0] or 0.0
 
@@ -133,8 +168,11 @@ def recluster(points: DataFrame, k: int, seed: int = 42) -> DataFrame:
                 F.lit(None).cast("int").alias("cluster_id"),
                 F.lit(None).cast("array<double>").alias("center"),
             )
-        vectors = work.select(array_to_vector("features").alias("v"))
-        model = KMeans(k=k, seed=seed, featuresCol="v", tol=0.0, maxIter=1000).fit(vectors)
+        few = _places(work).orderBy("features").limit(k + 1).collect()
+        if len(few) <= k:
+            return _one_cluster_each(work, few, k)
+        vectors = _places(work).select(array_to_vector("features").alias("v"), F.col("n").cast("double").alias("weight"))
+        model = KMeans(k=k, seed=seed, featuresCol="v", weightCol="weight", tol=0.0, maxIter=1000).fit(vectors)
         assigned, _ = _lloyd(work, k, [list(map(float, c)) for c in model.clusterCenters()])
         given = work.join(
             work.groupBy("cluster_id").agg(

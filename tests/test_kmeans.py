@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from quarry.operators import kmeans as KM
 from quarry.plans import clustering as plans
@@ -62,3 +63,14 @@ def test_choose_k_marks_one_best(spark, sf0001):
 def test_recluster_of_no_points_is_empty(spark):
     pts = spark.createDataFrame([], "point_id long, features array<double>, cluster_id int")
     assert KM.recluster(pts, 3).count() == 0
+
+
+@pytest.mark.parametrize("places, points, k", [(5, 30, 12), (12, 30, 12), (13, 60, 12), (3, 4, 12), (1, 20, 3)])
+def test_few_distinct_places(spark, places, points, k):
+    # Made-up points on few places, labelled across them.
+    spots = [[float(i % 4), float(i * i)] for i in range(places)]
+    rows = [(i, spots[i % places], i % 2) for i in range(points)]
+    table = spark.createDataFrame(rows, "point_id long, features array<double>, cluster_id int")
+    out = KM.recluster(table, k, 42).join(table.select("point_id", "features"), "point_id").collect()
+    assert len(out) == points
+    _check_fixed_point(out, min(k, points), _given_cost([{"features": f, "cluster_id": c} for _, f, c in rows]))
