@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import is_finite
@@ -212,26 +212,44 @@ def merge_latest(target: DataFrame, chunk: DataFrame) -> DataFrame:
     return latest_ratings(target.select(*cols).unionByName(chunk.select(*cols)))
 
 
+def lower_medians(rows: DataFrame, at_least: int = 1) -> DataFrame:
+    """(user_id, n_ratings, split_at): the lower median of rated_at for users with ``at_least`` rows.
+
+    The median is selected in steps: rows are counted per day, then only those of the median's day per second,
+    then only those of its second per exact time. Each step sorts counts, of which a user has no more than
+    there are days, seconds in a day or microseconds in a second, however many ratings the user gave.
+    """
+    time = F.col("rated_at")
+    steps = {"_day": F.to_date(time), "_second": 3600 * F.hour(time) + 60 * F.minute(time) + F.second(time), "_time": time}
+    rows = rows.select("user_id", time, *[step.alias(name) for name, step in steps.items()])
+    left, found = rows, None
+    for name in steps:
+        counts = left.groupBy("user_id", name).agg(F.count(F.lit(1)).alias("_n"))
+        user = Window.partitionBy("user_id")
+        upto = F.sum("_n").over(user.orderBy(name).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        if found is None:
+            counts = counts.withColumn("n_ratings", F.sum("_n").over(user)).where(F.col("n_ratings") >= at_least).withColumn(
+                "_place", F.ceil(F.col("n_ratings") / 2))
+        else:
+            counts = counts.join(found.select("user_id", "n_ratings", "_place"), "user_id")
+        found = counts.withColumn("_upto", upto).where((F.col("_upto") >= F.col("_place")) & (F.col("_upto") - F.col("_n") < F.col("_place"))).select(
+            "user_id", name, "n_ratings", (F.col("_place") - F.col("_upto") + F.col("_n")).alias("_place"))
+        left = left.join(found.select("user_id", name), ["user_id", name])
+    return found.select("user_id", "n_ratings", F.col("_time").alias("split_at"))
+
+
 def rating_drift(ratings: DataFrame, min_ratings: int = 10) -> DataFrame:
     """(user_id, n_ratings, split_at, n_before, n_after, mean_before, mean_after, drift).
 
-    For each user with at least ``min_ratings`` counted ratings, ``split_at`` is the lower median
-    of the user's rated_at times (``percentile_approx`` with accuracy 10^6: exact below a million
-    ratings per user, and its sketch stays bounded above that); ratings at or before it form the
-    first half. ``drift`` is the mean of the later
-    ratings minus the mean of the earlier ones, null when every rating shares the median time.
-    Everything is a per-user aggregate combined map-side, so one heavy reviewer never lands in a
-    single task.
+    For each user with at least ``min_ratings`` counted ratings, ``split_at`` is the lower median of the
+    user's rated_at times; ratings at or before it form the first half. ``drift`` is the mean of the later
+    ratings minus the mean of the earlier ones, null when every rating shares the median time. One heavy
+    reviewer never lands in a single task.
     """
     rows = counted_ratings(ratings)
-    splits = (
-        rows.groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("n_ratings"), F.percentile_approx("rated_at", 0.5, 1_000_000).alias("split_at"))
-        .filter(F.col("n_ratings") >= F.lit(min_ratings))
-    )
     early = F.col("rated_at") <= F.col("split_at")
     halves = (
-        rows.join(splits, "user_id")
+        rows.join(lower_medians(rows, min_ratings), "user_id")
         .groupBy("user_id", "n_ratings", "split_at")
         .agg(
             F.count_if(early).alias("n_before"),
@@ -241,3 +259,43 @@ def rating_drift(ratings: DataFrame, min_ratings: int = 10) -> DataFrame:
         )
     )
     return halves.withColumn("drift", F.col("mean_after") - F.col("mean_before"))
+
+
+def scores_with_feed(rows: DataFrame) -> DataFrame:
+    """(product_id, before, after): each product's rounded score without and with the rows of a feed.
+
+    ``rows`` holds the ratings and the feed, told apart by ``from_feed``. User means and the best rating of
+    every pair are taken for both sets in the same aggregates. ``before`` is null for products that only the
+    feed rates.
+    """
+    known = ~F.col("from_feed")
+    rows = counted_ratings(rows)
+    means = rows.groupBy("user_id").agg(F.avg(F.when(known, F.col("rating"))).alias("mean_before"), F.avg("rating").alias("mean_after"))
+    pairs = rows.groupBy("user_id", "product_id").agg(
+        F.max(F.when(known, F.col("rating"))).alias("best_before"), F.max("rating").alias("best_after"))
+    return pairs.join(means, "user_id").groupBy("product_id").agg(*[
+        (F.round(F.max(F.col(f"best_{side}") - F.col(f"mean_{side}")), SCORE_DECIMALS) + F.lit(0.0)).alias(side) for side in ("before", "after")])
+
+
+def rank_changes(scores: DataFrame, t: int = 10) -> DataFrame:
+    """(product_id, rank_before, score_before, rank_after, score_after) of products in either top ``t``.
+
+    A product outside a top list is ranked by counting the products ahead of it, which takes one pass over
+    ``scores`` for all of them and no sorting.
+    """
+    top = {}
+    for side in ("before", "after"):
+        for row in scores.where(F.col(side).isNotNull()).orderBy(F.desc(side), "product_id").limit(t).collect():
+            top[row["product_id"]] = row
+
+    def rank(row: Row, side: str) -> Column:
+        if row[side] is None:
+            return F.lit(None).cast("bigint")
+        tied = (F.col(side) == row[side]) & (F.col("product_id") < row["product_id"])
+        return 1 + F.count_if((F.col(side) > row[side]) | tied)
+
+    listed = [F.struct(
+        F.lit(row["product_id"]).alias("product_id"), rank(row, "before").alias("rank_before"), F.lit(row["before"]).cast("double").alias("score_before"),
+        rank(row, "after").alias("rank_after"), F.lit(row["after"]).alias("score_after")) for row in top.values()]
+    kind = "array<struct<product_id:string,rank_before:bigint,score_before:double,rank_after:bigint,score_after:double>>"
+    return scores.agg(F.array(*listed).cast(kind).alias("listed")).select(F.inline("listed"))

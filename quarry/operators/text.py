@@ -160,3 +160,24 @@ def corpus_summary(docs: DataFrame, counts: DataFrame) -> DataFrame:
         vocab["total_length"].alias("total_length"),
         vocab["avg_word_length"].alias("avg_word_length"),
     )
+
+
+def word_collocations(docs: DataFrame) -> DataFrame:
+    """(first_word, second_word, n): occurrences of every two neighbouring words of a document."""
+    words = docs.select(word_tokens(F.col("text")).alias("words"))
+    followed = F.arrays_zip(F.col("words").alias("first_word"), F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0))).alias("second_word"))
+    pairs = words.where(F.size("words") > 1).select(F.inline(F.slice(followed, F.lit(1), F.size("words") - 1)))
+    return pairs.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def add_lift(pairs: DataFrame) -> DataFrame:
+    """``pairs`` with ``lift``: how many times more often the words meet than if neighbours were drawn freely.
+
+    How often each word comes first or second is summed from the pairs, so texts are split only once. These
+    sums reach the pairs by joins, which adaptive execution splits at a very common word.
+    """
+    firsts = pairs.groupBy("first_word").agg(F.sum("n").cast("double").alias("f"))
+    seconds = pairs.groupBy("second_word").agg(F.sum("n").cast("double").alias("s"))
+    total = pairs.agg(F.sum("n").cast("double")).scalar()
+    return pairs.join(firsts, "first_word").join(seconds, "second_word").select(
+        "first_word", "second_word", "n", (F.col("n") * total / (F.col("f") * F.col("s"))).alias("lift"))

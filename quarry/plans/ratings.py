@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import ratings as R
 from quarry.session import run_folder
+from quarry.sources import rating_lines as RL
 from quarry.sources.tables import read_table
 
 TOP_T = 10
@@ -88,7 +89,8 @@ def upsert_latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
     ]
     current = R.latest_ratings(ratings.limit(0))
     for version, year in enumerate(years):
-        chunk = ratings.filter(F.year("received_at") == F.lit(year))
+        start, end = (F.lit(f"{y}-01-01").cast("timestamp_ntz") for y in (year, year + 1))
+        chunk = ratings.filter((F.col("received_at") >= start) & (F.col("received_at") < end))
         path = f"{root}/v{version:06d}"
         R.merge_latest(current, chunk).write.parquet(path)
         current = spark.read.parquet(path)
@@ -101,3 +103,17 @@ DRIFT_MIN_RATINGS = 10
 def reviewer_rating_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per user with at least ten ratings: mean rating before and after their median rating time."""
     return R.rating_drift(_ratings(spark, folder), DRIFT_MIN_RATINGS)
+
+
+def rating_feed_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that enter, leave or move within the top ten when the raw ratings feed is loaded.
+
+    Writes the feed's records and its malformed lines, then the ratings table extended by the feed (without
+    times, which the feed's records lack), and ranks from that table.
+    """
+    root = run_folder(spark, "rating_feed_rank_changes")
+    RL.ingest(read_table(spark, folder, "rating_lines"), f"{root}/feed", f"{root}/quarantine")
+    feed = spark.read.parquet(f"{root}/feed").select("product_id", "user_id", "rating", F.lit(True).alias("from_feed"))
+    _ratings(spark, folder).withColumn("from_feed", F.lit(False)).unionByName(feed, allowMissingColumns=True).write.parquet(f"{root}/ratings")
+    R.scores_with_feed(spark.read.parquet(f"{root}/ratings")).write.parquet(f"{root}/scores")
+    return R.rank_changes(spark.read.parquet(f"{root}/scores"), TOP_T)

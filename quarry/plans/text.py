@@ -125,3 +125,10 @@ def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "word_count_job") + "/word_counts"
     TX.word_count(docs).write.parquet(out)
     return TX.corpus_summary(docs, spark.read.parquet(out))
+
+
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of neighbouring words with its count and how far that exceeds chance."""
+    out = run_folder(spark, "word_collocations") + "/pairs"
+    TX.word_collocations(_docs(spark, folder)).write.parquet(out)
+    return TX.add_lift(spark.read.parquet(out))

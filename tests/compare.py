@@ -19,7 +19,9 @@ def duck_frame(folder: str, sql: str) -> pd.DataFrame:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    frame = con.execute(sql).fetchdf()
+    # integers with nulls become floats, as they do in spark_frame
+    return frame.astype({c: "float64" for c in frame.columns if str(frame[c].dtype) == "Int64" and frame[c].isna().any()})
 
 
 def spark_frame(df: DataFrame) -> pd.DataFrame:

@@ -63,3 +63,21 @@ def test_silhouettes_never_pair_points(spark, sf0001, fn):
 def test_parquet_scans_are_pruned(spark, sf0001):
     p = plan(ratings.top_products(spark, sf0001))
     assert "rated_at" not in p.split("ReadSchema:")[1].split("\n")[0]
+
+
+@pytest.mark.parametrize("fn", [ratings.top_products, ratings.max_normalized_ratings, ratings.product_rating_summary])
+def test_pairs_are_shuffled_once(spark, sf0001, fn):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan(fn(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(re.findall(r"Exchange hashpartitioning\(user_id#\d+, product_id#\d+", p)) == 1, p
+
+
+def test_upsert_reads_each_year_by_range(spark, sf0001, monkeypatch):
+    chunks = []
+    monkeypatch.setattr(ratings.R, "merge_latest", lambda current, chunk: chunks.append(plan(chunk)) or current)
+    ratings.upsert_latest_ratings(spark, sf0001)
+    assert chunks and all("GreaterThanOrEqual(received_at" in p and "LessThan(received_at" in p for p in chunks)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ KEYED = {
     "daily_rating_counts": ["day"],
     "upsert_latest_ratings": ["user_id", "product_id"],
     "reviewer_rating_drift": ["user_id"],
+    "rating_feed_rank_changes": ["product_id"],
 }
 
 
@@ -103,3 +105,22 @@ def test_approx_distinct_reviewers_within_five_percent(spark, sf001):
     got = {r["product_id"]: r["approx_users"] for r in plans.approx_distinct_reviewers_per_product(spark, sf001).collect()}
     assert got.keys() == exact.keys()
     assert all(abs(got[k] - n) <= 0.05 * n and got[k] >= 1 for k, n in exact.items())
+
+
+def test_lower_medians_are_exact(spark):
+    # Made-up times that crowd into few days, seconds and microseconds, with repeats.
+    rng, start = random.Random(4), dt.datetime(2023, 3, 26, 1, 59, 59)
+    steps = [dt.timedelta(days=1), dt.timedelta(hours=1), dt.timedelta(seconds=1), dt.timedelta(microseconds=1)]
+    times = {f"u{n}": [start + rng.choice(steps) * rng.randrange(4) for _ in range(n)] for n in (1, 2, 9, 10, 11, 200, 3001)}
+    rows = spark.createDataFrame([(u, t) for u, held in times.items() for t in held], "user_id string, rated_at timestamp_ntz").repartition(5)
+    found = {r["user_id"]: (r["n_ratings"], r["split_at"]) for r in R.lower_medians(rows, 2).collect()}
+    assert found == {u: (len(held), sorted(held)[(len(held) - 1) // 2]) for u, held in times.items() if len(held) >= 2}
+
+
+def test_an_empty_feed_changes_no_rank(spark, odd):
+    rows = spark.read.parquet(f"{odd}/product_ratings.parquet").withColumn("from_feed", F.lit(False))
+    changes = R.rank_changes(R.scores_with_feed(rows), 10).collect()
+    top = {r["product_id"]: (r["rank"], r["max_norm_rating"]) for r in R.top_products(rows, 10).collect()}
+    assert {r["product_id"]: (r["rank_before"], r["score_before"]) for r in changes} == top
+    assert {r["product_id"]: (r["rank_after"], r["score_after"]) for r in changes} == top
+    assert R.rank_changes(R.scores_with_feed(rows.limit(0)), 10).count() == 0

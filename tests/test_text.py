@@ -30,6 +30,7 @@ KEYED = {
     "word_stats_by_file": ["source_file"],
     "word_count_job": None,
     "load_corpus_documents": ["doc_id"],
+    "word_collocations": ["first_word", "second_word"],
 }
 
 
@@ -155,3 +156,16 @@ def test_line_numbers_across_many_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted((r["line_no"], r["text"]) for r in docs) == [(i, f"line {i}") for i in range(1, 301)]
+
+
+def test_neighbouring_words(spark):
+    docs = spark.createDataFrame([(1, "a a a"), (2, "b"), (3, None), (4, ""), (5, "a  b ")], "doc_id long, text string")
+    found = {(r["first_word"], r["second_word"]): (r["n"], r["lift"]) for r in TX.add_lift(TX.word_collocations(docs)).collect()}
+    assert found == {("a", "a"): (2, 2 * 4 / (3 * 2)), ("a", ""): (1, 1 * 4 / (3 * 1)), ("", "b"): (1, 4.0)}
+    assert TX.add_lift(TX.word_collocations(docs.limit(0))).count() == 0
+
+
+def test_pair_counts_add_up_to_tokens(spark, odd):
+    docs = plans._docs(spark, odd)
+    lengths = TX.document_lengths(docs).where("n_tokens > 0").agg(F.sum("n_tokens"), F.count(F.lit(1))).first()
+    assert TX.word_collocations(docs).agg(F.sum("n")).first()[0] == lengths[0] - lengths[1]
