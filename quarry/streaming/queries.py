@@ -28,14 +28,6 @@ def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     return VersionedTable(f"{root}/out").read(spark, J.WORD_COUNTS_SCHEMA)
 
 
-def restart_word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Running word count that is stopped after its first batch and restarted from its checkpoint."""
-    root = run_folder(spark, "restart_word_count_stream")
-    for _ in range(2):
-        run_available(J.word_count(stream_table(spark, folder, "corpus_lines"), f"{root}/out", f"{root}/checkpoint"))
-    return VersionedTable(f"{root}/out").read(spark, J.WORD_COUNTS_SCHEMA)
-
-
 def stream_cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster sizes, maintained as labelled pickups stream in."""
     root = run_folder(spark, "stream_cluster_sizes")
@@ -57,15 +49,6 @@ def stream_exact_silhouette(spark: SparkSession, folder: str) -> DataFrame:
     return VersionedTable(f"{root}/out/silhouette").read(spark, J.SILHOUETTE_SCHEMA)
 
 
-def restart_ratings_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw ratings lines parsed by a stream that is run, stopped and restarted from its checkpoint."""
-    root = run_folder(spark, "restart_ratings_ingest")
-    for _ in range(2):
-        for query in J.ingest_rating_lines(stream_table(spark, folder, "rating_lines"), f"{root}/out", f"{root}/checkpoint"):
-            run_available(query)
-    return spark.read.parquet(f"{root}/out/records")
-
-
 def stream_daily_ratings_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     """Per-day rating counts of the days the stream has closed (three days of allowed lateness)."""
     root = run_folder(spark, "stream_daily_ratings_watermarked")
