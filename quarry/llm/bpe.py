@@ -3,8 +3,8 @@
 A merge can only join bytes that stand next to each other inside some vocabulary token. Where a
 text has two neighbouring bytes that no token contains, every encoding has a boundary, so the text
 is cut there, the fragments are encoded independently, and their ids are concatenated. Natural
-text repeats its fragments (words, punctuation), so each task encodes a fragment once and looks up
-its ids from then on.
+text repeats its fragments (words, punctuation), so a Python worker encodes a fragment once and looks up
+its ids from then on, in later tasks too. Long fragments hardly repeat and aren't remembered.
 
 A tokenizer also splits a text by a pattern before merging. A cut is therefore made only where
 that pattern has a boundary too: between ASCII letters, digits and punctuation, and before a space.
@@ -13,6 +13,8 @@ Token ids travel packed as little-endian unsigned 32-bit integers.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +23,12 @@ from tokenizers import Tokenizer
 
 from quarry.llm.batches import add_column
 
-#: Fragments remembered per task; beyond it the memory starts afresh.
-CACHE_ENTRIES = 500_000
+#: Bytes of fragments that a worker remembers; beyond it the memory starts afresh.
+CACHE_BYTES = 128 << 20
+#: What an entry takes besides the bytes of the fragment and its ids.
+ENTRY_BYTES = 200
+#: Longer fragments are forgotten at once.
+LONGEST_KEPT = 64
 
 
 def opens_with_space(piece: bytes) -> bool:
@@ -67,6 +73,15 @@ class FragmentEncoder:
         self.cuts = forced_cuts(self.tokenizer)
         self.fragments: dict[bytes, bytes] = {}
         self.spaced: dict[bytes, bytes] = {}  # by what follows a space
+        self.held = 0
+
+    def _tidy(self, memory: dict[bytes, bytes], new: list[bytes]) -> None:
+        """Forget long fragments among ``new``, and count the bytes of the others."""
+        for fragment in new:
+            if len(fragment) > LONGEST_KEPT:
+                del memory[fragment]
+            else:
+                self.held += ENTRY_BYTES + len(fragment) + len(memory[fragment])
 
     def _encode_new(self, fragments: list[bytes]) -> None:
         found = self.tokenizer.encode(
@@ -85,19 +100,18 @@ class FragmentEncoder:
         bounds = np.union1d(np.flatnonzero(self.cuts[data[:-1], data[1:]]) + 1, ends)
         at = bounds.tolist()
         fragments = [raw[i:j] for i, j in zip([0, *at], at)]
-        if len(self.fragments) > CACHE_ENTRIES:
-            self.fragments = {}
         new = [f for f in dict.fromkeys(fragments) if f not in self.fragments]
         if new:
             self._encode_new(new)
         ids = list(map(self.fragments.__getitem__, fragments))
+        self._tidy(self.fragments, new)
         last = (np.searchsorted(bounds, ends) + 1).tolist()
         return [b"".join(ids[i:j]) for i, j in zip([0, *last], last)]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Packed token ids of each UTF-8 text."""
-        if len(self.spaced) > CACHE_ENTRIES:
-            self.spaced = {}
+        if self.held > CACHE_BYTES:
+            self.fragments, self.spaced, self.held = {}, {}, 0
         get = self.spaced.get
         split = [text.split(b" ") for text in texts]  # no token contains a byte followed by a space
         ids = [list(map(get, parts[1:])) for parts in split]
@@ -115,9 +129,16 @@ class FragmentEncoder:
         self.spaced.update(zip(new, found))
         for k, i in gaps:
             ids[k][i] = get(split[k][i + 1])
+        self._tidy(self.spaced, new)
         return [head + b"".join(rest) for head, rest in zip(heads, ids)]
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> FragmentEncoder:
+    """This process's encoder, which keeps what it has learned between tasks."""
+    return FragmentEncoder(definition)
+
+
 class TokenDecoder:
     """Text of packed token ids, special tokens included."""
 
@@ -146,7 +167,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", outpu
     already named ``output`` is replaced. Rows are encoded one by one, so repeats stay.
     """
     definition = read_definition(tokenizer_file)
-    return add_column(docs, text, StructField(output, BinaryType()), lambda: FragmentEncoder(definition).encode)
+    return add_column(docs, text, StructField(output, BinaryType()), lambda: shared_encoder(definition).encode)
 
 
 def decode_tokens(df: DataFrame, tokenizer_file: str, tokens: str = "token_ids", output: str = "decoded") -> DataFrame:

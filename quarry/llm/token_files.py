@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField
 
 from quarry.llm.batches import add_column, raw_values, slices
-from quarry.llm.bpe import FragmentEncoder, read_definition
+from quarry.llm.bpe import read_definition, shared_encoder
 from quarry.session import run_folder
 
 BLOCK_IDS = 1 << 18
@@ -113,11 +113,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     key are separate documents, ordered by their ids. Other columns are not written.
     """
     spark, definition = docs.sparkSession, read_definition(tokenizer_file)
-    encoder = FragmentEncoder(definition)
+    encoder = shared_encoder(definition)
     width = "<u2" if max(end_id, *encoder.tokenizer.get_vocab(True).values()) < 1 << 16 else "<u4"
 
     def make():
-        encode, end = FragmentEncoder(definition).encode, np.array([end_id], width).tobytes()
+        encode, end = shared_encoder(definition).encode, np.array([end_id], width).tobytes()
         return lambda texts: [np.frombuffer(ids, "<u4").astype(width).tobytes() + end for ids in encode(texts)]
 
     staged = run_folder(spark, "token-ids")  # texts are encoded once; counting and writing both need the ids

@@ -68,6 +68,20 @@ def test_encoding_equals_whole_text_encoding(docs, none, texts, name):
     assert bpe.encode_texts(none, path).count() == 0
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_encoder_memory_is_bounded(name, monkeypatch):
+    # Made-up texts: long ones without spaces, which repeat, and many short words.
+    monkeypatch.setattr(bpe, "CACHE_BYTES", 1 << 20)
+    rng, encoder = random.Random(8), bpe.FragmentEncoder(bpe.read_definition(tokenizer_file(name)))
+    for _ in range(12):
+        texts = ["".join(rng.choices("日本語の文字は空白がない。", k=2000)) for _ in range(40)] * 2 + [sentence(rng, 3000)]
+        ids = encoder.encode([t.encode() for t in texts])
+        assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        kept = [*encoder.fragments.items(), *encoder.spaced.items()]
+        assert sum(len(a) + len(b) + bpe.ENTRY_BYTES for a, b in kept) == encoder.held < 3 << 20
+        assert all(len(a) <= bpe.LONGEST_KEPT for a, _ in kept)
+
+
 def test_token_files_round_trip(spark, docs, texts, none, scratch):
     path = tokenizer_file("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
