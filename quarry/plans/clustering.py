@@ -14,6 +14,7 @@ from quarry.operators import agreement as A
 from quarry.operators import levels as L
 from quarry.operators import sampling as S
 from quarry.operators import silhouette as SI
+from quarry.operators.density import density_clusters
 from quarry.operators.nearest import add_nearest
 from quarry.session import run_folder
 from quarry.sources.pickups import pickup_points, rejected_pickups, unlabelled_points
@@ -315,3 +316,15 @@ def nearest_base_clustering(spark: SparkSession, folder: str) -> DataFrame:
         areas["exact_silhouette"].alias("area_silhouette"),
         A.rand_index(points, "cluster_id", "area").scalar().alias("rand_index"),
     )
+
+
+#: Pickups within about a hundred metres, in degrees, and how many of them make a busy spot.
+SPOT_RADIUS = 0.00105
+SPOT_PICKUPS = 10
+
+
+def density_cluster_pickups(spark: SparkSession, folder: str) -> DataFrame:
+    """Busy spots and districts of any shape and number among all pickups with a place; stray pickups are noise."""
+    places = read_table(spark, folder, "pickups").where("lat is not null and lon is not null")
+    points = places.select(F.col("pickup_id").alias("point_id"), F.col("lat").alias("x"), F.col("lon").alias("y"))
+    return density_clusters(points, SPOT_RADIUS, SPOT_PICKUPS).withColumnRenamed("point_id", "pickup_id")
