@@ -95,14 +95,14 @@ def _score_order():
     return [F.col("max_norm_rating").desc(), F.col("product_id").asc()]
 
 
-def rank_scores(scores: DataFrame, t: int = 10) -> DataFrame:
-    """(rank, product_id, max_norm_rating): the ``t`` best of a (product_id, max_norm_rating) table.
+def rank_scores(scores: DataFrame, t: int = 10, keep: Sequence[str] = ()) -> DataFrame:
+    """(rank, product_id, max_norm_rating, keep...): the ``t`` best of a (product_id, max_norm_rating) table.
 
     Scores are rounded to six decimals (halves away from zero) before ranking, and ties go to
     the smaller product_id, so the list is the same on every run.
     """
     best = top_k(_ranked_scores(scores), t, _score_order())
-    return best.select("rank", "product_id", "max_norm_rating")
+    return best.select("rank", "product_id", "max_norm_rating", *keep)
 
 
 def top_products(ratings: DataFrame, t: int = 10) -> DataFrame:
@@ -212,12 +212,13 @@ def merge_latest(target: DataFrame, chunk: DataFrame) -> DataFrame:
     return latest_ratings(target.select(*cols).unionByName(chunk.select(*cols)))
 
 
-def lower_medians(rows: DataFrame, at_least: int = 1) -> DataFrame:
-    """(user_id, n_ratings, split_at): the lower median of rated_at for users with ``at_least`` rows.
+def split_times(rows: DataFrame, at_least: int = 1, percent: int = 50) -> DataFrame:
+    """(user_id, n_ratings, split_at): the earliest rated_at by which ``percent`` of a user's ratings were given.
 
-    The median is selected in steps: rows are counted per day, then only those of the median's day per second,
-    then only those of its second per exact time. Each step sorts counts, of which a user has no more than
-    there are days, seconds in a day or microseconds in a second, however many ratings the user gave.
+    Users with fewer than ``at_least`` rows are left out; at 50 percent the time is the lower median. It is
+    selected in steps: rows are counted per day, then only those of the time's day per second, then only those
+    of its second per exact time. Each step sorts counts, of which a user has no more than there are days,
+    seconds in a day or microseconds in a second, however many ratings the user gave.
     """
     time = F.col("rated_at")
     steps = {"_day": F.to_date(time), "_second": 3600 * F.hour(time) + 60 * F.minute(time) + F.second(time), "_time": time}
@@ -229,7 +230,7 @@ def lower_medians(rows: DataFrame, at_least: int = 1) -> DataFrame:
         upto = F.sum("_n").over(user.orderBy(name).rowsBetween(Window.unboundedPreceding, Window.currentRow))
         if found is None:
             counts = counts.withColumn("n_ratings", F.sum("_n").over(user)).where(F.col("n_ratings") >= at_least).withColumn(
-                "_place", F.ceil(F.col("n_ratings") / 2))
+                "_place", F.ceil(F.col("n_ratings") * percent / 100))
         else:
             counts = counts.join(found.select("user_id", "n_ratings", "_place"), "user_id")
         found = counts.withColumn("_upto", upto).where((F.col("_upto") >= F.col("_place")) & (F.col("_upto") - F.col("_n") < F.col("_place"))).select(
@@ -249,7 +250,7 @@ def rating_drift(ratings: DataFrame, min_ratings: int = 10) -> DataFrame:
     rows = counted_ratings(ratings)
     early = F.col("rated_at") <= F.col("split_at")
     halves = (
-        rows.join(lower_medians(rows, min_ratings), "user_id")
+        rows.join(split_times(rows, min_ratings), "user_id")
         .groupBy("user_id", "n_ratings", "split_at")
         .agg(
             F.count_if(early).alias("n_before"),
@@ -299,3 +300,37 @@ def rank_changes(scores: DataFrame, t: int = 10) -> DataFrame:
         rank(row, "after").alias("rank_after"), F.lit(row["after"]).alias("score_after")) for row in top.values()]
     kind = "array<struct<product_id:string,rank_before:bigint,score_before:double,rank_after:bigint,score_after:double>>"
     return scores.agg(F.array(*listed).cast(kind).alias("listed")).select(F.inline("listed"))
+
+
+def best_two_scores(ratings: DataFrame) -> DataFrame:
+    """(product_id, score, score_without): each product's score, and its score without its best rater.
+
+    Both are rounded; ``score_without`` is the second highest of all users' best normalized ratings, null for
+    products with a single rater. Only two pairs per product and partition reach the shuffle by product.
+    """
+    pairs = _with_user_mean(user_product_pairs(ratings), ratings).select(
+        "product_id", "user_id", (F.round(F.col("rating_max") - F.col("user_mean"), SCORE_DECIMALS) + F.lit(0.0)).alias("best"))
+    best = top_k_per_group(pairs, 2, ["product_id"], [F.col("best").desc(), F.col("user_id").asc()])
+    return best.groupBy("product_id").agg(F.max("best").alias("score"), F.max(F.when(F.col("rank") == 2, F.col("best"))).alias("score_without"))
+
+
+def ranks_without_best_rater(scores: DataFrame, ratings: DataFrame, t: int = 10) -> DataFrame:
+    """(rank, product_id, max_norm_rating, n_users, score_without, rank_without) of the ``t`` best products.
+
+    ``scores`` comes from :func:`best_two_scores`. ``rank_without`` is the place a product would take with
+    ``score_without`` while all others keep their scores; it is counted in one pass over ``scores``.
+    """
+    top = rank_scores(scores.select("product_id", F.col("score").alias("max_norm_rating"), "score_without"), t, ["score_without"]).collect()
+    users = counted_ratings(ratings).where(F.col("product_id").isin([row["product_id"] for row in top])).groupBy("product_id").agg(
+        F.count_distinct("user_id").alias("n_users"))
+
+    def rank(row: Row) -> Column:
+        if row["score_without"] is None:
+            return F.lit(None).cast("bigint")
+        tied = (F.col("score") == row["score_without"]) & (F.col("product_id") < row["product_id"])
+        return 1 + F.count_if((F.col("product_id") != row["product_id"]) & ((F.col("score") > row["score_without"]) | tied))
+
+    listed = [F.struct(*[F.lit(row[c]) for c in ("rank", "product_id", "max_norm_rating", "score_without")], rank(row)) for row in top]
+    kind = "array<struct<rank:int,product_id:string,max_norm_rating:double,score_without:double,rank_without:bigint>>"
+    return scores.agg(F.array(*listed).cast(kind).alias("listed")).select(F.inline("listed")).join(users, "product_id").select(
+        "rank", "product_id", "max_norm_rating", "n_users", "score_without", "rank_without")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hashing import bucket_of
 from quarry.functions.text import utf16_length, word_tokens
-from quarry.operators.ranking import top_k
+from quarry.operators.ranking import top_k, top_k_per_group
 
 
 def tokenize(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -181,3 +181,16 @@ def add_lift(pairs: DataFrame) -> DataFrame:
     total = pairs.agg(F.sum("n").cast("double")).scalar()
     return pairs.join(firsts, "first_word").join(seconds, "second_word").select(
         "first_word", "second_word", "n", (F.col("n") * total / (F.col("f") * F.col("s"))).alias("lift"))
+
+
+def keywords(frequencies: DataFrame, n_documents: DataFrame, k: int = 10) -> DataFrame:
+    """(doc_id, rank, word, n, score): each document's ``k`` words with the highest n * ln(documents / documents with the word).
+
+    ``frequencies`` comes from :func:`term_frequencies` and ``n_documents`` from :func:`document_count`. Scores
+    are rounded to six decimals before ranking; ties go to the smaller word. A word of every document scores 0.
+    A very common word meets its document count in a join that adaptive execution broadcasts or splits.
+    """
+    spread = frequencies.groupBy("word").agg(F.count(F.lit(1)).alias("_in"))
+    score = F.round(F.col("n") * F.log(n_documents.scalar() / F.col("_in")), 6)
+    scored = frequencies.join(spread, "word").select("doc_id", "word", "n", score.alias("score"))
+    return top_k_per_group(scored, k, ["doc_id"], [F.col("score").desc(), F.col("word").asc()]).select("doc_id", "rank", "word", "n", "score")

@@ -7,14 +7,19 @@ deduplicated or merged table is their job.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import prediction as P
 from quarry.operators import ratings as R
 from quarry.session import run_folder
 from quarry.sources import rating_lines as RL
 from quarry.sources.tables import read_table
 
+LOG = logging.getLogger(__name__)
+
 TOP_T = 10
 TOP_REVIEWERS_K = 10
 
@@ -117,3 +122,29 @@ def rating_feed_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
     _ratings(spark, folder).withColumn("from_feed", F.lit(False)).unionByName(feed, allowMissingColumns=True).write.parquet(f"{root}/ratings")
     R.scores_with_feed(spark.read.parquet(f"{root}/ratings")).write.parquet(f"{root}/scores")
     return R.rank_changes(spark.read.parquet(f"{root}/scores"), TOP_T)
+
+
+def top_products_without_best_rater(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each of the ten top products would fall without the one reviewer who rated it best."""
+    ratings = _ratings(spark, folder)
+    out = run_folder(spark, "top_products_without_best_rater") + "/scores"
+    R.best_two_scores(ratings).write.parquet(out)
+    return R.ranks_without_best_rater(spark.read.parquet(out), ratings, TOP_T)
+
+
+TRAINING_PERCENT = 80
+
+
+def predict_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the latest fifth of the ratings from the earlier ones.
+
+    Writes the predictions and, beside them, the test error of the model and of the user means, which is also
+    logged. Returns the predictions.
+    """
+    root = run_folder(spark, "predict_ratings")
+    train, test = P.split_by_time(_ratings(spark, folder), TRAINING_PERCENT)
+    P.predict(train, test).write.parquet(f"{root}/predictions")
+    predicted = spark.read.parquet(f"{root}/predictions")
+    P.held_out_errors(predicted).write.parquet(f"{root}/errors")
+    LOG.info("test errors: %s", spark.read.parquet(f"{root}/errors").first())
+    return predicted.select("user_id", "product_id", "n_ratings", "mean_rating", "predicted_rating")

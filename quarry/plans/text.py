@@ -18,6 +18,7 @@ from quarry.sources.tables import read_table
 SALT_BUCKETS = 8
 PARTITIONS = 8
 TOP_WORDS_K = 20
+KEYWORDS_K = 10
 HEAVY_SHARE = 0.001
 HEAVY_ERROR = 0.0002
 
@@ -132,3 +133,14 @@ def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "word_collocations") + "/pairs"
     TX.word_collocations(_docs(spark, folder)).write.parquet(out)
     return TX.add_lift(spark.read.parquet(out))
+
+
+def document_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that best set each document apart from the rest of the corpus.
+
+    Word counts are written once; the ranking and the number of documents with each word are taken from them.
+    """
+    docs = _docs(spark, folder)
+    out = run_folder(spark, "document_keywords") + "/term_frequencies"
+    TX.term_frequencies(docs).write.parquet(out)
+    return TX.keywords(spark.read.parquet(out), TX.document_count(docs), KEYWORDS_K)

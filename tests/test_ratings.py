@@ -24,6 +24,7 @@ KEYED = {
     "upsert_latest_ratings": ["user_id", "product_id"],
     "reviewer_rating_drift": ["user_id"],
     "rating_feed_rank_changes": ["product_id"],
+    "top_products_without_best_rater": ["rank"],
 }
 
 
@@ -113,7 +114,7 @@ def test_lower_medians_are_exact(spark):
     steps = [dt.timedelta(days=1), dt.timedelta(hours=1), dt.timedelta(seconds=1), dt.timedelta(microseconds=1)]
     times = {f"u{n}": [start + rng.choice(steps) * rng.randrange(4) for _ in range(n)] for n in (1, 2, 9, 10, 11, 200, 3001)}
     rows = spark.createDataFrame([(u, t) for u, held in times.items() for t in held], "user_id string, rated_at timestamp_ntz").repartition(5)
-    found = {r["user_id"]: (r["n_ratings"], r["split_at"]) for r in R.lower_medians(rows, 2).collect()}
+    found = {r["user_id"]: (r["n_ratings"], r["split_at"]) for r in R.split_times(rows, 2).collect()}
     assert found == {u: (len(held), sorted(held)[(len(held) - 1) // 2]) for u, held in times.items() if len(held) >= 2}
 
 
@@ -124,3 +125,13 @@ def test_an_empty_feed_changes_no_rank(spark, odd):
     assert {r["product_id"]: (r["rank_before"], r["score_before"]) for r in changes} == top
     assert {r["product_id"]: (r["rank_after"], r["score_after"]) for r in changes} == top
     assert R.rank_changes(R.scores_with_feed(rows.limit(0)), 10).count() == 0
+
+
+def test_place_without_best_rater(spark):
+    # u1 alone rates p3; p1 and p2 share their best score, p2 also with two raters
+    records = [("p1", "u1", 5.0), ("p3", "u1", 3.0), ("p2", "u2", 5.0), ("p4", "u2", 3.0), ("p2", "u3", 4.0), ("p4", "u3", 2.0), ("p1", "u4", 3.0), ("p1", "u4", 3.0)]
+    rows = _rows(spark, records)
+    scores = R.best_two_scores(rows)
+    found = [tuple(r) for r in R.ranks_without_best_rater(scores, rows, 3).orderBy("rank").collect()]
+    assert found == [(1, "p1", 1.0, 2, 0.0, 2), (2, "p2", 1.0, 2, 1.0, 2), (3, "p3", -1.0, 1, None, None)]
+    assert R.ranks_without_best_rater(R.best_two_scores(rows.limit(0)), rows.limit(0)).count() == 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import pytest
@@ -31,6 +32,7 @@ KEYED = {
     "word_count_job": None,
     "load_corpus_documents": ["doc_id"],
     "word_collocations": ["first_word", "second_word"],
+    "document_keywords": ["doc_id", "rank"],
 }
 
 
@@ -169,3 +171,14 @@ def test_pair_counts_add_up_to_tokens(spark, odd):
     docs = plans._docs(spark, odd)
     lengths = TX.document_lengths(docs).where("n_tokens > 0").agg(F.sum("n_tokens"), F.count(F.lit(1))).first()
     assert TX.word_collocations(docs).agg(F.sum("n")).first()[0] == lengths[0] - lengths[1]
+
+
+def test_keywords(spark):
+    docs = spark.createDataFrame([(1, "the cat the cat"), (2, "the dog"), (3, "the b a"), (4, None), (5, "the")], "doc_id long, text string")
+    found = [tuple(r) for r in TX.keywords(TX.term_frequencies(docs), TX.document_count(docs), 2).orderBy("doc_id", "rank").collect()]
+    rare, common = round(math.log(5), 6), round(math.log(5 / 4), 6)
+    assert found == [(1, 1, "cat", 2, round(2 * math.log(5), 6)), (1, 2, "the", 2, round(2 * math.log(5 / 4), 6)), (2, 1, "dog", 1, rare),
+                     (2, 2, "the", 1, common), (3, 1, "a", 1, rare), (3, 2, "b", 1, rare), (5, 1, "the", 1, common)]
+    everywhere = docs.where("text is not null")
+    scores = TX.keywords(TX.term_frequencies(everywhere), TX.document_count(everywhere)).where("word = 'the'")
+    assert {r["score"] for r in scores.collect()} == {0.0}
