@@ -28,10 +28,32 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-def _gnu_notice(name: str, version: str) -> tuple[str, str]:
-    """The grant in file headers, with the version behind or before the name."""
+def _gnu_notice(name: str, version: str, short: str) -> tuple[str, ...]:
+    """The grant in file headers, with the version behind or before the name; the full name; the short tag."""
     return (f"under the terms of the gnu {name} [as published by the free software foundation] [inc] [either] version {version} "
-            "[of the license] [or at your option any later version]", f"under the terms of version {version} of the gnu {name}")
+            "[of the license] [or at your option any later version]", f"under the terms of version {version} of the gnu {name}",
+            f"gnu {name} [{short}] version {version}", f"gnu {name} [{short}] v{version}", f"gnu {short} v{version}",
+            f"spdx license identifier {short} {version}")
+
+
+#: Creative Commons licences: their codes and the words of their names.
+_CC_NAMES = {
+    "by": "attribution",
+    "by sa": "attribution sharealike",
+    "by nc": "attribution noncommercial",
+    "by nd": "attribution noderivatives",
+    "by nc sa": "attribution noncommercial sharealike",
+    "by nc nd": "attribution noncommercial noderivatives",
+}
+
+
+def _cc_notices() -> dict[str, tuple[str, ...]]:
+    """Every version of these licences by its code, with or without the grant before it, and by its name."""
+    return {
+        f"cc {code} {version}".replace(" ", "-"): (
+            f"[this work is] licensed under [a] [the] [creative commons {name}] cc {code} {digits} [international] [license]",
+            f"cc {code} {digits}", f"creative commons {name} {digits}")
+        for code, name in _CC_NAMES.items() for version in ("2.0", "2.5", "3.0", "4.0") for digits in [version.replace(".", " ")]}
 
 
 _BSD_CONDITIONS = (
@@ -65,17 +87,14 @@ def _full_text(label: str) -> str:
 
 #: Licence notices and texts with their labels; a label may have several templates.
 TEMPLATES = {
-    "apache-2.0": "[this work is] licensed under the apache license version 2 0",
-    "mit": "[this work is] released under the mit license",
-    "cc-by-4.0": "[this work is] licensed under [a] [the] [creative commons attribution] cc by 4 0 [international] [license]",
-    "cc-by-nc-4.0": "[this work is] licensed under [a] [the] cc by nc 4 0 [international] [license]",
-    "cc-by-sa-4.0": "[this work is] licensed under [a] [the] cc by sa 4 0 [international] [license]",
-    "gpl-2.0": ("licensed under the gnu general public license [gpl] version 2 [0]", *_gnu_notice("general public license", "2")),
-    "gpl-3.0": ("licensed under the gnu general public license [gpl] version 3 [0]", *_gnu_notice("general public license", "3")),
-    "lgpl-2.0": _gnu_notice("library general public license", "2"),
-    "lgpl-2.1": _gnu_notice("lesser general public license", "2 1"),
-    "lgpl-3.0": _gnu_notice("lesser general public license", "3"),
-    "agpl-3.0": _gnu_notice("affero general public license", "3"),
+    "apache-2.0": ("[this work is] licensed under the apache license version 2 0", "spdx license identifier apache 2 0"),
+    "mit": ("[this work is] released under the mit license", "[this work is] licensed under the mit license", "spdx license identifier mit"),
+    "gpl-2.0": ("licensed under the gnu general public license [gpl] version 2 [0]", *_gnu_notice("general public license", "2", "gpl")),
+    "gpl-3.0": ("licensed under the gnu general public license [gpl] version 3 [0]", *_gnu_notice("general public license", "3", "gpl")),
+    "lgpl-2.0": _gnu_notice("library general public license", "2", "lgpl"),
+    "lgpl-2.1": _gnu_notice("lesser general public license", "2 1", "lgpl"),
+    "lgpl-3.0": _gnu_notice("lesser general public license", "3", "lgpl"),
+    "agpl-3.0": _gnu_notice("affero general public license", "3", "agpl"),
     "mpl-2.0": "subject to the terms of the mozilla public license [v] [version] 2 0",
     "mit-text": (
         "permission is hereby granted free of charge to any person obtaining a copy of this software and "
@@ -101,7 +120,7 @@ TEMPLATES = {
     "bsd-3-clause-text": _BSD_CONDITIONS + _BSD_NAMES + _BSD_DISCLAIMER,
     "bsd-4-clause-text": _BSD_CONDITIONS + _BSD_ADVERTISING + _BSD_NAMES + _BSD_DISCLAIMER,
     "copyright-notice": "copyright [c] <6> all rights reserved",
-} | {f"{label}-text": _full_text(label) for label in ("apache-2.0", "gpl-2.0", "gpl-3.0", "lgpl-2.1", "lgpl-3.0", "mpl-2.0")}
+} | _cc_notices() | {f"{label}-text": _full_text(label) for label in ("apache-2.0", "gpl-2.0", "gpl-3.0", "lgpl-2.1", "lgpl-3.0", "mpl-2.0")}
 
 WORD_BYTES = np.array([48 <= b < 58 or 97 <= b < 123 or b >= 128 for b in range(256)])
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
