@@ -8,6 +8,9 @@ This is an exact set-similarity join in Spark's own functions:
 * Each line's words are ordered by rarity. All words of the corpus are counted in ``COUNTERS`` hashed
   counters, a table of fixed size. Matching lines must share a word among the first fifth or so. The
   order only affects speed, never the result.
+* Words that make up ``COMMON`` of all words or more would bring too many short lines together. There a short
+  line meets others at a quarter of its summary as well: lines that match differ in at most three bits, so at
+  least one of four quarters is equal.
 * Lines meet at those words, but only count as candidates if their lengths, the places of the shared
   word and a 64-bit summary of their words still allow 0.8.
 * Long lines need a wider summary, so candidates meet again with ``WIDE`` times as many bits.
@@ -16,11 +19,14 @@ This is an exact set-similarity join in Spark's own functions:
 All meetings are semi joins: they ask whether a line has a partner and never list pairs, so a large
 group of near copies costs one row for each line and word, not one for each pair.
 
-Blank lines stay. A null text has no lines. Rows that repeat a key count as one document.
+Blank lines stay. A null text has no lines. Different texts under one key are documents of their own, ordered
+by a hash of the text; rows that repeat both key and text count as one document.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +35,9 @@ from quarry.session import run_folder
 
 COUNTERS = 1 << 16
 WIDE = 4
+COMMON = 1 / 4096
+#: Lines with fewer words only meet at quarters; those with up to ``MEETS_SHORT`` words may match such a line.
+SHORT, MEETS_SHORT = 16, 18
 
 
 def counter_of(word_hash: Column) -> Column:
@@ -36,12 +45,13 @@ def counter_of(word_hash: Column) -> Column:
 
 
 def word_levels(text: DataFrame) -> Column:
-    """For each counter how frequent its words are, on a logarithmic scale from 0 to 126."""
+    """For each counter how frequent its words are, on a logarithmic scale from 0 to 127; odd if they are common."""
     words = text.select(F.explode(words_of(F.col("text"))).alias("word"))
     counts = words.groupBy(counter_of(F.xxhash64("word")).alias("counter")).count().collect()
     levels = ["0"] * COUNTERS
+    total = sum(row["count"] for row in counts)
     for row in counts:
-        levels[row.counter] = str(min(126, 2 * row["count"].bit_length()))
+        levels[row.counter] = str(2 * min(63, row["count"].bit_length()) + (row["count"] >= COMMON * total))
     return F.split(F.lit(",".join(levels)), ",").cast("array<bigint>")  # a constant, so it is parsed once
 
 
@@ -72,20 +82,34 @@ def wide_bits(words: Column) -> Column:
         word_bits(F.filter(words, lambda w: F.shiftright(w, 6).bitwiseAND(WIDE - 1) == part)) for part in range(WIDE)])
 
 
+def meeting_points(word: Column, size: Column, bits: Column) -> Column:
+    """Where a line meets others at one of its words: at the word, or at the quarters of its summary, or both."""
+    quarters = [F.xxhash64(word, F.lit(k), F.shiftrightunsigned(bits, 16 * k).bitwiseAND(0xFFFF)) for k in range(4)]
+    common = F.shiftright(word, 56).bitwiseAND(1) == 1
+    return F.when(common & (size < SHORT), F.array(*quarters)).when(
+        common & (size <= MEETS_SHORT), F.array(word, *quarters)).otherwise(F.array(word))
+
+
+def identity(docs: DataFrame, key: str, text: str) -> Column:
+    """What tells documents apart: the key, with a hash of the text if any key repeats."""
+    unique = docs.groupBy(key).count().where("count > 1").isEmpty()
+    return docs[key] if unique else F.struct(docs[key].alias("key"), F.xxhash64(docs[text]).alias("text"))
+
+
 def enough(shared: Column) -> Column:
     """Whether lines a and b with so many shared words can reach 0.8: it takes 4/9 of their sizes' sum."""
     return 9 * shared >= 4 * (F.col("a.size") + F.col("b.size"))
 
 
-def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(``key``, line_no) of every line to remove; lines are numbered from 0."""
+def _find_repeats(docs: DataFrame, identity: Column, text: str = "text") -> DataFrame:
+    """(id, line_no) of every line to remove, with the ``identity`` of its document; lines are numbered from 0."""
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "line-dedup")
 
     def save(df: DataFrame, name: str) -> DataFrame:
         df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    rows = docs.select(identity.alias("id"), docs[text].alias("text"))
     levels = word_levels(rows)
     filled = F.trim("line", F.lit(SPACES)) != ""
     words = rows.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(filled).select(
@@ -97,7 +121,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     ), "lines")
     firsts = save(lines.groupBy("digest", "bits").agg(F.min(F.struct("at", "size", "prefix")).alias("first")).select("first.*", "bits"), "firsts")
 
-    met = firsts.select("at.*", "size", "bits", F.posexplode("prefix").alias("place", "word"))
+    met = firsts.select("at.*", "size", "bits", F.posexplode("prefix").alias("place", "word")).withColumn(
+        "word", F.explode(meeting_points(F.col("word"), F.col("size"), F.col("bits"))))
     # at the first word that two lines share, all others they share are still to come
     to_come = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
     differing = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
@@ -123,21 +148,27 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     near = sets.alias("a").join(sets.alias("b"), (F.col("a.word") == F.col("b.word")) & matching, "left_semi").select("at")
 
     kept = firsts.select("at").join(near, "at", "left_anti")
-    return lines.select("at").join(kept, "at", "left_anti").select(F.col("at.id").alias(key), "at.line_no").distinct()
+    return lines.select("at").join(kept, "at", "left_anti").select("at.id", "at.line_no").distinct()
+
+
+def add_removals(docs: DataFrame, key: str = "doc_id", text: str = "text", output: str = "removed", keep: Sequence[str] | None = None) -> DataFrame:
+    """``docs``, or its columns ``keep``, with ``output``: the sorted numbers of the lines to remove, null if none."""
+    own = identity(docs, key, text)
+    removals = _find_repeats(docs, own, text).groupBy(F.col("id").alias("__of")).agg(F.array_sort(F.collect_list("line_no")).alias("__lines"))
+    columns = [c for c in (docs.columns if keep is None else keep) if c != output]
+    return docs.select(*columns, own.alias("__id")).join(removals, F.col("__id").eqNullSafe(F.col("__of")), "left").select(
+        *columns, F.col("__lines").alias(output))
 
 
-def line_removals(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(``key``, n_removed, removed): the sorted numbers of the lines to remove, for documents with any."""
-    return repeated_lines(docs, key, text).groupBy(key).agg(F.array_sort(F.collect_list("line_no")).alias("removed")).select(
-        key, F.size("removed").alias("n_removed"), "removed")
+def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(``key``, line_no) of every line to remove; lines are numbered from 0."""
+    return add_removals(docs, key, text, "__removed", keep=[key]).select(key, F.explode("__removed").alias("line_no"))
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the repeated lines; documents that lose all their words are left out."""
-    removals = line_removals(docs, key, text).select(F.col(key).alias("__of"), "removed")
-    joined = docs.join(removals, docs[key].eqNullSafe(F.col("__of")), "left")
-    numbered = F.transform(F.split(docs[text], "\n"), lambda line, i: F.struct(line.alias("line"), i.alias("i")))
-    kept = F.transform(F.filter(numbered, lambda x: ~F.array_contains("removed", x["i"])), lambda x: x["line"])
-    cleaned = F.when(F.col("removed").isNull(), docs[text]).otherwise(F.array_join(kept, "\n"))
-    result = joined.select(*[cleaned.alias(c) if c == text else docs[c] for c in docs.columns], F.col("removed").alias("__removed"))
-    return result.where(F.col("__removed").isNull() | (F.trim(text, F.lit(SPACES)) != "")).drop("__removed")
+    numbered = F.transform(F.split(text, "\n"), lambda line, i: F.struct(line.alias("line"), i.alias("i")))
+    kept = F.transform(F.filter(numbered, lambda x: ~F.array_contains("__removed", x["i"])), lambda x: x["line"])
+    cleaned = F.when(F.col("__removed").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
+    result = add_removals(docs, key, text, "__removed").withColumn(text, cleaned)
+    return result.where(F.col("__removed").isNull() | (F.trim(text, F.lit(SPACES)) != "")).select(*docs.columns)

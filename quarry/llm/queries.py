@@ -113,11 +113,9 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_line_removals(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the lines that repeat an earlier line of the corpus, exactly or nearly."""
-    docs = documents(spark, folder)
-    removals = line_dedup.line_removals(docs)
-    return docs.select("doc_id").join(removals, "doc_id", "left").select(
-        "doc_id", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
-        F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
+    none = F.array().cast("array<int>")
+    return line_dedup.add_removals(documents(spark, folder), keep=["doc_id"]).select(
+        "doc_id", F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"), F.coalesce("removed", none).alias("removed"))
 
 
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:

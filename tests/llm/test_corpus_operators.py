@@ -142,6 +142,31 @@ def test_repeated_lines(docs, none, texts):
     assert line_dedup.repeated_lines(none).count() == 0
 
 
+def test_repeated_lines_of_common_words(spark):
+    """Lines drawn from few words, of all lengths around those that meet at parts of their summaries."""
+    rng, earlier, expected, rows = random.Random(5), [], set(), []
+    vocabulary = [f"w{i}" for i in range(30)]
+    for i in range(400):
+        words = set(rng.sample(vocabulary, rng.randint(3, 24)))
+        if i % 3 == 0 and earlier:  # some lines differ from an earlier one by a word or two
+            words = set(rng.choice(earlier)) ^ set(rng.sample(vocabulary, rng.randint(1, 3)))
+        if any(5 * len(words & e) >= 4 * len(words | e) for e in earlier):
+            expected.add((i, 0))
+        earlier.append(words)
+        rows.append((i, " ".join(sorted(words))))
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == expected and len(expected) > 50
+
+
+def test_texts_that_share_a_key_keep_their_own_lines(spark):
+    rows = [(1, "one line that comes again later"), (2, "first words of this text\none line that comes again later"),
+            (2, "other words entirely\nunique words that stand only here"), (None, "a"), (None, "b\na")]
+    left = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = [r.text for r in left.collect()]
+    assert {"first words of this text", rows[2][1], rows[0][1]} <= set(texts)
+    assert sorted("\n".join(t for t in texts if len(t) < 4).split("\n")) == ["a", "b"]
+
+
 def test_near_duplicates(docs, none, texts):
     sets = []
     for t in texts:
@@ -244,6 +269,12 @@ def test_license_texts_and_file_headers():
     assert labels(header.format("General Public License", 2)) == {"gpl-2.0"}
     assert labels(header.format("Lesser General Public License", 2.1)) == {"lgpl-2.1"}
     assert labels("under the terms of version 2 of the GNU General Public License") == {"gpl-2.0"}
+    assert labels("Licensed under the MIT License.") == labels("// SPDX-License-Identifier: MIT") == {"mit"}
+    assert labels("Creative Commons Attribution 4.0 International License") == {"cc-by-4.0"}
+    assert labels("Photo: CC BY-SA 3.0") == labels("Creative Commons Attribution-ShareAlike 3.0 Unported") == {"cc-by-sa-3.0"}
+    assert labels("GNU General Public License v3.0") == labels("SPDX-License-Identifier: GPL-3.0-or-later") == {"gpl-3.0"}
+    assert labels("GNU Lesser General Public License, version 2.1") == {"lgpl-2.1"}
+    assert labels("the general public may attend; attribution 4.0") == set()
     assert labels("This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0.") == {"mpl-2.0"}
 
 
