@@ -33,7 +33,9 @@ from pyspark.sql import functions as F
 from quarry.llm.line_rules import SPACES, words_of
 from quarry.session import run_folder
 
-COUNTERS = 1 << 16
+#: Makes Spark delete a step's shuffle files as soon as its table is written.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+COUNTERS = 1 << 18
 WIDE = 4
 COMMON = 1 / 4096
 #: Lines with fewer words only meet at quarters; those with up to ``MEETS_SHORT`` words may match such a line.
@@ -106,7 +108,12 @@ def _find_repeats(docs: DataFrame, identity: Column, text: str = "text") -> Data
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "line-dedup")
 
     def save(df: DataFrame, name: str) -> DataFrame:
-        df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        before = spark.conf.get(FREE_SHUFFLES)
+        spark.conf.set(FREE_SHUFFLES, "true")
+        try:
+            df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        finally:
+            spark.conf.set(FREE_SHUFFLES, before)
         return spark.read.parquet(f"{folder}/{name}")
 
     rows = docs.select(identity.alias("id"), docs[text].alias("text"))
