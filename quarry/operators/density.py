@@ -12,6 +12,9 @@ square cells so small that any two points of a cell are within ``radius``:
 * All core places of a cell share a cluster, so clusters are connected components of cells, not of points.
 * Two cells are joined when their closest core places are within ``radius``. Only the places on the sides that
   face each other can be closest, so only these outlines are compared.
+
+All tables here grow with the points, and each place is repeated for the cells around it, which Spark's size
+estimates don't see. So tables are joined by sorting and never broadcast.
 """
 
 from __future__ import annotations
@@ -51,7 +54,7 @@ def _joined_cells(core: DataFrame, radius: float) -> DataFrame:
     behind = columns.select("cell", "x", F.col("first").alias("y"))
     beside = rows.select(F.col("cell").alias("of"), F.col("last").alias("x"), "y", _cells_around(rows=(1, 2), cols=(0,)).alias("cell"))
     before = rows.select("cell", F.col("first").alias("x"), "y")
-    pairs = [one.alias("a").join(other.alias("b"), _near(radius)).select(F.col("a.of").alias("a"), F.col("b.cell").alias("b"))
+    pairs = [one.alias("a").join(other.alias("b").hint("merge"), _near(radius)).select(F.col("a.of").alias("a"), F.col("b.cell").alias("b"))
              for one, other in ((ahead, behind), (beside, before))]
     return pairs[0].union(pairs[1]).distinct()
 
@@ -76,22 +79,22 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
     places = save(located.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n"), F.min("point_id").alias("first_id")).withColumn(
         "cell", _cell(F.floor(F.col("x") / width), F.floor(F.col("y") / width))), "places")
     filled = places.groupBy("cell").agg(F.sum("n").alias("in_cell"))
-    full = places.join(filled.where(F.col("in_cell") >= min_points), "cell", "left_semi")
-    sparse = save(places.join(filled.where(F.col("in_cell") < min_points), "cell", "left_semi"), "sparse")
+    full = places.join(filled.where(F.col("in_cell") >= min_points).hint("merge"), "cell", "left_semi")
+    sparse = save(places.join(filled.where(F.col("in_cell") < min_points).hint("merge"), "cell", "left_semi"), "sparse")
 
     around = sparse.select("x", "y", _cells_around().alias("cell"))
-    crowded = around.alias("a").join(places.alias("b"), _near(radius)).groupBy("a.x", "a.y").agg(F.sum("b.n").alias("near")).where(
+    crowded = around.alias("a").join(places.alias("b").hint("merge"), _near(radius)).groupBy("a.x", "a.y").agg(F.sum("b.n").alias("near")).where(
         F.col("near") >= min_points)
-    core = save(full.select("cell", "x", "y", "first_id").union(sparse.join(crowded, ["x", "y"]).select("cell", "x", "y", "first_id")), "core")
+    core = save(full.select("cell", "x", "y", "first_id").union(sparse.join(crowded.hint("merge"), ["x", "y"]).select("cell", "x", "y", "first_id")), "core")
 
     parts = connected_components(_joined_cells(core, radius)).withColumnRenamed("node", "cell")
-    cells = core.groupBy("cell").agg(F.min("first_id").alias("first_id")).join(parts, "cell", "left").withColumn(
+    cells = core.groupBy("cell").agg(F.min("first_id").alias("first_id")).join(parts.hint("merge"), "cell", "left").withColumn(
         "component", F.coalesce("component", "cell"))
     ids = cells.groupBy("component").agg(F.min("first_id").alias("cluster"))
-    core = save(core.join(cells.select("cell", "component").join(ids, "component"), "cell").select("cell", "x", "y", "cluster"), "clustered")
+    core = save(core.join(cells.select("cell", "component").join(ids.hint("merge"), "component").hint("merge"), "cell").select("cell", "x", "y", "cluster"), "clustered")
 
-    edge = around.join(core, ["x", "y"], "left_anti").alias("a").join(core.alias("b"), _near(radius)).groupBy("a.x", "a.y").agg(
+    edge = around.join(core.hint("merge"), ["x", "y"], "left_anti").alias("a").join(core.alias("b").hint("merge"), _near(radius)).groupBy("a.x", "a.y").agg(
         F.min("b.cluster").alias("cluster"))
     found = core.select("x", "y", "cluster", F.lit(True).alias("core")).union(edge.select("x", "y", "cluster", F.lit(False)))
-    return points.join(found, ["x", "y"], "left").select(
+    return points.join(found.hint("merge"), ["x", "y"], "left").select(
         "point_id", F.coalesce("core", F.lit(False)).alias("is_core"), F.col("cluster").alias("dense_cluster_id"))

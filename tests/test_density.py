@@ -57,3 +57,9 @@ def test_long_chain_noise_and_no_points(spark):
     assert found[0] == (False, 1) and found[59] == (False, 1) and all(found[i] == (True, 1) for i in range(1, 59))
     assert found[100] == found[101] == (False, None)
     assert density_clusters(points.limit(0), 1.0, 3).count() == 0
+
+
+def test_places_repeated_for_the_cells_around_them_are_not_broadcast(spark):
+    points = spark.createDataFrame([(i, i * 0.4, 0.0) for i in range(20)], "point_id long, x double, y double")
+    plan = density_clusters(points, 1.0, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
