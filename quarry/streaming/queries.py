@@ -1,7 +1,8 @@
 """Named streaming queries: each runs its stream over a folder's table and returns the result.
 
-The table is read as a file stream (one micro-batch per file of the table's folder), the job runs
-until it has caught up, and the function returns the job's output table as it stands.
+The table is read as a file stream, the job runs until it has caught up, and the function returns the
+job's output table as it stands. All files that have arrived are taken in one micro-batch: every batch
+updates the whole output, so a backlog taken file by file would repeat that work for each file.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def stream_cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
 def stream_top_products(spark: SparkSession, folder: str) -> DataFrame:
     """The top-10 products, replaced after every batch of streamed ratings."""
     root = run_folder(spark, "stream_top_products")
-    run_available(J.top_products(stream_table(spark, folder, "product_ratings"), f"{root}/out", f"{root}/checkpoint"))
+    run_available(J.top_products(stream_table(spark, folder, "product_ratings", files_per_batch=None), f"{root}/out", f"{root}/checkpoint"))
     return VersionedTable(f"{root}/out/top").read(spark, J.TOP_SCHEMA)
 
 
