@@ -1,11 +1,13 @@
 """k-means reclustering of labelled points, to compare with a given clustering.
 
-:func:`recluster` fits Spark MLlib's k-means (k-means|| initialisation, iterated until no center
-moves) and then runs Lloyd rounds as Spark jobs until a round changes no assignment. Each round
+:func:`recluster` fits Spark MLlib's k-means (k-means|| initialisation, iterated until the centers
+hardly move) and then runs Lloyd rounds as Spark jobs until a round changes no assignment. Each round
 assigns every point to its nearest center (ties to the smaller index) and averages the points of
 each center in one distributed aggregate; only the k centers (k x dim numbers) travel through the
 driver between rounds. Rounds run over the distinct places with their numbers of points, which are far
-fewer than the points where places repeat. At the fixed point every center is the mean of its points and no point has
+fewer than the points where places repeat. Most places are so much closer to one center that the small moves
+of late rounds can't change it: these are summed up once, and only the places near a border are compared again
+until the centers have gone too far for that. At the fixed point every center is the mean of its points and no point has
 a strictly closer center. A cluster that empties is re-seeded with the point farthest from its
 center. With no more than k distinct places every place is a cluster, and places with several points are
 split so that no cluster stays empty while there are points for it. If the optimum found is looser than the given labelling (total squared distance to the
@@ -17,6 +19,7 @@ never increases the total, the result is then at least as tight as the given lab
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -26,6 +29,9 @@ from quarry.functions.vectors import squared_distance
 
 MAX_ROUNDS = 10_000
 
+#: How many times the last round's way the centers may go before all places are compared with them again.
+SLACK = 20
+
 
 def _centers_literal(centers: Sequence[Sequence[float]]) -> Column:
     return F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centers])
@@ -72,10 +78,29 @@ def _farthest_places(places: DataFrame, centers, count: int) -> list[list[float]
     return [list(r["features"]) for r in far]
 
 
-def _mean(j: int) -> Column:
-    """Mean of coordinate j over the points of all places; exact where all places agree."""
-    x = F.col("features")[j]
-    return F.when(F.min(x) == F.max(x), F.min(x)).otherwise(F.sum(x * F.col("n")) / F.sum("n")).alias(f"x{j}")
+def _sums(dim: int) -> list[Column]:
+    """Number of points, and per coordinate its sum, minimum and maximum, over the points of all places."""
+    x = [F.col("features")[j] for j in range(dim)]
+    return [F.sum("n").alias("n"), F.array(*[F.sum(v * F.col("n")) for v in x]).alias("sum"),
+            F.array(*[F.min(v) for v in x]).alias("min"), F.array(*[F.max(v) for v in x]).alias("max")]
+
+
+def _mean(parts: Sequence[Row]) -> list[float]:
+    """Mean of the points that ``parts`` sum up; exact where all places agree."""
+    n = sum(p["n"] for p in parts)
+    low, high = [min(x) for x in zip(*[p["min"] for p in parts])], [max(x) for x in zip(*[p["max"] for p in parts])]
+    return [a if a == b else sum(x) / n for a, b, x in zip(low, high, zip(*[p["sum"] for p in parts]))]
+
+
+def _moved(before, after) -> float:
+    """The longest way that any center went."""
+    return max(math.dist(a, b) for a, b in zip(before, after))
+
+
+def _margin(features: Column, centers) -> Column:
+    """How much farther the second nearest center is than the nearest; null with one center."""
+    by_distance = F.array_sort(F.transform(_centers_literal(centers), lambda c: squared_distance(features, c)))
+    return F.sqrt(F.get(by_distance, F.lit(1))) - F.sqrt(by_distance[0])
 
 
 def _lloyd(work: DataFrame, k: int, centers: list[list[float]]) -> tuple[DataFrame, list[list[float]]]:
@@ -91,33 +116,50 @@ def _settle(work: DataFrame, places: DataFrame, k: int, centers: list[list[float
     dim = len(centers[0])
     if len(centers) < k:
         centers = centers + _farthest_places(places, centers, k - len(centers))
-    previous = None
-    for _ in range(MAX_ROUNDS):
-        now = nearest_center(F.col("features"), centers)["i"]
-        before = nearest_center(F.col("features"), previous)["i"] if previous else F.lit(-1)
-        stats = (
-            places.select("features", "n", now.alias("c"), before.alias("p"))
-            .groupBy("c")
-            .agg(F.count_if(F.col("c") != F.col("p")).alias("changed"), *[_mean(j) for j in range(dim)])
-            .collect()
-        )
-        changed = sum(r["changed"] for r in stats)
-        means = {r["c"]: [r[f"x{j}"] for j in range(dim)] for r in stats}
-        empty = [i for i in range(k) if i not in means]
-        if changed == 0 and not empty:
-            final = [means[i] for i in range(k)]
-            assign = nearest_center(F.col("features"), centers)["i"]
-            out = work.select("point_id", "features", assign.cast("int").alias("cluster_id")).withColumn(
-                "center", F.element_at(_centers_literal(final), F.col("cluster_id") + 1)
+    previous, origin, slack, fixed, loose = None, None, 0.0, {}, places
+    try:
+        for _ in range(MAX_ROUNDS):
+            if origin and _moved(origin, centers) > slack:
+                loose.unpersist()
+                origin, fixed, loose = None, {}, places
+            now = nearest_center(F.col("features"), centers)["i"]
+            before = nearest_center(F.col("features"), previous)["i"] if previous else F.lit(-1)
+            stats = (
+                loose.select("features", "n", now.alias("c"), before.alias("p"))
+                .groupBy("c")
+                .agg(F.count_if(F.col("c") != F.col("p")).alias("changed"), *_sums(dim))
+                .collect()
             )
-            return out, final
-        previous = centers
-        centers = [means.get(i, centers[i]) for i in range(k)]
-        if empty:
-            for i, seed in zip(empty, _farthest_places(places, centers, len(empty))):
-                centers[i] = seed
-            previous = None
-    raise RuntimeError(f"k-means did not settle within {MAX_ROUNDS} rounds")
+            changed = sum(r["changed"] for r in stats)
+            parts = {r["c"]: [r] for r in stats}
+            for c, row in fixed.items():
+                parts.setdefault(c, []).append(row)
+            means = {c: _mean(rows) for c, rows in parts.items()}
+            empty = [i for i in range(k) if i not in means]
+            if changed == 0 and previous and not empty:
+                final = [means[i] for i in range(k)]
+                assign = nearest_center(F.col("features"), centers)["i"]
+                out = work.select("point_id", "features", assign.cast("int").alias("cluster_id")).withColumn(
+                    "center", F.element_at(_centers_literal(final), F.col("cluster_id") + 1)
+                )
+                return out, final
+            previous = centers
+            centers = [means.get(i, centers[i]) for i in range(k)]
+            if empty:
+                for i, seed in zip(empty, _farthest_places(places, centers, len(empty))):
+                    centers[i] = seed
+                previous = None
+            elif not origin:
+                # a place keeps its center while no center goes farther than half the place's margin
+                origin, slack = previous, SLACK * _moved(previous, centers)
+                keeps = F.coalesce(_margin(F.col("features"), origin) > 2.001 * slack, F.lit(True))
+                loose = places.where(~keeps).persist()
+                fixed = {r["c"]: r for r in places.where(keeps).groupBy(
+                    nearest_center(F.col("features"), origin)["i"].alias("c")).agg(*_sums(dim)).collect()}
+        raise RuntimeError(f"k-means did not settle within {MAX_ROUNDS} rounds")
+    finally:
+        if origin:
+            loose.unpersist()
 
 
 def _one_cluster_each(work: DataFrame, places: list[Row], k: int) -> DataFrame:
@@ -149,8 +191,8 @@ def _total_sqdist(assigned: DataFrame) -> float:
 def recluster(points: DataFrame, k: int, seed: int = 42) -> DataFrame:
     """(point_id, cluster_id, center): a k-means clustering at least as tight as the given labels.
 
-    MLlib's k-means (k-means|| start, run until no center moves) does the bulk of the work;
-    Lloyd rounds then confirm a fixed point. If that optimum has a larger total squared distance
+    MLlib's k-means (k-means|| start, run until the centers hardly move) does the bulk of the work;
+    Lloyd rounds then reach a fixed point. If that optimum has a larger total squared distance
     than the given labelling measured to its own means, Lloyd's algorithm is run from the given
     labels' centroids instead, which cannot end above that total.
     """
@@ -172,7 +214,7 @@ def recluster(points: DataFrame, k: int, seed: int = 42) -> DataFrame:
         if len(few) <= k:
             return _one_cluster_each(work, few, k)
         vectors = _places(work).select(array_to_vector("features").alias("v"), F.col("n").cast("double").alias("weight"))
-        model = KMeans(k=k, seed=seed, featuresCol="v", weightCol="weight", tol=0.0, maxIter=1000).fit(vectors)
+        model = KMeans(k=k, seed=seed, featuresCol="v", weightCol="weight", maxIter=1000).fit(vectors)
         assigned, _ = _lloyd(work, k, [list(map(float, c)) for c in model.clusterCenters()])
         given = work.join(
             work.groupBy("cluster_id").agg(

@@ -74,3 +74,14 @@ def test_few_distinct_places(spark, places, points, k):
     out = KM.recluster(table, k, 42).join(table.select("point_id", "features"), "point_id").collect()
     assert len(out) == points
     _check_fixed_point(out, min(k, points), _given_cost([{"features": f, "cluster_id": c} for _, f, c in rows]))
+
+
+def test_late_rounds_compare_only_places_near_a_border(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = [(i, [float(x), float(y)], i % 4) for i, (x, y) in enumerate(rng.normal(0, 1, (2000, 2)))]
+    table = spark.createDataFrame(rows, "point_id long, features array<double>, cluster_id int")
+    margins = []
+    monkeypatch.setattr(KM, "_margin", lambda *args, own=KM._margin: margins.append(1) or own(*args))
+    assigned, _ = KM._lloyd(table, 4, [[0.0, 0.0], [0.1, 0.0], [0.0, 0.1], [3.0, 3.0]])
+    _check_fixed_point(assigned.collect(), 4, _given_cost([{"features": f, "cluster_id": c} for _, f, c in rows]))
+    assert margins
