@@ -46,7 +46,7 @@ def stream_top_products(spark: SparkSession, folder: str) -> DataFrame:
 def stream_exact_silhouette(spark: SparkSession, folder: str) -> DataFrame:
     """The exact silhouette of all pickups received so far, replaced after every batch."""
     root = run_folder(spark, "stream_exact_silhouette")
-    run_available(J.exact_silhouette(stream_table(spark, folder, "pickups"), f"{root}/out", f"{root}/checkpoint"))
+    run_available(J.exact_silhouette(stream_table(spark, folder, "pickups", files_per_batch=None), f"{root}/out", f"{root}/checkpoint"))
     return VersionedTable(f"{root}/out/silhouette").read(spark, J.SILHOUETTE_SCHEMA)
 
 
