@@ -25,7 +25,7 @@ def stream_user_mean_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Corpus word counts, maintained as documents stream in."""
     root = run_folder(spark, "stream_word_count")
-    run_available(J.word_count(stream_table(spark, folder, "corpus_lines"), f"{root}/out", f"{root}/checkpoint"))
+    run_available(J.word_count(stream_table(spark, folder, "corpus_lines", files_per_batch=None), f"{root}/out", f"{root}/checkpoint"))
     return VersionedTable(f"{root}/out").read(spark, J.WORD_COUNTS_SCHEMA)
 
 
