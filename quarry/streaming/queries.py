@@ -18,7 +18,7 @@ from quarry.streaming.tables import VersionedTable, run_available
 def stream_user_mean_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's rating count and mean, maintained as ratings stream in."""
     root = run_folder(spark, "stream_user_mean_ratings")
-    run_available(J.user_mean_ratings(stream_table(spark, folder, "product_ratings"), f"{root}/out", f"{root}/checkpoint"))
+    run_available(J.user_mean_ratings(stream_table(spark, folder, "product_ratings", files_per_batch=None), f"{root}/out", f"{root}/checkpoint"))
     return J.read_user_means(spark, f"{root}/out")
 
 
