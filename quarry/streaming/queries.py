@@ -14,6 +14,9 @@ from quarry.sources.tables import stream_table
 from quarry.streaming import jobs as J
 from quarry.streaming.tables import VersionedTable, run_available
 
+#: Days close between micro-batches, so a large backlog of ratings is taken in several (bytes each).
+DAILY_BATCH = 256 * 1024**2
+
 
 def stream_user_mean_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's rating count and mean, maintained as ratings stream in."""
@@ -53,5 +56,5 @@ def stream_exact_silhouette(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_ratings_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     """Per-day rating counts of the days the stream has closed (three days of allowed lateness)."""
     root = run_folder(spark, "stream_daily_ratings_watermarked")
-    run_available(J.daily_ratings_watermarked(stream_table(spark, folder, "product_ratings"), f"{root}/out", f"{root}/checkpoint"))
+    run_available(J.daily_ratings_watermarked(stream_table(spark, folder, "product_ratings", bytes_per_batch=DAILY_BATCH), f"{root}/out", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/out")
