@@ -35,7 +35,7 @@ def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
 def stream_cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster sizes, maintained as labelled pickups stream in."""
     root = run_folder(spark, "stream_cluster_sizes")
-    run_available(J.cluster_sizes(stream_table(spark, folder, "pickups"), f"{root}/out", f"{root}/checkpoint"))
+    run_available(J.cluster_sizes(stream_table(spark, folder, "pickups", files_per_batch=None), f"{root}/out", f"{root}/checkpoint"))
     return VersionedTable(f"{root}/out").read(spark, J.CLUSTER_SIZES_SCHEMA)
 
 
