@@ -234,19 +234,13 @@ def kmeans_by_k(points: DataFrame, ks: Sequence[int], seed: int = 42) -> DataFra
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    vectors = points.select("point_id", "features", array_to_vector("features").alias("v")).persist()
+    assigned = points.select("point_id", "features", array_to_vector("features").alias("v"))
+    vectors = assigned.select("v").persist()
     try:
-        parts = []
         for k in ks:
-            model = KMeans(k=k, seed=seed, featuresCol="v", predictionCol="cluster_id").fit(vectors)
-            parts.append(
-                model.transform(vectors).select(
-                    F.lit(k).alias("k"), "point_id", "features", F.col("cluster_id").cast("int")
-                )
-            )
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+            assigned = KMeans(k=k, seed=seed, featuresCol="v", predictionCol=f"of_{k}").fit(vectors).transform(assigned)
     finally:
         vectors.unpersist(blocking=False)
+    # one row per point and k from a single pass over the points
+    each = F.inline(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"of_{k}").cast("int").alias("cluster_id")) for k in ks]))
+    return assigned.select("point_id", "features", each).select("k", "point_id", "features", "cluster_id")

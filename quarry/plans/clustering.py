@@ -7,7 +7,7 @@ says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import agreement as A
@@ -255,13 +255,13 @@ def choose_k_by_silhouette(spark: SparkSession, folder: str) -> DataFrame:
 
     assigned = kmeans_by_k(_points(spark, folder), CANDIDATE_KS, SEED)
     scores = SI.exact_silhouette(assigned, by=["k"])
-    best = scores.orderBy(F.col("exact_silhouette").desc(), F.col("k")).limit(1).select("k").scalar()
+    place = F.row_number().over(Window.orderBy(F.col("exact_silhouette").desc(), F.col("k")))  # one row per k
     return scores.select(
         F.col("k").cast("int"),
         "n_points",
         "n_clusters",
         "exact_silhouette",
-        (F.col("k") == best).alias("best"),
+        (place == 1).alias("best"),
     )
 
 

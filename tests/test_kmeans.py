@@ -85,3 +85,11 @@ def test_late_rounds_compare_only_places_near_a_border(spark, monkeypatch):
     assigned, _ = KM._lloyd(table, 4, [[0.0, 0.0], [0.1, 0.0], [0.0, 0.1], [3.0, 3.0]])
     _check_fixed_point(assigned.collect(), 4, _given_cost([{"features": f, "cluster_id": c} for _, f, c in rows]))
     assert margins
+
+
+def test_all_ks_come_from_one_pass_over_the_points(spark):
+    rows = [(i, [float(i % 7), float(i % 5)]) for i in range(60)]
+    table = spark.createDataFrame(rows, "point_id long, features array<double>")
+    out = KM.kmeans_by_k(table, (2, 3))
+    assert "Union" not in out._jdf.queryExecution().optimizedPlan().toString()
+    assert {r["k"]: r["count"] for r in out.groupBy("k").count().collect()} == {2: 60, 3: 60}
