@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numbers import decimal_value, trim_blank
 from quarry.functions.text import csv_fields
+from quarry.functions.values import with_value
 
 LINE_COLUMNS = ("line_id", "source_file", "line_no", "text")
 RECORD_COLUMNS = ("line_id", "record_no", "product_id", "user_id", "rating")
@@ -28,29 +29,31 @@ def classify_rating_lines(lines: DataFrame) -> DataFrame:
     """Lines with ``records`` (array of parsed records, empty for a malformed line) and a
     ``malformed`` flag.
 
-    Products, users and ratings are taken as every fourth field and zipped, so no array lambda
-    refers back to the whole field list and parsing stays linear in the line length. Both
-    output columns come from one projection, where Spark computes their shared parts once.
+    Products, users and ratings are taken as every fourth field and zipped. A line is split once, and
+    its ratings are read once: array functions would otherwise repeat both for every use.
     """
-    fields = csv_fields(F.col("text"))
-    n = F.size(fields)
-
-    def every_fourth(offset: int) -> Column:
-        return F.filter(fields, lambda x, i: i % 4 == offset)
-
-    ratings = F.transform(F.transform(every_fourth(2), trim_blank), decimal_value)
-    bad_count = (n % 4 == 1) | (n % 4 == 2)
-    malformed = bad_count | F.exists(ratings, lambda r: r.isNull())
-    records = F.arrays_zip(
-        every_fourth(0).alias("product_id"),
-        every_fourth(1).alias("user_id"),
-        ratings.alias("rating"),
-    )
-    return lines.select(
-        *lines.columns,
-        F.when(malformed, F.array().cast(records_type())).otherwise(records).alias("records"),
-        malformed.alias("malformed"),
-    )
+    def parse(fields: Column) -> Column:
+        n = F.size(fields)
+
+        def every_fourth(offset: int) -> Column:
+            return F.filter(fields, lambda x, i: i % 4 == offset)
+
+        def judge(ratings: Column) -> Column:
+            malformed = (n % 4 == 1) | (n % 4 == 2) | F.exists(ratings, lambda r: r.isNull())
+            records = F.arrays_zip(
+                every_fourth(0).alias("product_id"),
+                every_fourth(1).alias("user_id"),
+                ratings.alias("rating"),
+            )
+            return F.struct(
+                F.when(malformed, F.array().cast(records_type())).otherwise(records).alias("records"),
+                malformed.alias("malformed"),
+            )
+
+        return with_value(F.transform(F.transform(every_fourth(2), trim_blank), decimal_value), judge)
+
+    parsed = lines.select(*lines.columns, with_value(csv_fields(F.col("text")), parse).alias("__parsed"))
+    return parsed.select(*lines.columns, "__parsed.records", "__parsed.malformed")
 
 
 def records_type() -> str:
@@ -61,10 +64,11 @@ def rating_records(classified: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     """(line_id, keep..., record_no, product_id, user_id, rating): one row per record of a good line.
 
     Malformed lines carry no records, so no filter is needed (a filter would be pushed below
-    the parse and repeat it).
+    the parse and repeat it). Spark adds a filter of its own when a plain column is exploded.
     """
+    records = F.coalesce("records", F.array().cast(records_type()))
     return classified.select(
-        "line_id", *keep, F.posexplode("records").alias("record_no", "r")
+        "line_id", *keep, F.posexplode(records).alias("record_no", "r")
     ).select(
         "line_id",
         *keep,

@@ -164,3 +164,10 @@ def test_file_programs_do_not_depend_on_splits(spark, sf0001):
         finally:
             spark.conf.set("spark.sql.files.maxPartitionBytes", before)
         assert_same_rows(split, whole, ["source_file"] + (["rank"] if "rank" in whole else []), rel=1e-12, abs_=1e-12)
+
+
+def test_rating_lines_are_split_once(spark):
+    classified = RL.classify_rating_lines(_lines(spark, GOOD + BAD))
+    for result in (RL.rating_records(classified), RL.malformed_lines(classified), classified):
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("split(") == 1
