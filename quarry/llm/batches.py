@@ -29,6 +29,21 @@ def raw_values(column: pa.Array) -> list[bytes]:
     return [v or b"" for v in column.cast(pa.large_binary()).to_pylist()]
 
 
+def binary_parts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of the values one after the other, and where each begins, with the end of the last; null is empty."""
+    raw = pc.fill_null(column.cast(pa.large_binary()), b"")
+    if not len(raw):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    edges = np.frombuffer(raw.buffers()[1], np.int64)[raw.offset : raw.offset + len(raw) + 1]
+    return np.frombuffer(raw.buffers()[2] or b"", np.uint8)[edges[0] : edges[-1]], edges - edges[0]
+
+
+def binary_array(data: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The values that ``binary_parts`` takes apart."""
+    offsets = np.ascontiguousarray(edges, np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+
+
 def add_column(
     df: DataFrame, source: str, field: StructField, make: Callable[[], Callable[[list[bytes]], list]]
 ) -> DataFrame:
@@ -37,6 +52,17 @@ def add_column(
     ``make()`` runs once per task and returns the function from a list of values to a list of
     results. A column of ``df`` that already has the field's name is replaced.
     """
+    def on_arrays() -> Callable[[pa.Array], list]:
+        compute = make()
+        return lambda column: compute(raw_values(column))
+
+    return map_column(df, source, field, on_arrays)
+
+
+def map_column(
+    df: DataFrame, source: str, field: StructField, make: Callable[[], Callable[[pa.Array], pa.Array | list]]
+) -> DataFrame:
+    """As ``add_column``, for functions that take an Arrow array; they may return one too."""
     kept = [f for f in df.schema.fields if f.name != field.name]
     names, output = [f.name for f in kept], field.name
 
@@ -44,9 +70,9 @@ def add_column(
         compute = make()
         for batch in batches:
             for part in slices(batch, source):
-                values = compute(raw_values(part.column(source)))
-                columns = [part.column(n) for n in names]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(values, arrow_type)], [*names, output])
+                values = compute(part.column(source))
+                values = values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
+                yield pa.RecordBatch.from_arrays([*map(part.column, names), values], [*names, output])
 
     from pyspark.sql.pandas.types import to_arrow_type
 

@@ -8,32 +8,37 @@ its ids from then on, in later tasks too. Long fragments hardly repeat and aren'
 
 A tokenizer also splits a text by a pattern before merging. A cut is therefore made only where
 that pattern has a boundary too: between ASCII letters, digits and punctuation, and before a space.
+Texts, fragments and ids stay in Arrow arrays throughout; only new fragments become Python values.
 Token ids travel packed as little-endian unsigned 32-bit integers.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField
 from tokenizers import Tokenizer
 
-from quarry.llm.batches import add_column
+from quarry.llm.batches import binary_array, binary_parts, map_column
 
-#: Bytes of fragments that a worker remembers; beyond it the memory starts afresh.
-CACHE_BYTES = 128 << 20
-#: What an entry takes besides the bytes of the fragment and its ids.
-ENTRY_BYTES = 200
+#: Bytes of words and fragments that a worker remembers; beyond it the memory starts afresh.
+CACHE_BYTES = 64 << 20
+#: What an entry takes besides the bytes of the fragment and its ids: where both begin.
+ENTRY_BYTES = 16
 #: Longer fragments are forgotten at once.
 LONGEST_KEPT = 64
 
+#: New fragments that the tokenizer gets in one call, as it needs much memory for each.
+AT_ONCE = 4096
 
-def opens_with_space(piece: bytes) -> bool:
-    """Whether what follows a space is more white space, or nothing: then it is part of a run."""
-    return not piece or piece[:4].decode("utf-8", "ignore")[:1].isspace()
+#: White space beyond ASCII in UTF-8, two or three bytes as one number.
+WIDE_SPACES = np.array([int.from_bytes(chr(c).encode()) for c in range(128, 1 << 16) if chr(c).isspace()])
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -61,6 +66,47 @@ def forced_cuts(tokenizer: Tokenizer) -> np.ndarray:
     return cuts
 
 
+def word_cuts(data: np.ndarray, edge: np.ndarray) -> np.ndarray:
+    """Where a space opens a word: something other than white space follows it in the same text."""
+    at = np.flatnonzero(data == ord(" "))
+    at = at[~edge[at + 1]]
+    near = np.append(data, np.zeros(3, np.uint8))
+    spaces = near[at + 1] <= 32
+    wide = np.flatnonzero(near[at + 1] >= 0xC2)
+    one, two, three = (near[at[wide] + k].astype(np.int64) for k in (1, 2, 3))
+    spaces[wide] = np.isin(np.where(one < 0xE0, one << 8 | two, one << 16 | two << 8 | three), WIDE_SPACES)
+    return at[~spaces]
+
+
+class Memory:
+    """Token ids of byte strings seen before, packed in two arrays."""
+
+    def __init__(self):
+        self.keys = self.ids = pa.array([], pa.large_binary())
+
+    def items(self) -> zip:
+        return zip(self.keys.to_pylist(), self.ids.to_pylist())
+
+    def held(self) -> int:
+        return ENTRY_BYTES * len(self.keys) + sum(len(binary_parts(a)[0]) for a in (self.keys, self.ids))
+
+    def look_up(self, values: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """Ids of each value; ``encode`` gets those that are new, each once."""
+        coded = values.dictionary_encode()
+        place = pc.index_in(coded.dictionary, value_set=self.keys)
+        new = coded.dictionary.filter(place.is_null())
+        place = place.to_numpy(zero_copy_only=False)
+        ids = self.ids
+        if len(new):
+            found = encode(new)
+            place = np.where(np.isnan(place), len(ids) + np.cumsum(np.isnan(place)) - 1, place)
+            ids = pa.concat_arrays([ids, found])
+            short = pc.less_equal(pc.binary_length(new), LONGEST_KEPT)
+            self.keys = pa.concat_arrays([self.keys, new.filter(short)])
+            self.ids = pa.concat_arrays([self.ids, found.filter(short)])
+        return ids.take(pa.array(place.astype(np.int64)[coded.indices.to_numpy()]))
+
+
 class FragmentEncoder:
     """Encodes texts fragment by fragment; results equal those of encoding each text whole."""
 
@@ -71,66 +117,44 @@ class FragmentEncoder:
         if hasattr(self.tokenizer.model, "_resize_cache"):
             self.tokenizer.model._resize_cache(0)  # each fragment comes once
         self.cuts = forced_cuts(self.tokenizer)
-        self.fragments: dict[bytes, bytes] = {}
-        self.spaced: dict[bytes, bytes] = {}  # by what follows a space
-        self.held = 0
-
-    def _tidy(self, memory: dict[bytes, bytes], new: list[bytes]) -> None:
-        """Forget long fragments among ``new``, and count the bytes of the others."""
-        for fragment in new:
-            if len(fragment) > LONGEST_KEPT:
-                del memory[fragment]
-            else:
-                self.held += ENTRY_BYTES + len(fragment) + len(memory[fragment])
-
-    def _encode_new(self, fragments: list[bytes]) -> None:
-        found = self.tokenizer.encode(
-            [f.decode("utf-8", "replace") for f in fragments], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(found.ids, "<u4").tobytes()
-        owner = np.array(found.word_ids, np.int64)
-        ends = (4 * np.searchsorted(owner, np.arange(1, len(fragments) + 1))).tolist()
-        self.fragments.update(zip(fragments, (ids[i:j] for i, j in zip([0, *ends], ends))))
-
-    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        """Ids of each piece: cut at every forced boundary, then look up or encode the fragments."""
-        raw = b"".join(pieces)
-        data = np.frombuffer(raw, np.uint8)
-        ends = np.cumsum([len(p) for p in pieces])
-        bounds = np.union1d(np.flatnonzero(self.cuts[data[:-1], data[1:]]) + 1, ends)
-        at = bounds.tolist()
-        fragments = [raw[i:j] for i, j in zip([0, *at], at)]
-        new = [f for f in dict.fromkeys(fragments) if f not in self.fragments]
-        if new:
-            self._encode_new(new)
-        ids = list(map(self.fragments.__getitem__, fragments))
-        self._tidy(self.fragments, new)
-        last = (np.searchsorted(bounds, ends) + 1).tolist()
-        return [b"".join(ids[i:j]) for i, j in zip([0, *last], last)]
+        self.fragments, self.spaced = Memory(), Memory()  # ``spaced``: whole words with the space before them
+
+    @property
+    def held(self) -> int:
+        return self.fragments.held() + self.spaced.held()
+
+    def _encode_new(self, fragments: pa.Array) -> pa.Array:
+        done = []
+        for start in range(0, len(fragments), AT_ONCE):
+            some = [f.decode("utf-8", "replace") for f in fragments.slice(start, AT_ONCE).to_pylist()]
+            found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            owner = np.array(found.word_ids, np.int64)
+            done.append(binary_array(np.array(found.ids, "<u4"), 4 * np.searchsorted(owner, np.arange(len(some) + 1))))
+        return pa.concat_arrays(done)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        return self._encode_parts(
+            words, lambda data, _: np.flatnonzero(self.cuts[data[:-1], data[1:]]) + 1, self.fragments, self._encode_new)
+
+    def _encode_parts(self, texts: pa.Array, cuts: Callable, memory: Memory, encode: Callable) -> pa.Array:
+        """Ids of each text, from those of its parts between ``cuts``."""
+        data, edges = binary_parts(texts)
+        begins = np.zeros(len(data) + 1, bool)
+        begins[edges] = True
+        begins[cuts(data, begins)] = True
+        bounds = np.flatnonzero(begins)
+        ids, ends = binary_parts(memory.look_up(binary_array(data, bounds), encode))
+        return binary_array(ids, ends[np.searchsorted(bounds, edges)])
+
+    def encode_array(self, texts: pa.Array) -> pa.Array:
+        """Packed token ids of each text; null counts as empty."""
+        if self.held > CACHE_BYTES:
+            self.fragments, self.spaced = Memory(), Memory()
+        return self._encode_parts(texts, word_cuts, self.spaced, self._encode_words)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Packed token ids of each UTF-8 text."""
-        if self.held > CACHE_BYTES:
-            self.fragments, self.spaced, self.held = {}, {}, 0
-        get = self.spaced.get
-        split = [text.split(b" ") for text in texts]  # no token contains a byte followed by a space
-        ids = [list(map(get, parts[1:])) for parts in split]
-        gaps = []  # (text, position) of every piece that is not known yet
-        for k, known in enumerate(ids):
-            own = [(k, i) for i, value in enumerate(known) if value is None] if None in known else []
-            if any(opens_with_space(split[k][i + 1]) for _, i in own):
-                split[k], ids[k] = [texts[k]], []  # runs of white space stay uncut
-            else:
-                gaps += own
-        new = list({split[k][i + 1] for k, i in gaps})
-        pieces = [parts[0] for parts in split if parts[0]] + [b" " + p for p in new]
-        found = iter(self._encode_pieces(pieces) if pieces else [])
-        heads = [next(found) if parts[0] else b"" for parts in split]
-        self.spaced.update(zip(new, found))
-        for k, i in gaps:
-            ids[k][i] = get(split[k][i + 1])
-        self._tidy(self.spaced, new)
-        return [head + b"".join(rest) for head, rest in zip(heads, ids)]
+        return self.encode_array(pa.array(texts, pa.large_binary())).to_pylist()
 
 
 @lru_cache(maxsize=1)
@@ -143,15 +167,28 @@ class TokenDecoder:
     """Text of packed token ids, special tokens included."""
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        size = max(self.tokenizer.get_vocab(with_added_tokens=True).values()) + 1
-        self.names = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
+        tokenizer = Tokenizer.from_str(definition)
+        size = max(tokenizer.get_vocab(with_added_tokens=True).values()) + 1
+        names = [tokenizer.id_to_token(i) or "" for i in range(size)]
+        self.tokenizer = tokenizer if tokenizer.decoder is not None else None  # else names are enough
+        self.names = pa.array([*names, *(" " + n for n in names)], pa.large_string()).cast(pa.large_binary())
+
+    def decode_array(self, packed: pa.Array) -> pa.Array:
+        """Text of each value; null and empty ones give an empty text."""
+        data, edges = binary_parts(packed)
+        ids, edges = data.view("<u4"), edges // 4
+        if self.tokenizer is None:  # such tokens are joined by spaces
+            later = np.full(len(ids), len(self.names) // 2)
+            later[edges[:-1][np.diff(edges) > 0]] = 0
+            text, ends = binary_parts(self.names.take(pa.array(ids + later)))
+            return binary_array(text, ends[edges])
+        return pa.array([self.tokenizer.decode(ids[i:j].tolist(), skip_special_tokens=False) for i, j in zip(edges, edges[1:])], pa.string())
+
 
-    def decode(self, packed: list[bytes]) -> list[str]:
-        ids = [np.frombuffer(p, "<u4").tolist() for p in packed]
-        if self.tokenizer.decoder is None:  # such tokens are joined by spaces
-            return [" ".join(map(self.names.__getitem__, i)) for i in ids]
-        return [self.tokenizer.decode(i, skip_special_tokens=False) for i in ids]
+@lru_cache(maxsize=1)
+def shared_decoder(definition: str) -> TokenDecoder:
+    """This process's decoder."""
+    return TokenDecoder(definition)
 
 
 def read_definition(tokenizer_file: str) -> str:
@@ -167,13 +204,13 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", outpu
     already named ``output`` is replaced. Rows are encoded one by one, so repeats stay.
     """
     definition = read_definition(tokenizer_file)
-    return add_column(docs, text, StructField(output, BinaryType()), lambda: shared_encoder(definition).encode)
+    return map_column(docs, text, StructField(output, BinaryType()), lambda: shared_encoder(definition).encode_array)
 
 
 def decode_tokens(df: DataFrame, tokenizer_file: str, tokens: str = "token_ids", output: str = "decoded") -> DataFrame:
     """``df`` with the text of the packed ids in ``tokens``; null or empty ids give an empty text."""
     definition = read_definition(tokenizer_file)
-    return add_column(df, tokens, StructField(output, StringType()), lambda: TokenDecoder(definition).decode)
+    return map_column(df, tokens, StructField(output, StringType()), lambda: shared_decoder(definition).decode_array)
 
 
 def token_count(packed: Column) -> Column:

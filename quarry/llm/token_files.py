@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField
 
-from quarry.llm.batches import add_column, raw_values, slices
+from quarry.llm.batches import binary_array, binary_parts, map_column, raw_values, slices
 from quarry.llm.bpe import read_definition, shared_encoder
 from quarry.session import run_folder
 
@@ -117,12 +117,19 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     width = "<u2" if max(end_id, *encoder.tokenizer.get_vocab(True).values()) < 1 << 16 else "<u4"
 
     def make():
-        encode, end = shared_encoder(definition).encode, np.array([end_id], width).tobytes()
-        return lambda texts: [np.frombuffer(ids, "<u4").astype(width).tobytes() + end for ids in encode(texts)]
+        encode = shared_encoder(definition).encode_array
+
+        def ended(texts: pa.Array) -> pa.Array:
+            ids, edges = binary_parts(encode(texts))
+            ends = edges // 4
+            closed = np.insert(ids.view("<u4").astype(width), ends[1:], end_id)
+            return binary_array(closed, (ends + np.arange(len(ends))) * closed.itemsize)
+
+        return ended
 
     staged = run_folder(spark, "token-ids")  # texts are encoded once; counting and writing both need the ids
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    add_column(rows, "text", StructField("ids", BinaryType()), make).drop("text").write.option("compression", "zstd").parquet(staged)
+    map_column(rows, "text", StructField("ids", BinaryType()), make).drop("text").write.option("compression", "zstd").parquet(staged)
     ids = spark.read.parquet(staged)
     counts = ids.select("ids").mapInArrow(_count_ids(width), "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     used, n = counts["id"].to_numpy(np.int64), counts["n"].to_numpy(np.int64)

@@ -82,6 +82,22 @@ def test_encoder_memory_is_bounded(name, monkeypatch):
         assert all(len(a) <= bpe.LONGEST_KEPT for a, _ in kept)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_new_words_take_little_memory_and_known_ones_no_tokenizer(name):
+    # Made-up words, between them white space of every kind and length.
+    rng, encoder = random.Random(3), bpe.FragmentEncoder(bpe.read_definition(tokenizer_file(name)))
+    gaps = [" "] * 20 + ["  ", "   ", " \n", "\n ", "\n\n", "\t", "\u00a0", " \u00a0", " \u2003", "\u3000 ", " \x1c", " \u201c", ", ", "' ", " '"]
+    texts = ["".join(rng.choice(gaps) + sentence(rng, 1) + rng.choice(["", "é", "7"]) for _ in range(60)) + rng.choice(["", " ", "  "])
+             for _ in range(300)] + ["", " ", "é ", "é  "]
+    ids = encoder.encode([t.encode() for t in texts])
+    assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    known = len([*encoder.fragments.items(), *encoder.spaced.items()])
+    assert encoder.held < 64 * known
+    encoder.tokenizer = None
+    assert encoder.encode([t.encode() for t in texts if max(map(len, t.split(" "))) < 30]) == [
+        i for i, t in zip(ids, texts) if max(map(len, t.split(" "))) < 30]
+
+
 def test_token_files_round_trip(spark, docs, texts, none, scratch):
     path = tokenizer_file("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
