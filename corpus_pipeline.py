@@ -39,10 +39,13 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encode the texts; ``decoded`` is what the ids stand for."""
-    path = tokenizer_path("word_bpe_49k.json")
-    encoded = bpe.encode_texts(docs, path).drop("text")
-    return bpe.decode_tokens(encoded, path).withColumn("n_tokens", bpe.token_count(F.col("token_ids")))
+    """Encode the texts; ``decoded`` is what the ids stand for.
+
+    The ids are written in between, so that no task needs an encoder and a decoder in memory at once.
+    """
+    path, written = tokenizer_path("word_bpe_49k.json"), run_folder(spark, "corpus-tokens")
+    bpe.encode_texts(docs, path).drop("text").write.parquet(written)
+    return bpe.decode_tokens(spark.read.parquet(written), path).withColumn("n_tokens", bpe.token_count(F.col("token_ids")))
 
 
 STAGES = [

@@ -73,6 +73,8 @@ def map_column(
                 values = compute(part.column(source))
                 values = values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
                 yield pa.RecordBatch.from_arrays([*map(part.column, names), values], [*names, output])
+                del values
+                pa.default_memory_pool().release_unused()  # workers outlive their tasks, and so would this memory
 
     from pyspark.sql.pandas.types import to_arrow_type
 

@@ -14,7 +14,7 @@ Token ids travel packed as little-endian unsigned 32-bit integers.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -31,6 +31,7 @@ from quarry.llm.batches import binary_array, binary_parts, map_column
 CACHE_BYTES = 64 << 20
 #: What an entry takes besides the bytes of the fragment and its ids: where both begin.
 ENTRY_BYTES = 16
+PART_ENTRIES = 1 << 17
 #: Longer fragments are forgotten at once.
 LONGEST_KEPT = 64
 
@@ -79,32 +80,39 @@ def word_cuts(data: np.ndarray, edge: np.ndarray) -> np.ndarray:
 
 
 class Memory:
-    """Token ids of byte strings seen before, packed in two arrays."""
+    """Token ids of byte strings seen before, in parts of about ``PART_ENTRIES``.
+
+    A lookup indexes one part after the other, so that it needs little memory besides.
+    """
 
     def __init__(self):
-        self.keys = self.ids = pa.array([], pa.large_binary())
+        self.parts: list[tuple[pa.Array, pa.Array]] = []  # byte strings and their ids
 
-    def items(self) -> zip:
-        return zip(self.keys.to_pylist(), self.ids.to_pylist())
+    def items(self) -> Iterator[tuple[bytes, bytes]]:
+        return (item for keys, ids in self.parts for item in zip(keys.to_pylist(), ids.to_pylist()))
 
     def held(self) -> int:
-        return ENTRY_BYTES * len(self.keys) + sum(len(binary_parts(a)[0]) for a in (self.keys, self.ids))
+        return sum(ENTRY_BYTES * len(keys) + sum(len(binary_parts(a)[0]) for a in (keys, ids)) for keys, ids in self.parts)
+
+    def _remember(self, keys: pa.Array, ids: pa.Array) -> None:
+        if self.parts and len(self.parts[-1][0]) < PART_ENTRIES:
+            last_keys, last_ids = self.parts.pop()
+            keys, ids = pa.concat_arrays([last_keys, keys]), pa.concat_arrays([last_ids, ids])
+        self.parts.append((keys, ids))
 
     def look_up(self, values: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """Ids of each value; ``encode`` gets those that are new, each once."""
         coded = values.dictionary_encode()
-        place = pc.index_in(coded.dictionary, value_set=self.keys)
-        new = coded.dictionary.filter(place.is_null())
-        place = place.to_numpy(zero_copy_only=False)
-        ids = self.ids
+        found = pa.nulls(len(coded.dictionary), pa.large_binary())
+        for keys, ids in self.parts:
+            found = pc.coalesce(found, ids.take(pc.index_in(coded.dictionary, value_set=keys)))
+        new = coded.dictionary.filter(found.is_null())
         if len(new):
-            found = encode(new)
-            place = np.where(np.isnan(place), len(ids) + np.cumsum(np.isnan(place)) - 1, place)
-            ids = pa.concat_arrays([ids, found])
+            encoded = encode(new)
+            found = pc.replace_with_mask(found, found.is_null(), encoded)
             short = pc.less_equal(pc.binary_length(new), LONGEST_KEPT)
-            self.keys = pa.concat_arrays([self.keys, new.filter(short)])
-            self.ids = pa.concat_arrays([self.ids, found.filter(short)])
-        return ids.take(pa.array(place.astype(np.int64)[coded.indices.to_numpy()]))
+            self._remember(new.filter(short), encoded.filter(short))
+        return found.take(coded.indices)
 
 
 class FragmentEncoder:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quarry.llm import (
     bpe, fingerprints, language_model, licenses, line_dedup, line_rules, mixing, near_duplicates,
     quality_rules_model, token_files,
@@ -68,6 +69,23 @@ def test_encoding_equals_whole_text_encoding(docs, none, texts, name):
     assert bpe.encode_texts(none, path).count() == 0
 
 
+def test_pipeline_never_encodes_and_decodes_at_once(spark, docs):
+    tokenized = corpus_pipeline.tokenize(spark, docs, "")
+    assert tokenized._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert tokenized.count() == docs.count()
+
+
+def test_words_are_found_in_every_part_of_the_memory(monkeypatch):
+    monkeypatch.setattr(bpe, "PART_ENTRIES", 50)
+    rng, encoder = random.Random(4), bpe.FragmentEncoder(bpe.read_definition(tokenizer_file("word_bpe_49k.json")))
+    texts = [sentence(rng, 60) for _ in range(20)]  # made-up words
+    ids = [encoder.encode([t.encode()])[0] for t in texts]
+    assert len(encoder.spaced.parts) > 3
+    assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    encoder.tokenizer = None
+    assert encoder.encode([t.encode() for t in texts]) == ids
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoder_memory_is_bounded(name, monkeypatch):
     # Made-up texts: long ones without spaces, which repeat, and many short words.
