@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.values import with_value
 
-#: White space between words: the space, and tab to carriage return.
-SPACES = " \t\n\x0b\f\r"
+#: Between words there is white space: the space, and tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 
@@ -43,9 +42,9 @@ SPOKEN_WORD = r"[\p{L}\p{N}][^\x20\x09-\x0D]*"
 
 
 def words_of(text: Column) -> Column:
-    """The words of ``text`` in order."""
-    inner = F.trim(text, F.lit(SPACES))
-    return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, r"[\x20\x09-\x0D]+"))
+    """The words of ``text`` in order; where only spaces part them, no regular expression is needed."""
+    parts = F.when(text.rlike(r"[\x09-\x0D]"), F.split(text, r"[\x20\x09-\x0D]+")).otherwise(F.split(text, " "))
+    return F.array_remove(parts, "")
 
 
 def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
@@ -102,7 +101,7 @@ def judge_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     lines = F.split(whole, "\n")
-    filled = F.filter(lines, lambda line: F.trim(line, F.lit(SPACES)) != "")
+    filled = F.filter(lines, lambda line: line.rlike(WORD))
     counted = docs.withColumns({
         "clean_text": F.array_join(F.filter(lines, line_passes), "\n"),
         "n_symbols": F.regexp_count(whole, F.lit(SYMBOL)).cast("bigint"),

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -176,6 +177,13 @@ def test_repeated_lines(docs, none, texts):
     assert line_dedup.repeated_lines(none).count() == 0
 
 
+def test_line_words_are_plain_numbers(spark):
+    levels = F.array(F.lit(0).cast("bigint"))
+    words = spark.range(1).select(line_dedup.line_words(F.lit("b a\tb  c "), levels).alias("words"))
+    assert not words.schema["words"].dataType.containsNull  # Spark sorts such arrays without boxing
+    assert len(words.first().words) == 3
+
+
 def test_repeated_lines_of_common_words(spark):
     """Lines drawn from few words, of all lengths around those that meet at parts of their summaries."""
     rng, earlier, expected, rows = random.Random(5), [], set(), []
