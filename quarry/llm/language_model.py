@@ -38,35 +38,37 @@ FREQUENT_SHARE = 2e-6
 #: Contexts before at least this share of all bytes are states of the automaton.
 STATE_SHARE = 1e-6
 PART_BYTES = 1 << 20
-
-
-def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys with summed counts."""
-    key, count = np.concatenate(keys), np.concatenate(counts)
-    distinct, place = np.unique(key, return_inverse=True)
-    return distinct, np.bincount(place, count, len(distinct)).astype(np.int64)
+#: A task hands its counts on when it holds more distinct keys than this.
+COUNTED_KEYS = 1 << 21
 
 
 class _Counter:
     """Counts of 64-bit keys, merged whenever as many new ones have gathered."""
 
     def __init__(self):
-        self.keys, self.counts, self.waiting, self.size = [], [], 0, 1 << 20
+        self.keys, self.counts, self.waiting, self.size = [], [], 0, 0
 
     def add(self, keys: np.ndarray) -> None:
         distinct, n = np.unique(keys, return_counts=True)
         self.keys.append(distinct)
         self.counts.append(n)
         self.waiting += len(distinct)
-        if self.waiting > 2 * self.size:
-            self.merge()
+        if self.waiting > max(self.size, COUNTED_KEYS // 2):
+            self._keep(*self.take())
+
+    def _keep(self, key: np.ndarray, count: np.ndarray) -> None:
+        self.keys, self.counts, self.size = [key], [count], len(key)
 
-    def merge(self) -> tuple[np.ndarray, np.ndarray]:
-        if self.keys:
-            key, count = _merged(self.keys, self.counts)
-            self.keys, self.counts, self.waiting, self.size = [key], [count], 0, max(len(key), 1 << 20)
-            return key, count
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    def take(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct keys with their counts; the counter is empty then."""
+        if not self.keys:
+            return np.empty(0, np.uint64), np.empty(0, np.int64)
+        key, count = np.concatenate(self.keys), np.concatenate(self.counts)
+        self.keys, self.counts, self.waiting, self.size = [], [], 0, 0
+        order = np.argsort(key)
+        key, count = key[order], count[order]
+        first = np.flatnonzero(np.diff(key, prepend=~key[:1]))
+        return key[first], np.add.reduceat(count, first)
 
 
 def byte_grams(texts: list[bytes]) -> np.ndarray:
@@ -84,20 +86,28 @@ def byte_grams(texts: list[bytes]) -> np.ndarray:
 
 
 def _count_corpus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of n-grams (kind 0) and words (kind 1); a key comes again when a counter was full in between."""
     counters, hasher = (_Counter(), _Counter()), WordHasher()
-    for batch in batches:
-        for part in slices(batch, "text", PART_BYTES):
-            texts = [t.lower() for t in raw_values(part.column("text"))]
-            counters[0].add(byte_grams(texts))
-            counters[1].add(hasher(texts)[0])
-    for kind, counter in enumerate(counters):
-        key, count = counter.merge()
+
+    def emptied(kind: int) -> Iterator[pa.RecordBatch]:
+        key, count = counters[kind].take()
         for i in range(0, len(key), 1 << 16):
             part = key[i : i + (1 << 16)].view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(part), kind, np.int32)), pa.array(part), pa.array(count[i : i + (1 << 16)])],
                 ["kind", "key", "n"])
 
+    for batch in batches:
+        for part in slices(batch, "text", PART_BYTES):
+            texts = [t.lower() for t in raw_values(part.column("text"))]
+            counters[0].add(byte_grams(texts))
+            counters[1].add(hasher(texts)[0])
+            for kind, counter in enumerate(counters):
+                if counter.size > COUNTED_KEYS:
+                    yield from emptied(kind)
+    for kind in range(len(counters)):
+        yield from emptied(kind)
+
 
 class BackoffAutomaton:
     """States, arcs and failure arcs, from rows (order, gram, n, total).
@@ -146,8 +156,14 @@ class BackoffAutomaton:
         self.fallback, self.penalty = np.concatenate(fallback).astype(np.int32), np.log10(np.concatenate(weights)).astype(np.float32)
 
 
+_TO_TOP = np.array([63 - byte % 64 for byte in range(256)], np.uint64)
+
+
 class Traversal:
-    """Runs an automaton over texts, with every failure path followed once beforehand.
+    """Runs an automaton over texts.
+
+    Only the arcs are kept, with 256 bits per state that tell which bytes have one; a full table of next
+    bytes would take 2 KB per state in every task. An arc is found by counting the bits before its own.
 
     A state only depends on the last ``ORDER - 1`` bytes. Long texts are therefore read in lanes side
     by side, each of which first picks up its state from the bytes before it.
@@ -156,26 +172,43 @@ class Traversal:
     LANE = 512
 
     def __init__(self, automaton: BackoffAutomaton):
-        a, size = automaton, len(automaton.fallback)
-        self.log, self.target = np.empty((size, 256), np.float32), np.empty((size, 256), np.int32)
-        levels = np.searchsorted(a.lengths, np.arange(ORDER + 1))
-        for i, j in zip(levels, levels[1:]):
-            if i:
-                self.log[i:j] = self.log[a.fallback[i:j]] + a.penalty[i:j, None]
-                self.target[i:j] = self.target[a.fallback[i:j]]
-            own = slice(*np.searchsorted(a.arc_state, [i, j]))
-            self.log[a.arc_state[own], a.arc_byte[own]] = a.arc_log[own]
-            self.target[a.arc_state[own], a.arc_byte[own]] = a.arc_target[own]
-        self.target[a.begins[:-1], END] = a.begins[1:]
-        self.log, self.target, self.lengths = self.log.ravel(), self.target.ravel(), a.lengths
-        self.short = self.lengths < ORDER - 1
+        a = automaton
+        quarter = 4 * a.arc_state.astype(np.int64) + (a.arc_byte >> 6)  # ascending, 64 bits each
+        self.bits = np.zeros(4 * len(a.fallback), np.uint64)
+        np.bitwise_or.at(self.bits, quarter, np.uint64(1) << (a.arc_byte & 63).astype(np.uint64))
+        self.before = np.searchsorted(quarter, np.arange(len(self.bits))) - 1
+        self.arc_log, self.target, self.begins = a.arc_log, a.arc_target.astype(np.int64), a.begins
+        self.fallback, self.penalty, self.lengths = a.fallback.astype(np.int64), a.penalty, a.lengths
+        self.full = np.searchsorted(a.lengths, ORDER - 1)  # the first state of full length
+
+    @property
+    def log(self) -> np.ndarray:
+        """The log10 probability of every byte in every state, one state after the other."""
+        return self.follow(np.repeat(np.arange(len(self.fallback)), 256), np.tile(np.arange(256), len(self.fallback)))[0]
+
+    def follow(self, state: np.ndarray, byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log10 probability of each next byte, and the state it leads to."""
+        quarter = (state << 2) + (byte >> 6)
+        bits = self.bits[quarter] << _TO_TOP[byte]  # the byte's own bit is now the highest
+        arc = self.before[quarter] + np.bitwise_count(bits)
+        log, target = self.arc_log[arc], self.target[arc]
+        missing = np.flatnonzero(bits.view(np.int64) >= 0)
+        if len(missing):
+            left = state[missing]
+            logs, target[missing] = self.follow(self.fallback[left], byte[missing])
+            log[missing] = logs + self.penalty[left]
+        return log, target
+
+    def approach(self, step: int, state: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        """The states after one more of the ``ORDER - 1`` bytes before a lane, which may be filling."""
+        return np.where(byte == END, self.begins[step + 1], self.follow(state, byte)[1])
 
     def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For n-grams of full length, the length of the state before the last byte and that byte's log10 probability."""
         state = np.zeros(len(grams), np.int64)
-        for k in range(ORDER - 1, 0, -1):
-            state = self.target[(state << 8) | ((grams >> (8 * k)) & 255)].astype(np.int64)
-        return self.lengths[state], self.log[(state << 8) | (grams & 255)]
+        for step in range(ORDER - 1):
+            state = self.approach(step, state, (grams >> (8 * (ORDER - 1 - step))) & 255)
+        return self.lengths[state], self.follow(state, grams & 255)[0]
 
     def score(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """log10 probability of each text and its end, and the n-grams whose context is no state.
@@ -196,13 +229,15 @@ class Traversal:
         state, total = np.zeros(len(text), np.int64), np.zeros(len(text))
         owners, places = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for step, n in enumerate(active):
-            arc = (state[:n] << 8) | data[start[:n] + step]
-            if step >= before:
-                total[:n] += self.log[arc]
-                short = np.flatnonzero(self.short[state[:n]])
-                owners.append(text[short])
-                places.append(start[short] + step)
-            state[:n] = self.target[arc]
+            byte = data[start[:n] + step].astype(np.int64)
+            if step < before:
+                state[:n] = self.approach(step, state[:n], byte)
+                continue
+            short = np.flatnonzero(state[:n] < self.full)
+            owners.append(text[short])
+            places.append(start[short] + step)
+            log, state[:n] = self.follow(state[:n], byte)
+            total[:n] += log
         owner, place = np.concatenate(owners), np.concatenate(places)
         place = place[np.argsort(owner, kind="stable")]
         grams = np.zeros(len(place), np.int64)

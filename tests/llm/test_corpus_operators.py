@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -360,6 +361,29 @@ def test_language_model_uses_every_gram(docs, texts, monkeypatch, share):
         assert row.score == pytest.approx(expected, rel=1e-5), row.doc_id
 
 
+def test_language_model_keeps_only_arcs_in_memory(docs, monkeypatch):
+    monkeypatch.setattr(language_model, "STATE_SHARE", 0)
+    automaton = language_model.BackoffAutomaton(language_model.LanguageModel(docs).grams)
+    states, arcs = len(automaton.fallback), len(automaton.arc_log)
+    held = sum(v.nbytes for v in vars(language_model.Traversal(automaton)).values() if isinstance(v, np.ndarray))
+    assert states > 1000 and held < 100 * states + 20 * arcs
+
+
+def test_language_model_counts_in_bounded_memory(texts, monkeypatch):
+    def counts() -> tuple[Counter, int]:
+        total, rows = Counter(), 0
+        for batch in language_model._count_corpus(pa.RecordBatch.from_arrays([pa.array([t], pa.string())], ["text"]) for t in texts):
+            rows += batch.num_rows
+            for kind, key, n in zip(*(c.to_pylist() for c in batch.columns)):
+                total[kind, key] += n
+        return total, rows
+
+    whole, rows = counts()
+    monkeypatch.setattr(language_model, "COUNTED_KEYS", 50)
+    parts, more = counts()
+    assert parts == whole and more > rows == len(whole)
+
+
 def test_quality_rules_learn_held_out_labels(spark, none):
     rng = random.Random(8)
     rows = [(i, " ".join(w + "#$%"[: 3 * (i % 2)] for w in sentence(rng, 40).split()), 1 - i % 2) for i in range(300)]
